@@ -16,6 +16,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 _BETA_CLASS = "org.apache.commons.math3.special.Beta"
 _reflect_ok: dict[int, bool] = {}
@@ -76,7 +77,7 @@ def regularized_beta(x: float, a: float, b: float) -> float:
     return 1.0 - front * _betacf(1.0 - x, b, a) / b
 
 
-@F.pandas_udf("double")
+@F.pandas_udf(DoubleType())
 def _beta_udf(x: pd.Series, a: pd.Series, b: pd.Series) -> pd.Series:
     out = np.full(len(x), np.nan)
     for i, (xi, ai, bi) in enumerate(zip(x, a, b)):

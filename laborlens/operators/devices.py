@@ -23,10 +23,12 @@ DEVICE_COLUMNS = ("line_id", "date", "manufacturer", "device_id", "latitude", "l
 def parse_device_status(lines: DataFrame) -> DataFrame:
     """All lines with the rejection ``reason`` (null when accepted) and the
     five output fields."""
-    delim = F.substring(F.col("line"), DELIMITER_POSITION, 1)
+    short = F.length(F.col("line")) < DELIMITER_POSITION
+    # A short line has no delimiter; a null one keeps split from seeing an
+    # empty pattern.
+    delim = F.when(~short, F.substring(F.col("line"), DELIMITER_POSITION, 1))
     fields = F.split(F.col("line"), literal_split_pattern(delim), -1)
     n = field_count(F.col("line"), delim)
-    short = F.length(F.col("line")) < DELIMITER_POSITION
     reason = F.when(short, F.lit("short")).when(n != DEVICE_FIELDS, F.lit("field_count"))
     return lines.select(
         "line_id",

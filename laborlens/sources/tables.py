@@ -27,3 +27,14 @@ def table_path(root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
+
+
+def stream_path(root: str, name: str) -> str:
+    """Path for a file-stream source over a table.
+
+    A streaming file source watches a folder or a glob pattern; the one-name
+    brace pattern matches the table whether it is a single Parquet file or a
+    folder of part files, and new part files added to the folder are
+    picked up by later micro-batches.
+    """
+    return f"{root.rstrip('/')}/{{{name}.parquet}}"
