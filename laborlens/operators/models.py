@@ -4,13 +4,14 @@ The split hashes the row key with a seed (``xxhash64`` is the same on every
 cluster and partitioning), so equal keys always land on the same side.
 
 The model is Spark ML's ``LinearRegression`` with ``elasticNetParam=1``
-(lasso) and standardization.  With standardization Spark scales both the
-label and the features by their sample standard deviations, so the objective
-it minimizes is, in original units,
+(lasso) and standardization.  The objective minimized is, in original units,
 
     (1 / 2n) Σ (y - b - w·x)²  +  λ · s_y · Σ_j s_j |w_j|,
 
-with the intercept unpenalized and a constant feature given weight 0.
+with s_y and s_j the sample standard deviations of the label and of each
+feature, the intercept unpenalized and a constant feature given weight 0.
+With standardization Spark's penalty in original units is
+``regParam · Σ_j s_j |w_j|``, so ``regParam`` is set to ``λ · s_y``.
 """
 
 from __future__ import annotations
@@ -40,11 +41,16 @@ def fit_lasso(
     train: DataFrame, features: str = "features", label: str = "salary", reg: float = 0.1,
     max_iter: int = 1000, tol: float = 1e-10,
 ) -> LinearRegressionModel:
-    """Fit the lasso on an ``ARRAY<DOUBLE>`` feature column."""
+    """Fit the lasso on an ``ARRAY<DOUBLE>`` feature column (one pass for
+    the label's standard deviation, then Spark ML's OWL-QN solver)."""
     data = train.select(array_to_vector(F.col(features)).alias("features"), F.col(label).cast("double").alias("label"))
+    label_std = data.agg(F.stddev_samp("label")).first()[0] or 0.0
     lr = LinearRegression(
-        featuresCol="features", labelCol="label", elasticNetParam=1.0, regParam=reg,
+        featuresCol="features", labelCol="label", elasticNetParam=1.0, regParam=reg * label_std,
         maxIter=max_iter, tol=tol, standardization=True, fitIntercept=True,
+        # The iterative solver over the distributed rows reaches the lasso
+        # minimum; the normal-equation path stops measurably short of it.
+        solver="l-bfgs",
     )
     return lr.fit(data)
 

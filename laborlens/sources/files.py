@@ -19,9 +19,20 @@ def scan_text(spark: SparkSession, path: str | Sequence[str]) -> DataFrame:
     return spark.read.text(path if isinstance(path, str) else list(path))
 
 
-def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, **options) -> DataFrame:
-    """CSV with a header; a declared schema avoids the inference pass."""
-    reader = spark.read.option("header", True)
+# Spark reads both an unquoted empty field and a quoted "" as null unless the
+# null marker differs from the empty string; the writers below quote empty
+# strings, so readers mark nulls with a character that never occurs in text.
+_NULL_MARK = "\u0000"
+
+
+def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None, keep_empty: bool = True,
+             **options) -> DataFrame:
+    """CSV with a header; a declared schema avoids the inference pass.  With
+    ``keep_empty`` a quoted empty field reads back as an empty string and an
+    unquoted one as null."""
+    reader = spark.read.option("header", True).option("escape", '"')
+    if keep_empty:
+        reader = reader.option("nullValue", _NULL_MARK).option("emptyValue", "")
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", True)
     for k, v in options.items():
         reader = reader.option(k, v)
@@ -39,6 +50,8 @@ def scan_delimited(
         .option("sep", sep)
         .option("multiLine", multi_line)
         .option("escape", '"')
+        .option("nullValue", _NULL_MARK)
+        .option("emptyValue", "")
         .schema(schema)
         .csv(path)
     )
