@@ -1,11 +1,11 @@
 """Incremental cleaning of device status lines.
 
 Lines do not depend on each other, so the stream applies the batch parser
-to each micro-batch.  Each batch writes its clean rows and its quarantined
-lines under a folder named by the batch id, replacing that folder: when a
-batch is replayed after a failure it rewrites the same files, so the output
-holds every line exactly once.  Progress lives in the checkpoint folder, so
-a stopped job resumes where it stopped.
+to each micro-batch.  Each batch appends its clean rows and its quarantined
+lines as one attempt of that batch (see ``batches``); readers keep one
+attempt per batch, so the output holds every line exactly once even when a
+batch is replayed after a failure.  Progress lives in the checkpoint
+folder, so a stopped job resumes where it stopped.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from laborlens.operators.devices import DEVICE_COLUMNS, parse_device_status
 from laborlens.session import checkpoint_root
+from laborlens.streaming.batches import append_attempt, read_batches
 from laborlens.sources.tables import DEVICE_STATUS, stream_path
 
 
@@ -24,12 +25,12 @@ def _write_batch(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_device_status(batch).persist()
         try:
-            parsed.where(F.col("reason").isNull()).select(*DEVICE_COLUMNS).write.mode("overwrite").parquet(
-                f"{out_dir}/clean/batch={batch_id}"
+            append_attempt(parsed.where(F.col("reason").isNull()).select(*DEVICE_COLUMNS), f"{out_dir}/clean", batch_id)
+            append_attempt(
+                parsed.where(F.col("reason").isNotNull()).select("line_id", "line", "reason"),
+                f"{out_dir}/quarantine",
+                batch_id,
             )
-            parsed.where(F.col("reason").isNotNull()).select("line_id", "line", "reason").write.mode(
-                "overwrite"
-            ).parquet(f"{out_dir}/quarantine/batch={batch_id}")
         finally:
             parsed.unpersist()
 
@@ -52,8 +53,7 @@ def run_device_stream(
 
 
 def read_stream_output(spark: SparkSession, out_dir: str, part: str = "clean") -> DataFrame:
-    df = spark.read.parquet(f"{out_dir}/{part}")
-    return df.drop("batch")
+    return read_batches(spark, f"{out_dir}/{part}").drop("batch")
 
 
 def job_folder(spark: SparkSession, name: str, source: str) -> str:

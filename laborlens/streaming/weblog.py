@@ -4,25 +4,25 @@ The count per user is a streaming aggregation: Spark keeps the running
 count of every user in its state store, checkpointed with the stream's
 progress, so each line counts once across stops and restarts, whichever
 file or day it arrives in.  After each micro-batch the users whose count
-changed are written under a folder named by the batch id (a replayed batch
-rewrites the same folder), and the current table is the latest count per
-user.  Unparsable lines go to a quarantine by a second query with Spark's
-exactly-once file sink.
+changed are appended as one attempt of that batch (see ``batches``), and
+the current table is the latest count per user.  Unparsable lines go to a
+quarantine by a second query with Spark's exactly-once file sink.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborlens.operators.weblog import parse_weblog
 from laborlens.sources.tables import WEBLOG, stream_path
+from laborlens.streaming.batches import append_attempt, latest_per_key, read_batches
 from laborlens.streaming.devices import job_folder
 
 
 def _write_updates(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_dir}/updates/batch={batch_id}")
+        append_attempt(batch, f"{out_dir}/updates", batch_id)
 
     return write
 
@@ -59,9 +59,7 @@ def run_request_count_stream(
 def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The counts table: for each user, the count of the latest batch that
     changed it."""
-    updates = spark.read.parquet(f"{out_dir}/updates")
-    w = Window.partitionBy("user_id").orderBy(F.col("batch").desc())
-    latest = updates.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1)
+    latest = latest_per_key(read_batches(spark, f"{out_dir}/updates"), "user_id")
     return latest.select("user_id", F.col("requests").cast("bigint").alias("requests"))
 
 
