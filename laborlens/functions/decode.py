@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from laborlens.functions.text import bind
+
 # A cell written as b'...' or b"..." (the quote that opens it closes it).
 _BYTE_LITERAL = r"(?s)^b(['\"])(.*)\1\z"
 
@@ -100,14 +102,18 @@ def _entity_text(name: Column) -> Column:
 def decode_entities(col: Column) -> Column:
     """Decode named (&amp; &lt; &gt; &quot; &apos; &nbsp;) and numeric
     entities in a single pass, so ``&amp;lt;`` becomes ``&lt;``."""
-    pieces = F.split(col, _ENTITY, -1)
-    names = F.regexp_extract_all(col, F.lit(_ENTITY), 1)
-    texts = F.transform(names, _entity_text)
-    joined = F.array_join(
-        F.zip_with(pieces, texts, lambda p, t: F.concat(F.coalesce(p, F.lit("")), F.coalesce(t, F.lit("")))),
-        "",
-    )
-    return F.when(col.contains("&"), joined).otherwise(col)
+
+    def decode(text: Column) -> Column:
+        pieces = F.split(text, _ENTITY, -1)
+        names = F.regexp_extract_all(text, F.lit(_ENTITY), 1)
+        texts = F.transform(names, _entity_text)
+        joined = F.array_join(
+            F.zip_with(pieces, texts, lambda p, t: F.concat(F.coalesce(p, F.lit("")), F.coalesce(t, F.lit("")))),
+            "",
+        )
+        return F.when(text.contains("&"), joined).otherwise(text)
+
+    return bind(col, decode)
 
 
 def strip_tags(col: Column) -> Column:

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from laborlens.functions.text import java_trim
+from laborlens.functions.text import bind, java_trim
 
 # Punctuation deleted by every profile: . & , - / * ^ @ # $ % ! ?
 # (apostrophes and quotes stay).
@@ -168,8 +168,11 @@ def brand_key(col: Column, brands: tuple[str, ...] = BRANDS) -> Column:
     The key is lowercased first; the first brand contained, in priority
     order, wins; otherwise the key is returned unchanged.
     """
-    lowered = F.lower(col)
-    out = lowered
-    for brand in reversed(brands):
-        out = F.when(lowered.contains(brand), F.lit(brand)).otherwise(out)
-    return out
+
+    def pick(lowered: Column) -> Column:
+        out = lowered
+        for brand in reversed(brands):
+            out = F.when(lowered.contains(brand), F.lit(brand)).otherwise(out)
+        return out
+
+    return bind(F.lower(col), pick)

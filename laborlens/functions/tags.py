@@ -128,10 +128,13 @@ def tag_mask(text: Column, dictionary: tuple[Tag, ...]) -> Column:
     The lowercased text is projected once and shared by every rule.
     """
     lowered = F.lower(text)
-    mask = F.lit(0).cast("bigint")
+    # A null text gives a null mask; the null test is added rather than
+    # wrapped around the sum so every rule stays unconditional and the
+    # lowercased text is computed once.
+    mask = F.when(text.isNull(), F.lit(None).cast("bigint")).otherwise(F.lit(0).cast("bigint"))
     for tag in dictionary:
         mask = mask + F.when(_holds(tag, text, lowered), F.lit(1 << tag.bit)).otherwise(0)
-    return F.when(text.isNull(), F.lit(None).cast("bigint")).otherwise(mask)
+    return mask
 
 
 def bit_is_set(mask: Column, bit: int) -> Column:

@@ -52,3 +52,13 @@ def literal_split_pattern(sep: Column) -> Column:
 def all_digits_to_long(col: Column) -> Column:
     """The text as BIGINT when it is one or more ASCII digits, else null."""
     return F.when(col.rlike(r"^[0-9]+\z"), col.try_cast("bigint"))
+
+
+def bind(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    A CASE expression re-evaluates an input that appears in several of its
+    branches; binding the input (a regex chain, say) to a variable first
+    keeps it to one evaluation per row.
+    """
+    return F.get(F.transform(F.array(value), body), 0)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from laborlens.functions.text import java_trim
+from laborlens.functions.text import bind, java_trim
 
 # Wage-filing titles: case-sensitive prefixes of the raw title, first match
 # wins, anything else is NONE.
@@ -44,19 +44,23 @@ def classify_wage_title(col: Column) -> Column:
 
 
 def classify_posting_title(col: Column) -> Column:
-    lowered = F.lower(col)
-    out = F.lit(POSTING_TITLE_OTHER)
-    for keyword, role in reversed(POSTING_TITLE_KEYWORDS):
-        out = F.when(lowered.contains(keyword), F.lit(role)).otherwise(out)
-    return F.when(col.isNull(), F.lit(None).cast("string")).otherwise(out)
+    def pick(lowered: Column) -> Column:
+        out = F.lit(POSTING_TITLE_OTHER)
+        for keyword, role in reversed(POSTING_TITLE_KEYWORDS):
+            out = F.when(lowered.contains(keyword), F.lit(role)).otherwise(out)
+        return F.when(lowered.isNull(), F.lit(None).cast("string")).otherwise(out)
+
+    return bind(F.lower(col), pick)
 
 
 def align_title(col: Column) -> Column:
-    lowered = F.lower(col)
-    out = lowered
-    for source, target in ALIGNED_ROLES.items():
-        out = F.when(lowered == source, F.lit(target)).otherwise(out)
-    return out
+    def pick(lowered: Column) -> Column:
+        out = lowered
+        for source, target in ALIGNED_ROLES.items():
+            out = F.when(lowered == source, F.lit(target)).otherwise(out)
+        return out
+
+    return bind(F.lower(col), pick)
 
 
 def clean_posting_company(col: Column) -> Column:
