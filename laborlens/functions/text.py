@@ -62,3 +62,19 @@ def bind(value: Column, body) -> Column:
     keeps it to one evaluation per row.
     """
     return F.get(F.transform(F.array(value), body), 0)
+
+
+def matchable_key(key: Column, side: str, unique: Column | None = None) -> Column:
+    """A join key on which empty or null keys can never match.
+
+    An empty or null key becomes a value private to ``side`` (and to the
+    row, through ``unique``), so such rows find no partner on the other
+    side and do not pile up as one hot key.  The result is never null, so
+    Spark adds no ``IS NOT NULL`` filter for the join; such a filter would
+    be pushed below the projection and evaluate an expensive key (a regex
+    chain) a second time.
+    """
+    tag = "\u0000" + side
+    private = F.lit(tag) if unique is None else F.concat(F.lit(tag), unique.cast("string"))
+    real = bind(key, lambda k: F.when(k != "", k))
+    return F.coalesce(real, private, F.lit(tag))

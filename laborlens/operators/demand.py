@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laborlens.functions.names import join_key
+from laborlens.functions.text import matchable_key
 from laborlens.functions.tags import LANGUAGES, SKILLS, Tag, decode_categories, decode_labels, decode_tag_structs
 
 # Fiscal years 2012 to 2019 are summed, so a yearly figure divides by 8.
@@ -25,14 +26,18 @@ N_YEARS = 8
 
 
 def _profile_keys(profiles: DataFrame, key_fn: Callable[[Column], Column]) -> DataFrame:
-    keyed = profiles.withColumn("employer", key_fn(F.col("company")))
-    return keyed.where(F.col("employer").isNotNull() & (F.col("employer") != ""))
+    """Profiles keyed by employer; an empty key gets a private value and
+    matches nothing."""
+    unique = F.concat_ws("\u0000", "company", "role")
+    return profiles.withColumn("employer", matchable_key(key_fn(F.col("company")), "profile", unique))
 
 
 def _weighted_demand(
     sums: DataFrame, per_key: DataFrame, labels: list[str], n_years: int
 ) -> DataFrame:
-    joined = sums.select("employer", "initial_approvals").join(per_key, "employer", "inner")
+    # The sums keep their empty key as a row; it meets no profile key.
+    keyed_sums = sums.select(F.coalesce(F.col("employer"), F.lit("\u0000sums")).alias("employer"), "initial_approvals")
+    joined = keyed_sums.join(per_key, "employer", "inner")
     total = F.sum(F.col("initial_approvals") * F.col("n_profiles"))
     return joined.groupBy(*labels).agg((total.cast("double") / float(n_years)).alias("approvals_per_year"))
 

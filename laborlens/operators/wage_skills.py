@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborlens.functions.names import join_key
+from laborlens.functions.text import matchable_key
 from laborlens.functions.tags import (
     LANGUAGES,
     SKILLS,
@@ -32,18 +33,18 @@ def join_wage_skills(wages: DataFrame, profiles: DataFrame) -> DataFrame:
     null or empty employer keys never match."""
     w = wages.select(
         "line_id",
-        join_key(F.col("employer")).alias("employer_key"),
-        align_title(F.col("job_title")).alias("title_key"),
+        matchable_key(join_key(F.col("employer")), "w", F.col("line_id")).alias("employer_key"),
+        F.coalesce(align_title(F.col("job_title")), F.lit("\u0000")).alias("title_key"),
         F.col("base_salary").alias("salary"),
-    ).where(F.col("employer_key").isNotNull() & (F.col("employer_key") != ""))
+    )
     p = profiles.select(
         "company",
         "role",
-        join_key(F.col("company")).alias("employer_key"),
-        align_title(F.col("role")).alias("title_key"),
+        matchable_key(join_key(F.col("company")), "p", F.concat_ws("\u0000", "company", "role")).alias("employer_key"),
+        F.coalesce(align_title(F.col("role")), F.lit("\u0001")).alias("title_key"),
         "language_mask",
         "skill_mask",
-    ).where(F.col("employer_key").isNotNull() & (F.col("employer_key") != ""))
+    )
     return w.join(p, ["employer_key", "title_key"], "inner").select(
         "line_id", "company", "role", "salary", "language_mask", "skill_mask"
     )

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from laborlens.functions.names import join_key, wage_key
 from laborlens.functions.stats import slope_p_value
-from laborlens.functions.text import all_digits_to_long, field_count
+from laborlens.functions.text import all_digits_to_long, field_count, matchable_key
 from laborlens.functions.titles import classify_wage_title
 
 # Header line of every wage file.
@@ -107,11 +107,12 @@ def join_wage_rate(medians: DataFrame, rates: DataFrame) -> DataFrame:
     """All (median, rate) pairs with equal year, state and employer; a null
     or empty employer never matches.  Keys repeat, so a median can pair with
     several rates."""
-    m = medians.where(F.col("employer").isNotNull() & (F.col("employer") != "")).select(
-        "year", "state", "employer", "salary_median"
+    m = medians.select(
+        "year", "state", matchable_key(F.col("employer"), "m").alias("employer"), "salary_median"
     )
-    r = rates.where(F.col("employer").isNotNull() & (F.col("employer") != "")).select(
-        F.col("fiscal_year").alias("year"), "state", "employer", "approval_rate"
+    r = rates.select(
+        F.col("fiscal_year").alias("year"), "state", matchable_key(F.col("employer"), "r").alias("employer"),
+        "approval_rate",
     )
     return m.join(r, ["year", "state", "employer"], "inner")
 
@@ -181,15 +182,16 @@ def join_wage_employer_rate(wages: DataFrame, totals: DataFrame) -> DataFrame:
     broadcast threshold Spark ships it to every task, otherwise both sides
     shuffle on the key and adaptive execution splits a hot key's partition.
     """
-    w = wages.select("line_id", join_key(F.col("employer")).alias("employer_key"), "base_salary").where(
-        F.col("employer_key").isNotNull() & (F.col("employer_key") != "")
+    w = wages.select(
+        "line_id", matchable_key(join_key(F.col("employer")), "w", F.col("line_id")).alias("employer_key"),
+        "base_salary",
     )
     t = totals.select(
         F.col("employer").alias("petition_employer"),
-        join_key(F.col("employer")).alias("employer_key"),
+        matchable_key(join_key(F.col("employer")), "t", F.col("employer")).alias("employer_key"),
         "total_approvals",
         "approval_rate",
-    ).where(F.col("employer_key").isNotNull() & (F.col("employer_key") != ""))
+    )
     return w.join(t, "employer_key", "inner").select(
         "line_id", "petition_employer", "employer_key", "base_salary", "total_approvals", "approval_rate"
     )
