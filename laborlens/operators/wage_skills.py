@@ -79,16 +79,19 @@ def wage_stats_by(pairs: DataFrame, keys: list[str]) -> DataFrame:
     """Pairs, distinct salaries, median (mean of the two middle values) and
     mean of non-null salaries per key.
 
-    The exact median keeps one count per distinct salary of a group, so its
-    memory is bounded by the salary domain, not by the group's row count,
-    and partial buffers merge across tasks.
+    Two-level aggregation: pairs are first counted per (key, salary), which
+    combines on the map side however hot a key is; the statistics are then
+    read off those counts, with the exact median as a frequency-weighted
+    percentile.  No group ever holds more than one entry per distinct salary.
     """
+    counted = pairs.groupBy(*keys, "salary").agg(F.count(F.lit(1)).alias("n"))
     s = F.col("salary")
-    return pairs.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("filings"),
-        F.count_distinct(s).alias("distinct_salaries"),
-        F.median(s).cast("double").alias("median_salary"),
-        F.avg(s).cast("double").alias("mean_salary"),
+    known = F.when(s.isNotNull(), F.col("n"))
+    return counted.groupBy(*keys).agg(
+        F.sum("n").alias("filings"),
+        F.count(s).alias("distinct_salaries"),
+        F.percentile(s, 0.5, F.col("n")).cast("double").alias("median_salary"),
+        (F.sum(s * F.col("n")) / F.sum(known)).cast("double").alias("mean_salary"),
     )
 
 
