@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from laborlens.functions.tags import LANGUAGES, SKILLS, decode_labels
+from laborlens.functions.tags import SKILLS, decode_labels
 from laborlens.operators import models as M
 from laborlens.operators.postings import posting_profiles
 from laborlens.plans import petitions
