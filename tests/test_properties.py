@@ -70,3 +70,14 @@ def test_split_is_disjoint_complete_and_repeatable(spark):
     assert rows_a == rows_b and len(rows_a) == 5000
     share = sum(s == "test" for s in rows_a.values()) / 5000
     assert abs(share - 0.2) <= 3 * (0.16 / 5000) ** 0.5
+
+
+def test_profiling_helpers(spark):
+    from laborlens.operators.profiling import column_ranges, distinct_values, stage_row_counts
+
+    df = spark.createDataFrame([(1, 5), (3, None), (2, 7), (2, 7)], "a INT, b INT")
+    ranges = {r.metric: r.value for r in column_ranges(df, ["a", "b"]).collect()}
+    assert ranges == {"min_a": 1.0, "max_a": 3.0, "min_b": 5.0, "max_b": 7.0}
+    assert sorted(r.a for r in distinct_values(df, "a").collect()) == [1, 2, 3]
+    counts = [(r.stage, r.rows) for r in stage_row_counts([("all", df), ("b set", df.where("b IS NOT NULL"))]).collect()]
+    assert sorted(counts) == [("all", 4), ("b set", 3)]
