@@ -1,5 +1,5 @@
 """Plain-Python restatements of the posting rules, used as brute-force
-references for the posting, demand and wage-skill queries."""
+checks of the posting, demand and wage-skill queries."""
 
 from __future__ import annotations
 

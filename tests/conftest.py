@@ -39,8 +39,3 @@ def sf_small(data_root):
 @pytest.fixture(scope="session")
 def sf_tiny(data_root):
     return os.path.join(data_root, "sf0.001")
-
-
-def column_values(spark, col_expr, values, schema="s STRING"):
-    df = spark.createDataFrame([(v,) for v in values], schema)
-    return [r[0] for r in df.select(col_expr).collect()]

@@ -21,7 +21,7 @@ from laborlens.functions.titles import (
     clean_posting_company,
 )
 
-from conftest import column_values
+from helpers import column_values
 
 NAME_CASES = [
     # raw, join key, report key, wage key

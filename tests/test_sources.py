@@ -20,7 +20,7 @@ from laborlens.sources.files import scan_csv, scan_delimited, scan_tuple_text, u
 from laborlens.sources.html import html_posting_fields
 from laborlens.sources.sinks import sink_csv, sink_delimited, sink_text
 
-from conftest import column_values
+from helpers import column_values
 
 
 def test_byte_literals(spark):
@@ -137,9 +137,12 @@ def test_tuple_text_round_trip(spark):
                                "company STRING, role STRING, mask BIGINT, degree_mask BIGINT")
     out = tempfile.mkdtemp(prefix="laborlens-test-tuple-") + "/out"
     sink_text(df, out, tuple_style=True)
-    with open([os.path.join(out, f) for f in os.listdir(out) if f.startswith("part-")][0]) as fh:
-        first = fh.readline().strip()
-    assert first.startswith("(") and first.endswith(")")
+    lines = []
+    for f in os.listdir(out):
+        if f.startswith("part-"):
+            with open(os.path.join(out, f)) as fh:
+                lines += [line.strip() for line in fh if line.strip()]
+    assert sorted(lines) == ["(Acme .,Data Scientist,33,6)", "(B,None,0,0)"]
     schema = StructType([StructField("company", StringType()), StructField("role", StringType()),
                          StructField("mask", LongType()), StructField("degree_mask", LongType())])
     back = scan_tuple_text(spark, out, schema)
