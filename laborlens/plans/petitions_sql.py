@@ -225,3 +225,51 @@ UNION ALL
 SELECT fiscal_year, employer, initial_approvals, initial_denials, continuing_approvals, continuing_denials,
        naics, state, 'bad_state' FROM g WHERE state NOT IN ({_STATES})
 """
+
+_NONNULL = (
+    "fiscal_year IS NOT NULL AND employer IS NOT NULL AND initial_approvals IS NOT NULL"
+    " AND initial_denials IS NOT NULL AND continuing_approvals IS NOT NULL"
+    " AND continuing_denials IS NOT NULL AND naics IS NOT NULL AND state IS NOT NULL"
+)
+
+PETITION_PROFILE_SQL = f"""{_CLEAN},
+counts AS (
+  SELECT (SELECT count(*) FROM petitions) AS raw_rows,
+         (SELECT count(*) FROM petitions WHERE {_NONNULL}) AS nonnull_rows,
+         (SELECT count(*) FROM (SELECT DISTINCT * FROM petitions WHERE {_NONNULL})) AS distinct_rows),
+stats AS (
+  SELECT count(*) AS clean_rows, count(DISTINCT employer) AS distinct_employers,
+         count(DISTINCT fiscal_year) AS distinct_years, count(DISTINCT naics) AS distinct_naics,
+         count(DISTINCT state) AS distinct_states,
+         min(initial_approvals) AS min_initial_approvals, max(initial_approvals) AS max_initial_approvals,
+         min(initial_denials) AS min_initial_denials, max(initial_denials) AS max_initial_denials,
+         min(continuing_approvals) AS min_continuing_approvals, max(continuing_approvals) AS max_continuing_approvals,
+         min(continuing_denials) AS min_continuing_denials, max(continuing_denials) AS max_continuing_denials,
+         sum(initial_approvals) / nullif(sum(initial_approvals) + sum(initial_denials), 0) AS initial_approval_rate,
+         sum(continuing_approvals) / nullif(sum(continuing_approvals) + sum(continuing_denials), 0)
+           AS continuing_approval_rate
+  FROM clean)
+SELECT metric, CAST(value AS DOUBLE) AS value FROM (
+  UNPIVOT (SELECT CAST(COLUMNS(*) AS DOUBLE) FROM counts, stats) ON COLUMNS(*) INTO NAME metric VALUE value)
+"""
+
+EMPLOYER_DISTINCT_COUNTS_SQL = f"""{_CLEAN},
+names AS (SELECT DISTINCT employer, fiscal_year > 2011 AS recent FROM clean),
+keyed AS (SELECT *, {sql_join_key('employer')} AS jk, {sql_report_key('employer')} AS rk FROM names),
+wage AS (
+  SELECT string_split(line, ',')[2] AS raw FROM wage_lines
+  WHERE line <> ',employer,job title,base salary,location,submit date,start date,case status,state,year,month'
+    AND (CASE WHEN rtrim(line, ',') = '' THEN 0 ELSE len(string_split(rtrim(line, ','), ',')) END) = 11),
+m AS (
+  SELECT (SELECT count(DISTINCT employer) FROM keyed) AS petition_raw,
+         (SELECT count(DISTINCT employer) FROM keyed WHERE recent) AS petition_raw_after_2011,
+         (SELECT count(DISTINCT jk) FROM keyed WHERE recent) AS petition_join_key_after_2011,
+         (SELECT count(DISTINCT rk) FROM keyed) AS petition_report_key,
+         (SELECT count(DISTINCT {sql_brand_key('rk')}) FROM keyed) AS petition_brand_key,
+         (SELECT count(DISTINCT naics) FROM clean) AS naics,
+         (SELECT count(DISTINCT state) FROM clean) AS states,
+         (SELECT count(DISTINCT raw) FROM wage) AS wage_raw,
+         (SELECT count(DISTINCT {sql_wage_key('raw')}) FROM wage) AS wage_key)
+SELECT metric, CAST(value AS BIGINT) AS value FROM (
+  UNPIVOT (SELECT CAST(COLUMNS(*) AS BIGINT) FROM m) ON COLUMNS(*) INTO NAME metric VALUE value)
+"""

@@ -79,3 +79,27 @@ t AS (SELECT employer AS petition_employer, {sql_join_key('employer')} AS employ
 SELECT w.line_id, t.petition_employer, w.employer_key, w.base_salary, t.total_approvals, t.approval_rate
 FROM w JOIN t ON w.employer_key = t.employer_key WHERE w.employer_key <> ''
 """
+
+WAGE_MEDIANS_SQL = f"""
+WITH w AS ({WAGE_FILINGS_CLEAN_SQL})
+SELECT year, state, employer, CAST(quantile_disc(base_salary, 0.5) AS BIGINT) AS salary_median
+FROM w GROUP BY year, state, employer
+"""
+
+WAGE_PROFILE_SQL = f"""
+WITH p AS ({PARSED_WAGE_LINES_SQL}), w AS ({WAGE_FILINGS_CLEAN_SQL}),
+m AS (
+  SELECT (SELECT count(*) FROM wage_lines) AS raw_lines,
+         (SELECT count(*) FROM p WHERE is_header) AS header_lines,
+         (SELECT count(*) FROM w) AS clean_rows,
+         (SELECT count(DISTINCT f[2]) FROM p WHERE NOT is_header AND fields = 11) AS distinct_raw_employers,
+         (SELECT count(DISTINCT employer) FROM w) AS distinct_clean_employers,
+         (SELECT min(base_salary) FROM w) AS min_salary,
+         (SELECT max(base_salary) FROM w) AS max_salary,
+         (SELECT count(DISTINCT year) FROM w) AS distinct_years,
+         (SELECT count(*) FROM w WHERE case_status = 'CERTIFIED') AS certified,
+         (SELECT count(*) FROM w WHERE case_status = 'WITHDRAWN') AS withdrawn,
+         (SELECT count(*) FROM w WHERE case_status = 'DENIED') AS denied)
+SELECT metric, CAST(value AS BIGINT) AS value FROM (
+  UNPIVOT (SELECT CAST(COLUMNS(*) AS BIGINT) FROM m) ON COLUMNS(*) INTO NAME metric VALUE value)
+"""

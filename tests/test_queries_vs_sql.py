@@ -8,6 +8,10 @@ from oracle import assert_same_rows, duckdb_with_tables
 
 CASES = {
     "petitions_clean": (petitions.petitions_clean, petitions_sql.PETITIONS_CLEAN_SQL),
+    "petition_profile": (petitions.petition_profile, petitions_sql.PETITION_PROFILE_SQL),
+    "employer_distinct_counts": (petitions.employer_distinct_counts, petitions_sql.EMPLOYER_DISTINCT_COUNTS_SQL),
+    "wage_profile": (wages.wage_profile, wages_sql.WAGE_PROFILE_SQL),
+    "wage_medians": (wages.wage_medians, wages_sql.WAGE_MEDIANS_SQL),
     "petitions_rejected": (petitions.petitions_rejected, petitions_sql.PETITIONS_REJECTED_SQL),
     "petition_totals": (petitions.petition_totals, petitions_sql.PETITION_TOTALS_SQL),
     "total_rate_by_employer": (petitions.total_rate_by_employer, petitions_sql.TOTAL_RATE_BY_EMPLOYER_SQL),
