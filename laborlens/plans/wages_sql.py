@@ -4,7 +4,13 @@ from __future__ import annotations
 
 from laborlens.functions.titles import WAGE_TITLE_OTHER, WAGE_TITLE_PREFIXES
 from laborlens.operators.wages import WAGE_HEADER
-from laborlens.plans.petitions_sql import EMPLOYER_STATE_YEAR_RATES_SQL, TOTAL_RATE_BY_EMPLOYER_SQL, sql_join_key, sql_wage_key
+from laborlens.plans.petitions_sql import (
+    EMPLOYER_STATE_YEAR_RATES_SQL,
+    PETITIONS_CLEAN_SQL,
+    TOTAL_RATE_BY_EMPLOYER_SQL,
+    sql_join_key,
+    sql_wage_key,
+)
 
 _TITLE = "CASE " + " ".join(
     f"WHEN starts_with(f[3], '{p}') THEN '{r}'" for p, r in WAGE_TITLE_PREFIXES
@@ -103,3 +109,27 @@ m AS (
 SELECT metric, CAST(value AS BIGINT) AS value FROM (
   UNPIVOT (SELECT CAST(COLUMNS(*) AS BIGINT) FROM m) ON COLUMNS(*) INTO NAME metric VALUE value)
 """
+
+_JOINED_PAIRS_SQL = f"""
+WITH m AS ({WAGE_MEDIANS_EXACT_SQL}), r AS ({RATES_CLEAN_SQL})
+SELECT m.salary_median, r.approval_rate
+FROM m JOIN r ON m.year = r.fiscal_year AND m.state = r.state AND m.employer = r.employer
+WHERE m.employer <> ''
+"""
+
+WAGE_RATE_STAGE_COUNTS_SQL = f"""
+WITH m AS (
+  SELECT (SELECT count(*) FROM wage_lines) AS raw_wage_lines,
+         (SELECT count(*) FROM ({WAGE_FILINGS_CLEAN_SQL})) AS clean_wages,
+         (SELECT count(*) FROM ({WAGE_LINES_REJECTED_SQL})) AS rejected_wage_lines,
+         (SELECT count(*) FROM petitions) AS raw_petitions,
+         (SELECT count(*) FROM ({PETITIONS_CLEAN_SQL})) AS clean_petitions,
+         (SELECT count(*) FROM ({EMPLOYER_STATE_YEAR_RATES_SQL})) AS rates,
+         (SELECT count(*) FROM ({RATES_CLEAN_SQL})) AS clean_rates,
+         (SELECT count(*) FROM ({WAGE_MEDIANS_EXACT_SQL})) AS medians,
+         (SELECT count(*) FROM ({_JOINED_PAIRS_SQL})) AS joined,
+         (SELECT count(*) FROM ({_JOINED_PAIRS_SQL}) WHERE approval_rate = 0) AS zero_rate,
+         (SELECT count(*) FROM ({WAGE_RATE_JOIN_SQL})) AS kept)
+SELECT stage, CAST("rows" AS BIGINT) AS "rows" FROM (
+  UNPIVOT (SELECT CAST(COLUMNS(*) AS BIGINT) FROM m) ON COLUMNS(*) INTO NAME stage VALUE "rows")
+"""

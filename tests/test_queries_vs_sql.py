@@ -12,6 +12,7 @@ CASES = {
     "employer_distinct_counts": (petitions.employer_distinct_counts, petitions_sql.EMPLOYER_DISTINCT_COUNTS_SQL),
     "wage_profile": (wages.wage_profile, wages_sql.WAGE_PROFILE_SQL),
     "wage_medians": (wages.wage_medians, wages_sql.WAGE_MEDIANS_SQL),
+    "wage_rate_stage_counts": (wages.wage_rate_stage_counts, wages_sql.WAGE_RATE_STAGE_COUNTS_SQL),
     "petitions_rejected": (petitions.petitions_rejected, petitions_sql.PETITIONS_REJECTED_SQL),
     "petition_totals": (petitions.petition_totals, petitions_sql.PETITION_TOTALS_SQL),
     "total_rate_by_employer": (petitions.total_rate_by_employer, petitions_sql.TOTAL_RATE_BY_EMPLOYER_SQL),
