@@ -56,15 +56,41 @@ def run_request_count_stream(
     quarantine_query.awaitTermination()
 
 
+def _folder_exists(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
+
+
 def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The counts table: for each user, the count of the latest batch that
-    changed it."""
-    latest = latest_per_key(read_batches(spark, f"{out_dir}/updates"), "user_id")
+    changed it.  Reads the newest snapshot and only the updates after it
+    (partition pruning on ``batch``)."""
+    updates = read_batches(spark, f"{out_dir}/updates")
+    snapshots = f"{out_dir}/snapshots"
+    if _folder_exists(spark, snapshots):
+        snap = spark.read.parquet(snapshots)
+        through = snap.agg(F.max("through")).first()[0]
+        base = snap.where(F.col("through") == through).select("user_id", "requests", F.col("through").alias("batch"))
+        updates = base.unionByName(updates.where(F.col("batch") > through).select("user_id", "requests", "batch"))
+    latest = latest_per_key(updates, "user_id")
     return latest.select("user_id", F.col("requests").cast("bigint").alias("requests"))
 
 
+def compact_counts(spark: SparkSession, out_dir: str) -> None:
+    """Write the current counts as a snapshot through the last batch, so
+    later reads skip the older updates.  Nothing is deleted; a snapshot
+    that exists already is left as it is."""
+    last = read_batches(spark, f"{out_dir}/updates").agg(F.max("batch")).first()[0]
+    if last is None:
+        return
+    target = f"{out_dir}/snapshots/through={last}"
+    if not _folder_exists(spark, target):
+        current_counts(spark, out_dir).write.mode("errorifexists").parquet(target)
+
+
 def requests_per_user_stream(spark: SparkSession, root: str) -> DataFrame:
     source = stream_path(root, WEBLOG)
     base = job_folder(spark, "requests_per_user_stream", source)
     run_request_count_stream(spark, source, f"{base}/out", f"{base}/checkpoint")
+    compact_counts(spark, f"{base}/out")
     return current_counts(spark, f"{base}/out")

@@ -13,9 +13,9 @@ import brute
 from laborlens.plans import petitions, postings, wage_skills, wages
 
 
-@pytest.fixture(scope="module")
-def root(data_root):
-    return os.path.join(data_root, "sf0.01")
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def root(request, data_root):
+    return os.path.join(data_root, request.param)
 
 
 @pytest.fixture(scope="module")
@@ -47,7 +47,7 @@ def test_tags(spark, root, decoded):
     skill = {r[0]: r[1] for r in postings.tag_skills(spark, root).collect()}
     deg = {r[0]: r[1] for r in postings.tag_degrees(spark, root).collect()}
     assert {k: (lang[k], skill[k], deg[k]) for k in want} == want
-    # Every skill bit and every language bit is hit somewhere, and some masks are zero.
+    # Some descriptions carry no skill at all.
     assert any(v[1] == 0 for v in want.values())
 
 

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 
 from laborlens.plans import logs
 from laborlens.streaming.devices import read_stream_output, run_device_stream
-from laborlens.streaming.weblog import current_counts, run_request_count_stream
+from laborlens.streaming.weblog import compact_counts, current_counts, run_request_count_stream
 
 
 def _split_into_files(src: str, folder: str, parts: int, name=lambda i: f"part-{i:03d}.parquet") -> None:
@@ -42,12 +42,28 @@ def test_device_stream_in_batches_with_restart(spark, data_root):
 def test_request_count_stream_out_of_order_files(spark, data_root):
     root = os.path.join(data_root, "sf0.01")
     work = tempfile.mkdtemp(prefix="laborlens-test-stream-")
-    src = os.path.join(work, "in")
+    staged = os.path.join(work, "staged")
     # File names sort so that the first part of the log arrives last.
-    _split_into_files(os.path.join(root, "weblog.parquet"), src, 5, lambda i: f"{'z' if i == 0 else 'a'}-{i:03d}.parquet")
+    _split_into_files(os.path.join(root, "weblog.parquet"), staged, 5, lambda i: f"{'z' if i == 0 else 'a'}-{i:03d}.parquet")
+    src = os.path.join(work, "in")
+    os.makedirs(src)
+    names = sorted(os.listdir(staged))
+
+    def arrive(batch):
+        for name in batch:
+            with open(os.path.join(staged, name), "rb") as fin, open(os.path.join(src, name), "wb") as fout:
+                fout.write(fin.read())
+
     out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    arrive(names[:3])
+    run_request_count_stream(spark, src, out, ckpt, max_files_per_trigger=2)
+    compact_counts(spark, out)
+    arrive(names[3:])
     run_request_count_stream(spark, src, out, ckpt, max_files_per_trigger=2)
     run_request_count_stream(spark, src, out, ckpt, max_files_per_trigger=2)
     assert _rows(current_counts(spark, out)) == _rows(logs.requests_per_user(spark, root))
+    compact_counts(spark, out)
+    compact_counts(spark, out)
+    assert _rows(current_counts(spark, out)) == _rows(logs.requests_per_user(spark, root))
     quarantined = spark.read.parquet(os.path.join(out, "quarantine")).select("line_id", "file_name", "line")
     assert _rows(quarantined) == _rows(logs.weblog_rejected(spark, root))
