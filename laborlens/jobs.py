@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from laborlens.functions.names import brand_key, join_key, report_key
 from laborlens.operators import demand as D
 from laborlens.operators import devices as DV
+from laborlens.operators import models as M
 from laborlens.operators import petitions as P
 from laborlens.operators import postings as PO
 from laborlens.operators import profiling as R
@@ -97,6 +98,10 @@ def wage_rate_study(spark: SparkSession, root: str, out: str) -> DataFrame:
     sink_csv(W.median_wage(wages), f"{out}/wage_medians")
     result = W.regression_by_year(spark, W.drop_zero_rates(W.join_wage_rate(medians, rates_clean)))
     write_table(result, f"{out}/wage_rate_regression", mode="errorifexists")
+    totals = P.total_rate_by(clean, "employer")
+    attached = W.join_wage_employer_rate(wages, totals)
+    sink_text(attached, f"{out}/wage_employer_rate_attach",
+              cols=["line_id", "petition_employer", "employer_key", "base_salary", "total_approvals", "approval_rate"])
     return spark.read.parquet(f"{out}/wage_rate_regression")
 
 
@@ -133,6 +138,22 @@ def wage_skill_reports(spark: SparkSession, root: str, out: str) -> None:
     sink_csv(WS.skill_wage_pairs(joined), f"{out}/skill_wage_pairs", partition_by=["category"])
 
 
+def language_model(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Split the matched wages, fit the lasso on the train side, keep the
+    model, and write its terms and its scores on the test side."""
+    wages = W.clean_wages(read_table(spark, root, WAGE_LINES))
+    profiles = PO.posting_profiles(PO.decode_postings(read_table(spark, root, POSTINGS)))
+    features = WS.language_features(WS.join_wage_skills(wages, profiles)).where(F.col("salary").isNotNull())
+    split = _stage(spark, M.train_test_split(features, WS.PAIR_KEYS), f"{out}/wage_skill_split")
+    model = M.fit_lasso(split.where(F.col("side") == "train"))
+    model.write().save(f"{out}/language_model")
+    write_table(M.model_terms(spark, model), f"{out}/language_importance", mode="errorifexists")
+    weights, intercept = M.model_weights(model)
+    write_table(M.holdout_metrics(split, weights, intercept), f"{out}/language_importance_holdout",
+                mode="errorifexists")
+    return spark.read.parquet(f"{out}/language_importance_holdout")
+
+
 def wage_page_ingest(spark: SparkSession, root: str, out: str) -> None:
     """Filing rows of all stored search pages (every title and year) in one table."""
     sink_csv(wage_page_filings(read_table(spark, root, WAGE_PAGES)), f"{out}/wage_page_filings")
@@ -159,6 +180,7 @@ JOBS = {
     "wage_rate_study": wage_rate_study,
     "posting_reports": posting_reports,
     "wage_skill_reports": wage_skill_reports,
+    "language_model": language_model,
     "wage_page_ingest": wage_page_ingest,
     "log_reports": log_reports,
 }

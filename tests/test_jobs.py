@@ -34,3 +34,17 @@ def test_single_file_reports(spark, sf_tiny):
     jobs.petition_reports(spark, sf_tiny, out)
     for name in ("total_rate_by_employer", "pivot_employer_year", "rate_by_year_industry_employer"):
         assert len([f for f in os.listdir(os.path.join(out, name)) if f.endswith(".csv")]) == 1
+
+
+def test_language_model_job_keeps_the_model(spark, sf_small):
+    from pyspark.ml.regression import LinearRegressionModel
+
+    from laborlens.plans import wage_skills
+
+    out = jobs.new_run_folder(tempfile.mkdtemp(prefix="laborlens-test-job-"))
+    metrics = jobs.language_model(spark, sf_small, out).first()
+    model = LinearRegressionModel.load(os.path.join(out, "language_model"))
+    assert model.coefficients.size == 9
+    want = wage_skills.language_importance_holdout(spark, sf_small).first()
+    assert (metrics.train_rows, metrics.test_rows) == (want.train_rows, want.test_rows)
+    assert metrics.test_mse == pytest.approx(want.test_mse, rel=1e-6)
