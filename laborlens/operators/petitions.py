@@ -187,10 +187,18 @@ def pivot_by_year(
     clean: DataFrame, key: str, key_expr: Column | None = None, years: Sequence[int] = PIVOT_YEARS
 ) -> DataFrame:
     """Initial approvals per key, one BIGINT column per fiscal year; a cell
-    is null when the key has no row that year.  The year list is given, so
-    Spark needs no extra job to find the pivot values."""
+    is null when the key has no row that year.
+
+    The pivot is one grouped aggregation of conditional sums (a sum over no
+    rows is null), so it needs a single shuffle with map-side combining and
+    no job to discover the year values.
+    """
     rows = clean if key_expr is None else clean.withColumn(key, key_expr)
-    wide = rows.groupBy(key).pivot("fiscal_year", list(years)).agg(F.sum("initial_approvals").cast("bigint"))
+    cells = [
+        F.sum(F.when(F.col("fiscal_year") == y, F.col("initial_approvals"))).cast("bigint").alias(str(y))
+        for y in years
+    ]
+    wide = rows.groupBy(key).agg(*cells)
     last = str(years[-1])
     return wide.orderBy(F.col(f"`{last}`").desc_nulls_last(), F.col(key).asc())
 
