@@ -45,6 +45,7 @@ def coordinate_descent(X, y, reg=0.1, iters=20000):
 
 
 def test_planted_weights_are_recovered(spark):
+    # Synthetic salaries for the test, with known weights.
     rng = np.random.default_rng(5)
     planted = np.array([0.0, 20000.0, 0.0, 15000.0, 0.0, -8000.0, 0.0, 0.0, 30000.0])
     X = rng.integers(0, 2, size=(2000, 9)).astype(float)

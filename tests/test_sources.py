@@ -24,6 +24,7 @@ from helpers import column_values
 
 
 def test_byte_literals(spark):
+    # Made-up cells for the test; the last one is deliberately invalid UTF-8.
     cells = [
         "b'Data Analyst'",
         'b"Bachelor\'s degree"',
@@ -100,6 +101,7 @@ def test_wage_pages_ingest(spark, data_root, sf):
 
 
 def test_posting_page_fields(spark):
+    # A made-up job page for the test.
     page = (
         '<div><h2><a class="jobs-details-top-card__job-title-link t-24" href="/x">Data &amp; AI Lead</a></h2>'
         '<span class="job-card-search__location a">Ostervale, TX</span>'
@@ -114,6 +116,7 @@ def test_posting_page_fields(spark):
 
 
 def test_delimited_round_trip(spark):
+    # Made-up postings for the test.
     rows = [("f1.csv", "Data Analyst", "Acme, Inc.", "multi\nline -+*- text", ""),
             ("f2.csv", "SDE", "B", "plain", "x")]
     schema = "file_name STRING, title STRING, company STRING, description STRING, extra STRING"

@@ -30,6 +30,7 @@ def con(root):
 
 
 def test_regression_example(spark):
+    # Made-up pairs for the test, including constant-x, constant-y and two-row years.
     pairs = spark.createDataFrame(
         [(2015, x, y) for x, y in zip([1, 2, 3, 4, 5], [2.0, 4.0, 5.0, 4.0, 5.0])]
         + [(2016, 3, 1.0), (2016, 3, 2.0), (2016, 3, 4.0)]
