@@ -7,6 +7,9 @@ settings that matter to these jobs without touching master or memory.
 
 from __future__ import annotations
 
+import re
+import tempfile
+
 from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins from runtime
@@ -37,10 +40,16 @@ def build_session(app_name: str = "laborlens", master: str | None = None, **conf
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    Streaming state and lineage cuts go below it; it must be set, because a
-    machine-local folder would not survive the loss of an executor.
+    Streaming state and intermediate tables go below it.  On a cluster it
+    must be set, because a machine-local folder would not survive the loss of
+    an executor.  A ``local[n]`` session, which is a single process, gets a
+    scratch folder of its own when none is set.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not path and re.fullmatch(r"local(\[.*\])?", context.master):
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        path = context.getCheckpointDir()
     if not path:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running streaming jobs")
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return path.rstrip("/")
