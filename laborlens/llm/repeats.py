@@ -100,7 +100,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     id stands for one text: a row given twice is the same document, with the
     same result twice.  Rows with a null id are kept whole and match nothing.
     """
-    n_buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")) + 1
+    # Each bucket of hashes sends a row to each bucket of documents, so few are better.
+    n_buckets = 1 + int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select("doc_id", "text")
     buckets = np.uint64(n_buckets)
 
