@@ -42,7 +42,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     """
     groups = similar_documents(docs, percent=80, words=5)
     copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns).distinct()
+    repeated = groups.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id")
+    # Only repeated ids need their texts compared; all other rows stay where they are.
+    single = docs.join(copies.union(repeated), "doc_id", "left_anti")
+    once = docs.join(repeated, "doc_id", "left_semi").join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
+    return single.select(docs.columns).union(once.select(docs.columns))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,6 +15,9 @@ import pyarrow.compute as pc
 
 SLICE_BYTES = 4_000_000
 
+# Rows that carry numpy columns for one bucket through a Spark exchange.
+DEALT = "bucket int, columns array<binary>"
+
 
 def text_slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows with at most ``limit`` bytes of text, one row at least."""
@@ -45,3 +48,20 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     out = np.repeat(starts - before, lengths)
     out += np.arange(len(out))
     return out
+
+
+def deal(buckets: np.ndarray, *columns: np.ndarray, origin: int | None = None) -> pa.Table:
+    """One row per bucket with the raw values of its columns, and the number of the origin if given."""
+    order = np.argsort(buckets, kind="stable")
+    present, starts = np.unique(buckets[order], return_index=True)
+    columns = [c[order] for c in columns]
+    ends = np.append(starts[1:], len(order))
+    mark = [] if origin is None else [np.int64(origin).tobytes()]
+    rows = [[*(c[a:b].tobytes() for c in columns), *mark] for a, b in zip(starts, ends)]
+    return pa.table({"bucket": pa.array(present, pa.int32()), "columns": pa.array(rows, pa.list_(pa.binary()))})
+
+
+def gathered(table: pa.Table, *types: str) -> list[np.ndarray]:
+    """The columns of all rows of a bucket."""
+    rows = table["columns"].to_pylist()
+    return [np.frombuffer(b"".join(r[i] for r in rows), t) for i, t in enumerate(types)]

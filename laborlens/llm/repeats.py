@@ -28,29 +28,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborlens.llm.arrow import ranges, text_bytes, text_slices
+from laborlens.llm.arrow import DEALT, deal, gathered, ranges, text_bytes, text_slices
 from laborlens.llm.hashing import PrefixHash
 from laborlens.llm.storage import documents, written
 
 MATCH = 100
 SEED = 32
-DEALT = "bucket int, columns array<binary>"
-
-
-def deal(buckets: np.ndarray, *columns: np.ndarray) -> pa.Table:
-    """One row per bucket with the raw values of its columns."""
-    order = np.argsort(buckets, kind="stable")
-    present, starts = np.unique(buckets[order], return_index=True)
-    columns = [c[order] for c in columns]
-    ends = np.append(starts[1:], len(order))
-    rows = [[c[a:b].tobytes() for c in columns] for a, b in zip(starts, ends)]
-    return pa.table({"bucket": pa.array(present, pa.int32()), "columns": pa.array(rows, pa.list_(pa.binary()))})
-
-
-def gathered(table: pa.Table, *types: str) -> list[np.ndarray]:
-    """The columns of all rows of a bucket."""
-    rows = table["columns"].to_pylist()
-    return [np.frombuffer(b"".join(r[i] for r in rows), t) for i, t in enumerate(types)]
 
 
 def seed_runs(buf: np.ndarray, offsets: np.ndarray, prefix: PrefixHash) -> tuple[np.ndarray, ...]:

@@ -1,9 +1,11 @@
 """Exact Jaccard join of documents on their sets of word shingles.
 
 1. Documents with the same set are one node from here on.
-2. Candidate groups: hashes are dealt to a few more parts than two linked
-   sets can have differences, so linked sets agree in a whole part.  Nodes
-   that share a part's content form groups.
+2. Every shingle gets a frequency, counted over all documents.  Linked sets
+   share a shingle among the first few of each, rarest first, and shingles
+   that only one document has cannot be it.  Nodes that share such a shingle
+   form candidate groups.  Nodes of one bucket of documents are grouped before
+   they are exchanged, so a shingle of very many nodes adds one entry each.
 3. Links inside a group come from an inverted index over the rarest
    shingles.  Its lists are sorted by the position of the shingle in the set,
    and everything behind the last position that can still reach the
@@ -17,25 +19,18 @@ threshold or are connected already.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborlens.llm.arrow import text_slices
+from laborlens.llm.arrow import DEALT, deal, gathered, text_slices
 from laborlens.llm.components import connected_components
 from laborlens.llm.hashing import mix
 from laborlens.llm.shingles import shingle_sets
 from laborlens.llm.storage import documents, written
 
-# Sets of a size class agree on the number of parts; classes grow by this
-# factor, which must exceed 1 / threshold so that partners are at most one
-# class apart.
-CLASS_GROWTH = 1.25
-# Parts with few shingles agree by chance and are left out where enough others remain.
-WEAK_PART = 2
 # Larger groups are compared in blocks of about this many shingles.
 GROUP_SHINGLES = 4_000_000
 
@@ -47,41 +42,42 @@ def set_id(hashes: np.ndarray) -> int:
     return int(mix(np.array([total]))[0].astype(np.int64))
 
 
-@lru_cache(maxsize=16)
-def size_classes(percent: int) -> tuple[int, ...]:
-    """First sizes of the classes.  Smaller sets only link to equal ones."""
-    starts = [-(-100 // (100 - percent)) - 1]
-    while starts[-1] < 1 << 40:
-        starts.append(max(starts[-1] + 1, int(starts[-1] * CLASS_GROWTH)))
-    return tuple(starts)
-
-
-def part_signatures(hashes: np.ndarray, percent: int) -> np.ndarray:
-    """Hashes of the parts of a set, for its size class and, where partners can be there, the next."""
-    starts = size_classes(percent)
-    n = len(hashes)
-    own = int(np.searchsorted(starts, n, side="right")) - 1
-    if own < 0:
-        return np.empty(0, np.uint64)
-    sums = np.concatenate([[np.uint64(0)], np.cumsum(mix(hashes), dtype=np.uint64)])
-    found = []
-    for size_class in (own, own + 1):
-        if size_class > own and n * 100 < percent * starts[size_class]:
-            break
-        largest = starts[size_class + 1] - 1
-        # |A - B| + |B - A| <= (1 - t) / (1 + t) * (|A| + |B|)
-        differences = (100 - percent) * 2 * largest // (100 + percent)
-        spare = 2 + differences // 25
-        parts = differences + 1 + spare
-        # Sorted hashes make every part one stretch.
-        part = ((hashes >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
-        edges = np.searchsorted(part, np.arange(parts + 1, dtype=np.uint64))
-        counts = np.diff(edges)
-        content = sums[edges[1:]] - sums[edges[:-1]]
-        signatures = mix(content + mix(np.arange(parts, dtype=np.uint64) + np.uint64(size_class << 32)))
-        weak = counts <= WEAK_PART
-        found.append(signatures[~weak] if weak.sum() <= spare else signatures)
-    return np.concatenate(found)
+def prefix_size(n: int | np.ndarray, percent: int) -> int | np.ndarray:
+    """Linked sets share one of the first n - t * n + 1 shingles of each, in any common order."""
+    return n + 1 + -n * percent // 100
+
+
+def frequency_class(counts: np.ndarray) -> np.ndarray:
+    """0 for a shingle of one document, then growing with the logarithm of the count."""
+    return np.where(counts < 2, 0, np.minimum(4 * np.log2(np.maximum(counts, 2)), 255)).astype(np.uint8)
+
+
+def rare_shared(hashes: np.ndarray, classes: np.ndarray, percent: int) -> np.ndarray:
+    """The shingles among a set's rarest ones that other documents have too."""
+    order = (classes.astype(np.uint64) << np.uint64(56)) | (hashes >> np.uint64(8))
+    n = prefix_size(len(hashes), percent)
+    first = np.argpartition(order, n - 1)[:n]
+    return hashes[first[classes[first] > 0]]
+
+
+def bucket_entries(nodes: np.ndarray, shingles: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """(shingle, node) entries that connect the nodes of a bucket as their shingles do.
+
+    Every shingle is listed once, with the smallest node that has it.  The
+    other nodes hang on that one under a key of their own.
+    """
+    key = np.concatenate(shingles)
+    node = np.repeat(nodes, [len(s) for s in shingles])
+    order = np.lexsort((node, key))
+    key, node = key[order], node[order]
+    first = np.ones(len(key), bool)
+    first[1:] = key[1:] != key[:-1]
+    root = node[first][np.cumsum(first) - 1]
+    pairs = np.unique(np.stack([root[node != root], node[node != root]]), axis=1)
+    roots = np.unique(pairs[0])
+    own = mix(nodes.astype(np.uint64)).sum(dtype=np.uint64)
+    hung = np.concatenate([pairs, np.stack([roots, roots])], axis=1)
+    return np.concatenate([key[first], mix(hung[0].astype(np.uint64) ^ own)]), np.concatenate([node[first], hung[1]])
 
 
 def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
@@ -101,8 +97,7 @@ def link_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     token = token[order]
     bounds = np.concatenate([[0], np.cumsum(sizes)])
     position = np.arange(len(token)) - bounds[owner]
-    # Linked sets share one of the first n - t * n + 1 shingles of each.
-    prefix = sizes - -(-sizes * percent // 100) + 1
+    prefix = prefix_size(sizes, percent)
     indexed = np.flatnonzero((position < prefix[owner]) & (token >= n_single))
     by_token = indexed[np.lexsort((position[indexed], token[indexed]))]
     list_token, list_set, list_position = token[by_token], owner[by_token], position[by_token]
@@ -145,26 +140,69 @@ def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3) -> Dat
     """
     docs = docs.select("doc_id", "text")
 
+    n_buckets = 1 + int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows in text_slices(batch, "text"):
                 sets = shingle_sets(rows["text"], words)
-                parts = [part_signatures(s, percent).astype(np.int64) for s in sets]
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "doc_id": rows["doc_id"],
-                        "n_shingles": pa.array([len(s) for s in sets], pa.int64()),
-                        "node": pa.array([set_id(s) for s in sets], pa.int64()),
-                        "parts": pa.array(parts, pa.list_(pa.int64())),
-                    }
-                )
-
-    measured = written(docs.mapInArrow(measure, "doc_id long, n_shingles long, node long, parts array<long>"), "shingle-sets")
-    nodes = measured.where("doc_id is not null and n_shingles > 0").select("doc_id", "n_shingles", "node", "parts")
-
-    parts = nodes.select("node", F.explode("parts").alias("part"))
-    shared = parts.groupBy("part").agg(F.min("node").alias("root"), F.max("node").alias("last")).where("root != last")
-    near = parts.join(shared, "part").where("node != root").select(F.col("node").alias("u"), F.col("root").alias("v"))
+                counts, ids = pa.array([len(s) for s in sets], pa.int64()), pa.array([set_id(s) for s in sets], pa.int64())
+                yield pa.RecordBatch.from_arrays([rows["doc_id"], counts, ids], ["doc_id", "n_shingles", "node"])
+
+    def distinct_sets(texts: pa.Table) -> tuple[np.ndarray, list[np.ndarray]]:
+        sets = [s for b in texts.to_batches() for rows in text_slices(b, "text") for s in shingle_sets(rows["text"], words) if len(s)]
+        ids, first = np.unique(np.array([set_id(s) for s in sets], np.int64), return_index=True)
+        return ids, [sets[i] for i in first]
+
+    def short_keys(hashes: np.ndarray) -> np.ndarray:
+        """Hash bucket above, 32 more bits below: enough to count by."""
+        return hashes % np.uint64(n_buckets) << np.uint64(32) | (hashes // np.uint64(n_buckets)) & np.uint64(0xFFFFFFFF)
+
+    def count_local(texts: pa.Table) -> pa.Table:
+        _, sets = distinct_sets(texts)
+        if not sets:
+            return deal(np.empty(0, np.int64))
+        keys, counts = np.unique(short_keys(np.concatenate(sets)), return_counts=True)
+        buckets = (keys >> np.uint64(32)).astype(np.int64)
+        return deal(buckets, keys.astype(np.uint32), np.minimum(counts, 65535).astype(np.uint16), origin=texts["bucket"][0].as_py())
+
+    def count_all(table: pa.Table) -> pa.Table:
+        rows = table["columns"].to_pylist()
+        keys, counts, origins = gathered(table, "u4", "u2", "i8")
+        _, place = np.unique(keys, return_inverse=True)
+        classes = frequency_class(np.bincount(place, counts))[place]
+        ends = np.cumsum([len(r[0]) // 4 for r in rows])
+        out = [[c.tobytes(), np.int64(table["bucket"][0].as_py()).tobytes()] for c in np.split(classes, ends[:-1])]
+        return pa.table({"bucket": pa.array(origins, pa.int32()), "columns": pa.array(out, pa.list_(pa.binary()))})
+
+    def list_rare(texts: pa.Table, frequencies: pa.Table) -> pa.Table:
+        ids, sets = distinct_sets(texts)
+        if not sets:
+            return deal(np.empty(0, np.int64))
+        # Classes come back in the order of the keys that were sent.
+        rows = sorted(frequencies["columns"].to_pylist(), key=lambda r: int.from_bytes(r[1], "little"))
+        classes = np.frombuffer(b"".join(r[0] for r in rows), np.uint8)
+        _, place = np.unique(short_keys(np.concatenate(sets)), return_inverse=True)
+        by_set = np.split(classes[place], np.cumsum([len(s) for s in sets])[:-1])
+        key, node = bucket_entries(ids, [rare_shared(s, c, percent) for s, c in zip(sets, by_set)])
+        return deal((key % np.uint64(n_buckets)).astype(np.int64), key, node)
+
+    def connect(table: pa.Table) -> pa.Table:
+        key, node = gathered(table, "u8", "i8")
+        order = np.lexsort((node, key))
+        key, node = key[order], node[order]
+        first = np.ones(len(key), bool)
+        first[1:] = key[1:] != key[:-1]
+        root = node[first][np.cumsum(first) - 1]
+        u, v = np.unique(np.stack([node[node != root], root[node != root]]), axis=1)
+        return pa.table({"u": u, "v": v})
+
+    measured = written(docs.mapInArrow(measure, "doc_id long, n_shingles long, node long"), "shingle-sets")
+    nodes = measured.where("doc_id is not null and n_shingles > 0")
+    texts = docs.where("doc_id is not null").withColumn("bucket", F.pmod("doc_id", F.lit(n_buckets)).cast("int")).groupBy("bucket")
+    frequencies = texts.applyInArrow(count_local, DEALT).groupBy("bucket").applyInArrow(count_all, DEALT)
+    rare = texts.cogroup(frequencies.groupBy("bucket")).applyInArrow(list_rare, DEALT)
+    near = rare.groupBy("bucket").applyInArrow(connect, "u long, v long")
     groups = connected_components(near)
 
     # One document stands for each node of a group.
