@@ -8,6 +8,8 @@ and zipping the pieces with the decoded characters.
 
 from __future__ import annotations
 
+from html.entities import name2codepoint
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,16 +52,9 @@ def unwrap_byte_literal(col: Column) -> Column:
     return F.when(col.rlike(_BYTE_LITERAL), decoded).otherwise(col)
 
 
-# HTML entities decoded by ``decode_entities``.
-NAMED_ENTITIES = {
-    "amp": "&",
-    "lt": "<",
-    "gt": ">",
-    "quot": '"',
-    "apos": "'",
-    "nbsp": "\u00a0",
-}
-_ENTITY = r"&(#[0-9]{1,7}|#[xX][0-9a-fA-F]{1,6}|" + "|".join(NAMED_ENTITIES) + ");"
+# Named entities: those of HTML 4 and the apostrophe.
+NAMED_ENTITIES = {name: chr(code) for name, code in name2codepoint.items()} | {"apos": "'"}
+_ENTITY = r"&(#[0-9]+|#[xX][0-9a-fA-F]+|[A-Za-z][A-Za-z0-9]*);"
 
 
 def _hex_byte(value: Column) -> Column:
@@ -67,13 +62,15 @@ def _hex_byte(value: Column) -> Column:
 
 
 def code_point_to_text(cp: Column) -> Column:
-    """The character of a Unicode code point, via its UTF-8 bytes."""
+    """The character of a Unicode code point, via its UTF-8 bytes; U+FFFD
+    for zero, surrogates and numbers beyond the last code point."""
 
     def cont(shift: int) -> Column:
         return _hex_byte(F.lit(0x80).bitwiseOR(F.shiftright(cp, shift).bitwiseAND(0x3F)))
 
     utf8 = (
-        F.when(cp < 0x80, _hex_byte(cp))
+        F.when((cp < 1) | cp.between(0xD800, 0xDFFF), F.lit("EFBFBD"))
+        .when(cp < 0x80, _hex_byte(cp))
         .when(cp < 0x800, F.concat(_hex_byte(F.lit(0xC0).bitwiseOR(F.shiftright(cp, 6))), cont(0)))
         .when(
             cp < 0x10000,
@@ -88,20 +85,20 @@ def code_point_to_text(cp: Column) -> Column:
 
 
 def _entity_text(name: Column) -> Column:
-    numeric = (
-        F.when(name.startswith("#x") | name.startswith("#X"), F.conv(F.substring(name, 3, 8), 16, 10))
-        .otherwise(F.substring(name, 2, 8))
-        .try_cast("bigint")
-    )
-    out = code_point_to_text(numeric)
-    for key, text in NAMED_ENTITIES.items():
-        out = F.when(name == key, F.lit(text)).otherwise(out)
-    return out
+    """The character of an entity; an unknown name stays as it was written."""
+    hexadecimal = name.rlike("^#[xX]")
+    digits = F.regexp_replace(name, "^#[xX]?0*", "")
+    code = F.when(hexadecimal, F.conv(digits, 16, 10)).otherwise(digits).try_cast("bigint")
+    # No code point has more digits than eight.
+    numeric = F.when(F.length(digits) <= 8, code_point_to_text(code)).otherwise(F.lit("\ufffd"))
+    known = F.create_map(*(F.lit(x) for pair in NAMED_ENTITIES.items() for x in pair))
+    named = F.coalesce(F.try_element_at(known, name), F.concat(F.lit("&"), name, F.lit(";")))
+    return F.when(name.startswith("#"), numeric).otherwise(named)
 
 
 def decode_entities(col: Column) -> Column:
-    """Decode named (&amp; &lt; &gt; &quot; &apos; &nbsp;) and numeric
-    entities in a single pass, so ``&amp;lt;`` becomes ``&lt;``."""
+    """Decode named and numeric entities in a single pass, so ``&amp;lt;``
+    becomes ``&lt;``."""
 
     def decode(text: Column) -> Column:
         pieces = F.split(text, _ENTITY, -1)

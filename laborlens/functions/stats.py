@@ -1,103 +1,28 @@
 """Significance of a simple-regression slope.
 
 With one predictor, the two-sided Student-t p-value of the slope is the
-regularized incomplete beta function ``I(1 - R^2; (n - 2) / 2, 1 / 2)``.
-Spark evaluates it through ``reflect`` on the commons-math3 library that
-ships with Spark; when that class cannot be called, a pandas UDF with a
-numpy continued-fraction evaluation computes the same value over the
-aggregated rows (one row per group, so the Python path stays small).
+regularized incomplete beta function ``I(1 - R^2; (n - 2) / 2, 1 / 2)``,
+which Spark evaluates with the commons-math3 library that it ships.
 """
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType
-
-_BETA_CLASS = "org.apache.commons.math3.special.Beta"
-_reflect_ok: dict[int, bool] = {}
-
-
-def _reflect_available(spark: SparkSession) -> bool:
-    key = id(spark)
-    if key not in _reflect_ok:
-        try:
-            row = spark.range(1).select(
-                F.try_reflect(F.lit(_BETA_CLASS), F.lit("regularizedBeta"), F.lit(0.5), F.lit(1.0), F.lit(1.0))
-            ).first()
-            _reflect_ok[key] = row is not None and row[0] is not None
-        except Exception:
-            _reflect_ok[key] = False
-    return _reflect_ok[key]
-
-
-def _betacf(x: float, a: float, b: float) -> float:
-    tiny = 1e-300
-    qab, qap, qam = a + b, a + 1.0, a - 1.0
-    c, d = 1.0, 1.0 - qab * x / qap
-    d = tiny if abs(d) < tiny else d
-    d = 1.0 / d
-    h = d
-    for m in range(1, 500):
-        m2 = 2 * m
-        aa = m * (b - m) * x / ((qam + m2) * (a + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        h *= d * c
-        aa = -(a + m) * (qab + m) * x / ((a + m2) * (qap + m2))
-        d = 1.0 + aa * d
-        d = tiny if abs(d) < tiny else d
-        c = 1.0 + aa / c
-        c = tiny if abs(c) < tiny else c
-        d = 1.0 / d
-        delta = d * c
-        h *= delta
-        if abs(delta - 1.0) < 1e-15:
-            break
-    return h
-
-
-def regularized_beta(x: float, a: float, b: float) -> float:
-    """I_x(a, b) by the continued fraction (Numerical Recipes, 6.4)."""
-    if x <= 0.0:
-        return 0.0
-    if x >= 1.0:
-        return 1.0
-    ln_front = math.lgamma(a + b) - math.lgamma(a) - math.lgamma(b) + a * math.log(x) + b * math.log1p(-x)
-    front = math.exp(ln_front)
-    if x < (a + 1.0) / (a + b + 2.0):
-        return front * _betacf(x, a, b) / a
-    return 1.0 - front * _betacf(1.0 - x, b, a) / b
-
 
-@F.pandas_udf(DoubleType())
-def _beta_udf(x: pd.Series, a: pd.Series, b: pd.Series) -> pd.Series:
-    out = np.full(len(x), np.nan)
-    for i, (xi, ai, bi) in enumerate(zip(x, a, b)):
-        if pd.notna(xi) and pd.notna(ai) and pd.notna(bi):
-            out[i] = regularized_beta(float(xi), float(ai), float(bi))
-    return pd.Series(out).where(pd.notna(x), None)
+BETA_CLASS = "org.apache.commons.math3.special.Beta"
 
 
-def regularized_beta_col(spark: SparkSession, x: Column, a: Column, b: Column) -> Column:
-    if _reflect_available(spark):
-        return F.try_reflect(F.lit(_BETA_CLASS), F.lit("regularizedBeta"), x, a, b).try_cast("double")
-    return _beta_udf(x, a, b)
+def regularized_beta(x: Column, a: Column, b: Column) -> Column:
+    return F.reflect(F.lit(BETA_CLASS), F.lit("regularizedBeta"), x, a, b).cast("double")
 
 
-def slope_p_value(spark: SparkSession, n: Column, r2: Column) -> Column:
+def slope_p_value(n: Column, r2: Column) -> Column:
     """Two-sided p-value of a simple-regression slope from n and R^2.
 
     Null when n < 3 or R^2 is null (constant x or y).
     """
     one_minus = F.greatest(F.lit(0.0), F.least(F.lit(1.0), F.lit(1.0) - r2))
     df_half = (n - 2).cast("double") / 2.0
-    p = regularized_beta_col(spark, one_minus, df_half, F.lit(0.5))
+    p = regularized_beta(one_minus, df_half, F.lit(0.5))
     return F.when((n >= 3) & r2.isNotNull(), p)

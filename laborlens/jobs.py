@@ -109,7 +109,8 @@ def posting_reports(spark: SparkSession, root: str, out: str) -> None:
     """Decoded postings as ``-+*-`` text per source file, profiles as tuple
     lines, and the demand reports as CSV (one file per skill category)."""
     decoded = _stage(spark, PO.decode_postings(read_table(spark, root, POSTINGS)), f"{out}/postings_decoded")
-    sink_delimited(decoded.drop("posting_id"), f"{out}/postings_text", "-+*-", partition_by=["file_name"])
+    # One task per source file, so every file has one header line.
+    sink_delimited(decoded.drop("posting_id").repartition("file_name"), f"{out}/postings_text", "-+*-", partition_by=["file_name"])
     profiles = _stage(spark, PO.posting_profiles(decoded), f"{out}/posting_profiles")
     sink_text(profiles, f"{out}/posting_language_profiles", cols=["company", "role", "language_mask", "degree_mask"],
               tuple_style=True)
@@ -170,8 +171,7 @@ def log_reports(spark: SparkSession, root: str, out: str) -> None:
     requests = WL.weblog_requests(log)
     per_user = _stage(spark, WL.requests_per_user(requests), f"{out}/requests_per_user")
     delimited_lines(WL.visit_frequency(per_user), cols=["label"]).write.text(f"{out}/visit_frequency")
-    ip_lists = WL.user_ip_lists(requests)
-    write_table(WL.join_account_ips(ip_lists, read_table(spark, root, ACCOUNTS)), f"{out}/account_ip_lists",
+    write_table(WL.account_ip_lists(requests, read_table(spark, root, ACCOUNTS)), f"{out}/account_ip_lists",
                 mode="errorifexists")
 
 

@@ -84,7 +84,10 @@ def rejected_petitions(raw: DataFrame, valid_states: Sequence[str] = VALID_STATE
     groups = petition_groups(raw).where(~F.col("has_null"))
     dup = (
         groups.where(F.col("copies") > 1)
-        .withColumn("_copy", F.explode(F.sequence(F.lit(2), F.col("copies"))))
+        # In two steps, so no array grows with the number of copies beyond its root.
+        .withColumn("_step", F.ceil(F.sqrt("copies")).cast("bigint"))
+        .withColumn("_from", F.explode(F.sequence(F.lit(2).cast("bigint"), F.col("copies").cast("bigint"), F.col("_step"))))
+        .withColumn("_copy", F.explode(F.sequence("_from", F.least(F.col("_from") + F.col("_step") - 1, F.col("copies").cast("bigint")))))
         .select(*PETITION_COLUMNS, F.lit("duplicate").alias("reason"))
     )
     bad = groups.where(~F.col("state").isin(list(valid_states))).select(

@@ -9,7 +9,7 @@ employer on the filing side is split by adaptive skew-join handling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from laborlens.functions.names import join_key
@@ -75,26 +75,44 @@ def skill_wage_pairs(joined: DataFrame, dictionary: tuple[Tag, ...] = SKILLS) ->
     ).select(*PAIR_KEYS, F.col("t.category").alias("category"), F.col("t.label").alias("skill"), "salary")
 
 
-def wage_stats_by(pairs: DataFrame, keys: list[str]) -> DataFrame:
-    """Pairs, distinct salaries, median (mean of the two middle values) and
-    mean of non-null salaries per key.
+def wage_stats_by(joined: DataFrame, mask: str, tags: Column, keys: dict[str, Column]) -> DataFrame:
+    """Filings, distinct salaries, median (mean of the two middle values) and
+    mean of non-null salaries per tag of a mask.
 
-    Two-level aggregation: pairs are first counted per (key, salary), which
-    combines on the map side however hot a key is; the statistics are then
-    read off those counts, with the exact median as a frequency-weighted
-    percentile.  No group ever holds more than one entry per distinct salary.
+    ``tags`` decodes ``mask`` to an array, and ``keys`` name the parts of its
+    element ``tag``.  Filings are counted per (mask, salary) first, which
+    combines on the map side; only those counts are repeated for every tag.
+    The exact median is a frequency-weighted percentile, so no group holds
+    more than one entry per distinct salary.
     """
-    counted = pairs.groupBy(*keys, "salary").agg(F.count(F.lit(1)).alias("n"))
+    counted = joined.groupBy(mask, "salary").agg(F.count(F.lit(1)).alias("n"))
+    tagged = counted.select(F.explode(tags).alias("tag"), "salary", "n")
+    named = tagged.select(*(c.alias(k) for k, c in keys.items()), "salary", "n")
+    per_salary = named.groupBy(*keys, "salary").agg(F.sum("n").alias("n"))
     s = F.col("salary")
     known = F.when(s.isNotNull(), F.col("n"))
-    return counted.groupBy(*keys).agg(
+    return per_salary.groupBy(*keys).agg(
         F.sum("n").alias("filings"),
         F.count(s).alias("distinct_salaries"),
         F.percentile(s, 0.5, F.col("n")).cast("double").alias("median_salary"),
-        (F.sum(s * F.col("n")) / F.sum(known)).cast("double").alias("mean_salary"),
+        # As doubles: the product of a large salary and its count can exceed BIGINT.
+        (F.sum(s.cast("double") * F.col("n")) / F.sum(known)).alias("mean_salary"),
     )
 
 
+def wage_stats_by_language(joined: DataFrame, dictionary: tuple[Tag, ...] = LANGUAGES) -> DataFrame:
+    return wage_stats_by(joined, "language_mask", decode_labels(F.col("language_mask"), dictionary), {"language": F.col("tag")})
+
+
+def wage_stats_by_category(joined: DataFrame, dictionary: tuple[Tag, ...] = SKILLS) -> DataFrame:
+    return wage_stats_by(joined, "skill_mask", decode_categories(F.col("skill_mask"), dictionary), {"category": F.col("tag")})
+
+
+def wage_stats_by_skill(joined: DataFrame, dictionary: tuple[Tag, ...] = SKILLS) -> DataFrame:
+    keys = {"category": F.col("tag.category"), "skill": F.col("tag.label")}
+    return wage_stats_by(joined, "skill_mask", decode_tag_structs(F.col("skill_mask"), dictionary), keys)
+
+
 def language_features(joined: DataFrame, dictionary: tuple[Tag, ...] = LANGUAGES) -> DataFrame:
     """Nine 0/1 doubles per matched row, highest bit first."""
     return joined.select(

@@ -157,7 +157,7 @@ def regression_by_year(
         F.when(x_var, F.try_divide(sse, F.col("n"))).alias("mse"),
         F.when(x_var & y_var, F.lit(1.0) - F.try_divide(sse, F.col("syy"))).alias("r2"),
     )
-    p = slope_p_value(spark, F.col("n"), F.col("r2"))
+    p = slope_p_value(F.col("n"), F.col("r2"))
     return out.withColumn("p_value", p).select(
         by, "n", "mean_salary", "slope", "intercept", "mse", "r2", "p_value",
         (F.col("p_value") < alpha).alias("significant"),

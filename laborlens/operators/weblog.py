@@ -85,10 +85,13 @@ def account_ids(accounts: DataFrame) -> DataFrame:
     return accounts.select(F.get(F.split(F.col("line"), ",", -1), 0).alias("user_id"))
 
 
-def join_account_ips(ip_lists: DataFrame, accounts: DataFrame) -> DataFrame:
-    """IP lists of users with an account; a semi-join, so an account line
-    that occurs twice does not repeat the user."""
-    return ip_lists.join(account_ids(accounts), "user_id", "left_semi")
+def account_ip_lists(requests: DataFrame, accounts: DataFrame) -> DataFrame:
+    """IP lists of users with an account.
+
+    Requests are filtered first, so no list is built for anyone else; as a
+    semi-join, an account line that occurs twice repeats nothing.
+    """
+    return user_ip_lists(requests.join(account_ids(accounts), "user_id", "left_semi"))
 
 
 def top_users(per_user: DataFrame, k: int = 10) -> DataFrame:

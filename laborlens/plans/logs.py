@@ -36,7 +36,7 @@ def user_distinct_ips(spark: SparkSession, root: str) -> DataFrame:
 
 
 def account_ip_lists(spark: SparkSession, root: str) -> DataFrame:
-    return WL.join_account_ips(user_ip_lists(spark, root), read_table(spark, root, ACCOUNTS))
+    return WL.account_ip_lists(weblog_parse(spark, root), read_table(spark, root, ACCOUNTS))
 
 
 def top_requesting_users(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

@@ -34,15 +34,15 @@ def skill_wage_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def wage_stats_by_language(spark: SparkSession, root: str) -> DataFrame:
-    return WS.wage_stats_by(language_wage_pairs(spark, root), ["language"])
+    return WS.wage_stats_by_language(wage_skill_join(spark, root))
 
 
 def wage_stats_by_category(spark: SparkSession, root: str) -> DataFrame:
-    return WS.wage_stats_by(category_wage_pairs(spark, root), ["category"])
+    return WS.wage_stats_by_category(wage_skill_join(spark, root))
 
 
 def wage_stats_by_skill(spark: SparkSession, root: str) -> DataFrame:
-    return WS.wage_stats_by(skill_wage_pairs(spark, root), ["category", "skill"])
+    return WS.wage_stats_by_skill(wage_skill_join(spark, root))
 
 
 def language_mask_features(spark: SparkSession, root: str) -> DataFrame:

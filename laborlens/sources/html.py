@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlens.functions.decode import html_text
-from laborlens.functions.text import all_digits_to_long, java_trim
+from laborlens.functions.text import all_digits_to_long, bind, java_trim
 
 _TH = r"(?s)<th(?:\s[^>]*)?>(.*?)</th>"
 _TR = r"(?s)<tr(?:\s[^>]*)?>(.*?)</tr>"
@@ -81,11 +81,41 @@ def wage_page_filings(pages: DataFrame, date_format: str = "MM/dd/yyyy") -> Data
 def _first_element_text(html: Column, tag: str, attr: str, prefix: str) -> Column:
     """Text of the first ``<tag>`` whose ``attr`` starts with ``prefix``."""
     pattern = (
-        rf"(?s)<{tag}\s[^>]*?\b{attr}\s*=\s*[\"']{prefix}[^\"']*[\"'][^>]*>(.*?)</{tag}>"
+        rf"(?s)<{tag}(?=\s)[^>]*?\s{attr}\s*=\s*[\"']{prefix}[^\"']*[\"'][^>]*>(.*?)</{tag}>"
     )
     return html_text(F.get(F.regexp_extract_all(html, F.lit(pattern), 1), 0))
 
 
+def _first_span(html: Column, element_id: str) -> Column:
+    """Inner HTML of the first ``<span>`` in the element with an id.
+
+    Spans may be nested: the text is cut at span tags, and pieces are taken
+    while the count of opened spans is above zero.
+    """
+    opening = rf"<(\w+)(?=\s)[^>]*?\sid\s*=\s*[\"']{element_id}[\"'][^>]*>"
+    span = r"</?span(?:\s[^>]*)?>"
+    tag = F.regexp_extract(html, opening, 1)
+    rest = F.get(F.split(html, opening, 2), 1)
+
+    def inner(text: Column) -> Column:
+        pieces = F.split(text, span, -1)
+        tags = F.regexp_extract_all(text, F.lit(span), 0)
+        start = F.struct(F.lit(0).alias("depth"), F.lit(False).alias("done"), F.array().cast("array<string>").alias("taken"))
+        # The piece after each tag belongs to the depth that the tag leads to.
+        steps = F.zip_with(tags, F.slice(pieces, 2, F.size(pieces)), lambda t, p: F.struct(t.alias("tag"), p.alias("piece")))
+
+        def step(state: Column, x: Column) -> Column:
+            depth = state["depth"] + F.when(x["tag"].startswith("</"), -1).otherwise(1)
+            done = state["done"] | (depth <= 0)
+            taken = F.when(done, state["taken"]).otherwise(F.concat(state["taken"], F.array(x["piece"])))
+            return F.struct(depth.alias("depth"), done.alias("done"), taken.alias("taken"))
+
+        inside = ~F.get(pieces, 0).contains(F.concat(F.lit("</"), tag, F.lit(">")))
+        return F.when(inside & (F.size(tags) > 0), F.array_join(F.aggregate(steps, start, step)["taken"], ""))
+
+    return bind(rest, inner)
+
+
 POSTING_TITLE_CLASS = "jobs-details-top-card__job-title-link"
 POSTING_COMPANY_CLASS = "job-card-search__company-name-link"
 POSTING_LOCATION_CLASS = "job-card-search__location"
@@ -96,13 +126,10 @@ def html_posting_fields(pages: DataFrame, html: str = "html") -> DataFrame:
     """Title, company, location and description of single job-view pages;
     a field whose element is missing is null."""
     h = F.col(html)
-    details = (
-        rf"(?s)<(\w+)\s[^>]*?\bid\s*=\s*[\"']{POSTING_DETAILS_ID}[\"'][^>]*>\s*<span(?:\s[^>]*)?>(.*?)</span>"
-    )
     return pages.select(
         "page_id",
         _first_element_text(h, "a", "class", POSTING_TITLE_CLASS).alias("title"),
         _first_element_text(h, "a", "class", POSTING_COMPANY_CLASS).alias("company"),
         _first_element_text(h, "span", "class", POSTING_LOCATION_CLASS).alias("location"),
-        html_text(F.get(F.regexp_extract_all(h, F.lit(details), 2), 0)).alias("description"),
+        html_text(_first_span(h, POSTING_DETAILS_ID)).alias("description"),
     )

@@ -20,34 +20,19 @@ DEVICE_STATUS = "device_status"
 
 INPUT_TABLES = (PETITIONS, WAGE_LINES, WAGE_PAGES, POSTINGS, POSTING_PAGES, WEBLOG, ACCOUNTS, DEVICE_STATUS)
 
-# Tables whose rows get heavy per-row text work (regex keys, tags, HTML
-# extraction) before their first shuffle.
-TEXT_HEAVY_TABLES = frozenset({WAGE_LINES, WAGE_PAGES, POSTINGS, POSTING_PAGES})
-
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, spread: bool | None = None) -> DataFrame:
+def read_table(spark: SparkSession, root: str, name: str, spread: int | None = None) -> DataFrame:
     """Read one input table.
 
-    Parquet is split by row groups, so a small table written as one row
-    group scans as one task.  For tables whose rows get heavy text work
-    before any shuffle (``TEXT_HEAVY_TABLES``, or ``spread=True``), a scan
-    with fewer partitions than the cluster's parallelism is spread
-    round-robin first, so that work uses every core; large inputs already
-    have more splits than cores and are read as they are.  Filters and
-    column pruning still reach the scan.
+    ``spread`` deals the rows to that many tasks, for a table stored as one
+    row group whose rows need much work; by default it is read as stored.
     """
     df = spark.read.parquet(table_path(root, name))
-    if spread is None:
-        spread = name in TEXT_HEAVY_TABLES
-    if spread:
-        target = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < target:
-            df = df.repartition(target)
-    return df
+    return df if spread is None else df.repartition(spread)
 
 
 def stream_path(root: str, name: str) -> str:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from laborlens.operators.devices import DEVICE_COLUMNS, parse_device_status
 from laborlens.session import checkpoint_root
-from laborlens.streaming.batches import append_attempt, read_batches
+from laborlens.streaming.batches import append_attempt, read_batches, waiting_files
 from laborlens.sources.tables import DEVICE_STATUS, stream_path
 
 
@@ -38,11 +38,10 @@ def _write_batch(out_dir: str):
 
 
 def run_device_stream(
-    spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files_per_trigger: int = 1,
+    spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None,
 ) -> None:
     """Clean every line available under ``source`` and stop (availableNow)."""
-    schema = spark.read.parquet(source).schema
-    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
+    lines = waiting_files(spark, source, max_files_per_trigger)
     query = (
         lines.writeStream.foreachBatch(_write_batch(out_dir))
         .option("checkpointLocation", checkpoint)
@@ -53,7 +52,10 @@ def run_device_stream(
 
 
 def read_stream_output(spark: SparkSession, out_dir: str, part: str = "clean") -> DataFrame:
-    return read_batches(spark, f"{out_dir}/{part}").drop("batch")
+    parsed = parse_device_status(spark.createDataFrame([], "line_id bigint, line string"))
+    columns = DEVICE_COLUMNS if part == "clean" else ("line_id", "line", "reason")
+    schema = ", ".join(f"`{name}` {kind}" for name, kind in parsed.select(*columns).dtypes)
+    return read_batches(spark, f"{out_dir}/{part}", schema).drop("batch")
 
 
 def job_folder(spark: SparkSession, name: str, source: str) -> str:

@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from laborlens.operators.weblog import parse_weblog
 from laborlens.sources.tables import WEBLOG, stream_path
-from laborlens.streaming.batches import append_attempt, latest_per_key, read_batches
+from laborlens.streaming.batches import append_attempt, folder_exists, latest_per_key, read_batches, waiting_files
 from laborlens.streaming.devices import job_folder
 
 
+COUNT_SCHEMA = "user_id string, requests bigint"
+
+
 def _write_updates(out_dir: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         append_attempt(batch, f"{out_dir}/updates", batch_id)
@@ -28,12 +31,11 @@ def _write_updates(out_dir: str):
 
 
 def run_request_count_stream(
-    spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files_per_trigger: int = 1,
+    spark: SparkSession, source: str, out_dir: str, checkpoint: str, max_files_per_trigger: int | None = None,
 ) -> None:
     """Count requests per user over every file available under ``source``
     and stop (availableNow)."""
-    schema = spark.read.parquet(source).schema
-    lines = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source)
+    lines = waiting_files(spark, source, max_files_per_trigger)
     parsed = parse_weblog(lines)
     counts = parsed.where(F.col("ok")).groupBy("user_id").agg(F.count(F.lit(1)).alias("requests"))
     count_query = (
@@ -56,18 +58,13 @@ def run_request_count_stream(
     quarantine_query.awaitTermination()
 
 
-def _folder_exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jvm_path)
-
-
 def current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """The counts table: for each user, the count of the latest batch that
     changed it.  Reads the newest snapshot and only the updates after it
     (partition pruning on ``batch``)."""
-    updates = read_batches(spark, f"{out_dir}/updates")
+    updates = read_batches(spark, f"{out_dir}/updates", COUNT_SCHEMA)
     snapshots = f"{out_dir}/snapshots"
-    if _folder_exists(spark, snapshots):
+    if folder_exists(spark, snapshots):
         snap = spark.read.parquet(snapshots)
         through = snap.agg(F.max("through")).first()[0]
         base = snap.where(F.col("through") == through).select("user_id", "requests", F.col("through").alias("batch"))
@@ -80,11 +77,11 @@ def compact_counts(spark: SparkSession, out_dir: str) -> None:
     """Write the current counts as a snapshot through the last batch, so
     later reads skip the older updates.  Nothing is deleted; a snapshot
     that exists already is left as it is."""
-    last = read_batches(spark, f"{out_dir}/updates").agg(F.max("batch")).first()[0]
+    last = read_batches(spark, f"{out_dir}/updates", COUNT_SCHEMA).agg(F.max("batch")).first()[0]
     if last is None:
         return
     target = f"{out_dir}/snapshots/through={last}"
-    if not _folder_exists(spark, target):
+    if not folder_exists(spark, target):
         current_counts(spark, out_dir).write.mode("errorifexists").parquet(target)
 
 

@@ -169,3 +169,11 @@ def test_features_and_split(spark, root, matched):
     assert abs(test_share - 0.2) <= 3 * (0.16 / n) ** 0.5
     again = {(r.line_id, r.company, r.role): r.side for r in wage_skills.wage_skill_split(spark, root).collect()}
     assert again == {(r.line_id, r.company, r.role): r.side for r in split}
+
+
+def test_very_large_salaries_have_a_mean(spark):
+    from laborlens.operators.wage_skills import wage_stats_by_language
+
+    rows = spark.createDataFrame([(1, 5 * 10**18), (1, 5 * 10**18), (1, None)], "language_mask BIGINT, salary BIGINT")
+    row = wage_stats_by_language(rows).first()
+    assert (row.filings, row.distinct_salaries, row.mean_salary) == (3, 1, 5e18)

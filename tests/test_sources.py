@@ -115,6 +115,26 @@ def test_posting_page_fields(spark):
     assert r.description == "Line one.\nUse <SQL> 'daily'"
 
 
+def test_posting_description_with_nested_elements(spark):
+    # Made-up fragments for the test.
+    pages = {
+        '<div id="job-details"><span>one <span>two</span> three</span> four</div>': "one two three",
+        '<div id="job-details"><h2>About</h2><span class="x">text</span></div>': "text",
+        '<div id="job-details"><p>none</p></div><span>other</span>': None,
+        '<p>no details</p>': None,
+    }
+    df = spark.createDataFrame(list(enumerate(pages)), "page_id BIGINT, html STRING")
+    assert [r.description for r in html_posting_fields(df).orderBy("page_id").collect()] == list(pages.values())
+    other = '<a data-class="jobs-details-top-card__job-title-link">x</a><a class="jobs-details-top-card__job-title-link">y</a>'
+    assert html_posting_fields(spark.createDataFrame([(1, other)], "page_id BIGINT, html STRING")).first().title == "y"
+
+
+def test_character_references(spark):
+    texts = ["&#00000065;", "&#x0000041;", "&#55296;", "&#99999999999;", "&eacute;&euro;", "&unknown; &amp;lt;"]
+    want = ["A", "A", "\ufffd", "\ufffd", "\u00e9\u20ac", "&unknown; &lt;"]
+    assert column_values(spark, decode_entities(F.col("s")), texts) == want
+
+
 def test_delimited_round_trip(spark):
     # Made-up postings for the test.
     rows = [("f1.csv", "Data Analyst", "Acme, Inc.", "multi\nline -+*- text", ""),

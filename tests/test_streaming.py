@@ -9,6 +9,7 @@ import tempfile
 import pyarrow.parquet as pq
 
 from laborlens.plans import logs
+from laborlens.streaming.batches import append_attempt, read_batches
 from laborlens.streaming.devices import read_stream_output, run_device_stream
 from laborlens.streaming.weblog import compact_counts, current_counts, run_request_count_stream
 
@@ -67,3 +68,23 @@ def test_request_count_stream_out_of_order_files(spark, data_root):
     assert _rows(current_counts(spark, out)) == _rows(logs.requests_per_user(spark, root))
     quarantined = spark.read.parquet(os.path.join(out, "quarantine")).select("line_id", "file_name", "line")
     assert _rows(quarantined) == _rows(logs.weblog_rejected(spark, root))
+
+
+def test_only_committed_attempts_count(spark):
+    path = tempfile.mkdtemp(prefix="laborlens-test-attempts-") + "/out"
+    schema = "id bigint"
+    assert read_batches(spark, path, schema).count() == 0
+    append_attempt(spark.range(10), path, 0)
+    # A replayed batch, and the files of a write that was cut short.
+    append_attempt(spark.range(10), path, 0)
+    spark.range(3).coalesce(1).write.parquet(f"{path}/rows/batch=0/attempt=0")
+    spark.range(3).coalesce(1).write.parquet(f"{path}/rows/batch=1/attempt=0")
+    assert _rows(read_batches(spark, path, schema).select("id")) == [(i,) for i in range(10)]
+
+
+def test_streams_without_an_accepted_line_are_empty(spark):
+    work = tempfile.mkdtemp(prefix="laborlens-test-stream-")
+    spark.createDataFrame([(1, "short")], "line_id bigint, line string").write.parquet(f"{work}/in")
+    run_device_stream(spark, f"{work}/in", f"{work}/out", f"{work}/ckpt")
+    assert read_stream_output(spark, f"{work}/out").count() == 0
+    assert read_stream_output(spark, f"{work}/out", "quarantine").count() == 1
