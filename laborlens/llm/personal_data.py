@@ -74,7 +74,7 @@ def _emails(text: str) -> Iterator[Span]:
 def strict_spans(text: str) -> list[Span]:
     """Personal data in its usual form: leftmost matches per kind that pass their check."""
     spans = list(_emails(text))
-    spans += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+    spans += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p) < 4 and int(p or "0") <= 255 for p in (p.lstrip("0") for p in m[0].split(".")))]
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 13:
             digits = "".join(DIGITS.findall(m[0]))
