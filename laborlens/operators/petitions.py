@@ -293,3 +293,61 @@ def top_employers_in_industry(clean: DataFrame, naics: int = 54, k: int = 20) ->
         "approvals",
         "denials",
     ).orderBy("rank")
+
+
+def name_variants(clean: DataFrame) -> DataFrame:
+    """Distinct (brand key, raw employer) pairs of the keys that several raw
+    spellings share, one row per spelling."""
+    names = employer_names(clean).withColumn("brand_key", brand_key(report_key(F.col("employer"))))
+    shared = names.groupBy("brand_key").count().where("count > 1").select("brand_key")
+    return names.join(shared, "brand_key").select("brand_key", "employer")
+
+
+def name_variants_top(clean: DataFrame) -> DataFrame:
+    """Brand keys with at least two raw spellings, ranked by their number.
+
+    Ranks come from the few distinct numbers of spellings, not from a sort of
+    all keys in one task; keys with equally many share a rank.
+    """
+    names = employer_names(clean).select(brand_key(report_key(F.col("employer"))).alias("brand_key"))
+    keys = names.groupBy("brand_key").agg(F.count(F.lit(1)).alias("spellings")).where("spellings > 1")
+    before = Window.orderBy(F.col("spellings").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = keys.groupBy("spellings").agg(F.count(F.lit(1)).alias("n")).select(
+        "spellings", (F.coalesce(F.sum("n").over(before), F.lit(0)) + 1).alias("rank")
+    )
+    return keys.join(ranks, "spellings").select("rank", "brand_key", "spellings").orderBy("rank")
+
+
+def value_counts(raw: DataFrame, cols: Sequence[str] = ("fiscal_year", "employer", "naics", "state")) -> DataFrame:
+    """Rows per distinct value of each column, values as text; null is a value of its own."""
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in cols])
+    return raw.select(F.inline(cells)).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+
+
+def near_matches(clean: DataFrame, min_length: int = 8) -> DataFrame:
+    """Pairs of brand keys that one inserted, deleted or replaced character tells apart.
+
+    Keys that differ in one character are equal once it is masked, and a key
+    with one character more is equal to the other once that is deleted, so
+    both kinds are equality joins and no key is compared with all others.
+    """
+    by_name = clean.where(F.col("employer").isNotNull()).groupBy("employer").agg(F.sum("initial_approvals").alias("approvals"))
+    keys = (
+        by_name.groupBy(brand_key(report_key(F.col("employer"))).alias("key"))
+        .agg(F.sum("approvals").cast("bigint").alias("approvals"))
+        .where(F.length("key") >= min_length)
+    )
+    at = keys.withColumn("at", F.explode(F.sequence(F.lit(1), F.length("key"))))
+    head, tail = F.expr("substring(key, 1, at - 1)"), F.expr("substring(key, at + 1)")
+    masked = at.select("key", "approvals", "at", F.concat(head, tail).alias("rest"))
+    a, b = masked.alias("a"), masked.alias("b")
+    replaced = a.join(b, ["at", "rest"]).where("a.key < b.key")
+    replaced = replaced.select(F.col("a.key").alias("k"), F.col("a.approvals").alias("m"), F.col("b.key").alias("l"), F.col("b.approvals").alias("n"))
+    longer = masked.select(F.col("key").alias("l"), F.col("approvals").alias("n"), F.col("rest").alias("k")).distinct()
+    inserted = longer.join(keys.select(F.col("key").alias("k"), F.col("approvals").alias("m")), "k").select("k", "m", "l", "n")
+    first = F.col("k") < F.col("l")
+    return replaced.union(inserted).select(
+        F.least("k", "l").alias("key_a"), F.greatest("k", "l").alias("key_b"),
+        F.when(first, F.col("m")).otherwise(F.col("n")).alias("approvals_a"),
+        F.when(first, F.col("n")).otherwise(F.col("m")).alias("approvals_b"),
+    )

@@ -10,6 +10,8 @@ on the map side before the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -97,3 +99,28 @@ def aligned_titles(wage_titles: DataFrame, posting_roles: DataFrame) -> DataFram
         .distinct()
         .withColumn("aligned", align_title(F.col("title")))
     )
+
+
+def label_pairs(decoded: DataFrame, dictionaries: Sequence[tuple[Tag, ...]] = (LANGUAGES, SKILLS)) -> DataFrame:
+    """Postings per pair of labels, and how much more often than by chance they meet.
+
+    Equal postings count once.  Postings are counted per combination of masks,
+    and only those counts are repeated for every pair.  An empty label that all
+    postings have gives the count of each label, and of all postings, in the
+    same pass.
+    """
+    once = decoded.select(*POSTING_TEXT_COLUMNS).distinct()
+    masks = [f"mask_{i}" for i in range(len(dictionaries))]
+    tagged = once.select(*[tag_mask(F.col("description"), d).alias(m) for m, d in zip(masks, dictionaries)])
+    counted = tagged.groupBy(*masks).agg(F.count(F.lit(1)).alias("n"))
+    labels = F.concat(F.array(F.lit("")), *[decode_labels(F.col(m), d) for m, d in zip(masks, dictionaries)])
+    placed = counted.select("n", F.posexplode(labels).alias("at", "skill_a"), labels.alias("labels"))
+    # A label pairs with those behind it, and the empty one with itself too.
+    behind = F.slice("labels", F.when(F.col("at") == 0, 1).otherwise(F.col("at") + 2), F.size("labels"))
+    pairs = placed.select("skill_a", F.explode(behind).alias("skill_b"), "n").groupBy("skill_a", "skill_b").agg(F.sum("n").alias("postings"))
+    single = pairs.where("skill_a = ''").select(F.col("skill_b").alias("label"), F.col("postings").alias("n"))
+    a, b = (single.select(F.col("label").alias(f"skill_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
+    total = single.where("label = ''").select(F.lit(True).alias("all"), F.col("n").alias("n_all"))
+    found = pairs.where("skill_a != ''").withColumn("all", F.lit(True)).join(a, "skill_a").join(b, "skill_b").join(total, "all")
+    lift = F.col("postings").cast("double") * F.col("n_all") / (F.col("n_a").cast("double") * F.col("n_b"))
+    return found.select("skill_a", "skill_b", "postings", lift.alias("lift"))

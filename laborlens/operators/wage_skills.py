@@ -9,7 +9,7 @@ employer on the filing side is split by adaptive skew-join handling.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from laborlens.functions.names import join_key
@@ -118,3 +118,46 @@ def language_features(joined: DataFrame, dictionary: tuple[Tag, ...] = LANGUAGES
     return joined.select(
         *PAIR_KEYS, "salary", "language_mask", mask_features(F.col("language_mask"), dictionary).alias("features")
     )
+
+
+def skill_premiums(joined: DataFrame, wages: DataFrame) -> DataFrame:
+    """How much more filings with a skill pay than others of the same role, state and year.
+
+    Salaries are summed per cell and mask first.  A cell counts for a skill if
+    it has filings with and without it, with the weight of those with it.
+    """
+    cell = ["job_title", "state", "year"]
+    filings = joined.where(F.col("salary").isNotNull()).join(wages.select("line_id", *cell), "line_id")
+    sums = filings.groupBy(*cell, "language_mask", "skill_mask").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("salary").cast("decimal(20,0)")).alias("s")
+    )
+    # The empty label stands for all filings of a cell.
+    labels = F.concat(F.array(F.lit("")), decode_labels(F.col("language_mask"), LANGUAGES), decode_labels(F.col("skill_mask"), SKILLS))
+    per_label = sums.select(*cell, F.explode(labels).alias("skill"), "n", "s").groupBy(*cell, "skill").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
+    everyone = F.max(F.when(F.col("skill") == "", F.struct("n", "s"))).over(Window.partitionBy(*cell))
+    compared = per_label.withColumn("all", everyone).where((F.col("skill") != "") & (F.col("all.n") > F.col("n")))
+    others = (F.col("all.s") - F.col("s")).cast("double") / (F.col("all.n") - F.col("n"))
+    return compared.groupBy("skill").agg(
+        F.count(F.lit(1)).alias("cells"), F.sum("n").alias("filings"),
+        (F.sum(F.col("s").cast("double") - F.col("n") * others) / F.sum("n")).alias("premium"),
+    )
+
+
+def employer_overview(petition_sums: DataFrame, wages: DataFrame, profiles: DataFrame) -> DataFrame:
+    """One row per employer join key found among petitions, filings or postings.
+
+    Every source is reduced to one row per key before they are joined, so none
+    multiplies another's counts; columns of a source without the key are null.
+    """
+    approvals = petition_sums.select("employer", "initial_approvals", "initial_denials").withColumn(
+        "approval_rate", F.try_divide(F.col("initial_approvals").cast("double"), (F.col("initial_approvals") + F.col("initial_denials")).cast("double"))
+    )
+    filings = wages.groupBy(join_key(F.col("employer")).alias("employer")).agg(
+        F.count(F.lit(1)).alias("filings"),
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY base_salary)").cast("bigint").alias("salary_median"),
+    )
+    postings = profiles.groupBy(join_key(F.col("company")).alias("employer")).agg(
+        F.sum("n_postings").alias("postings"), F.bit_or("language_mask").alias("language_mask"), F.bit_or("skill_mask").alias("skill_mask")
+    )
+    sources = [s.where(F.col("employer") != "") for s in (approvals, filings, postings)]
+    return sources[0].join(sources[1], "employer", "full").join(sources[2], "employer", "full")

@@ -9,13 +9,14 @@ lines can be quarantined and every input line is accounted for.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from laborlens.functions.names import join_key, wage_key
 from laborlens.functions.stats import slope_p_value
 from laborlens.functions.text import all_digits_to_long, field_count, matchable_key
 from laborlens.functions.titles import classify_wage_title
+from laborlens.operators.petitions import AFTER_YEAR, VALID_STATES, petition_groups
 
 # Header line of every wage file.
 WAGE_HEADER = ",employer,job title,base salary,location,submit date,start date,case status,state,year,month"
@@ -197,5 +198,116 @@ def join_wage_employer_rate(wages: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
-def nonempty(col: Column) -> Column:
-    return col.isNotNull() & (col != "")
+def role_wage_trends(wages: DataFrame) -> DataFrame:
+    """Filings and salary quartiles per role, state and year, and the change
+    of the median from the calendar year before."""
+    keys = ["job_title", "state", "year"]
+    quartiles = [
+        F.expr(f"percentile_disc({p}) WITHIN GROUP (ORDER BY base_salary)").cast("bigint").alias(f"salary_{name}")
+        for p, name in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))
+    ]
+    found = wages.groupBy(*keys).agg(F.count(F.lit(1)).alias("filings"), *quartiles)
+    # At most one row per year of a role and state.
+    before = F.lag(F.struct("year", "salary_median")).over(Window.partitionBy("job_title", "state").orderBy("year"))
+    change = F.try_divide(F.col("salary_median").cast("double"), F.col("_before.salary_median").cast("double")) - 1
+    return found.withColumn("_before", before).select(
+        *keys, "filings", "salary_q1", "salary_median", "salary_q3",
+        F.when(F.col("_before.year") == F.col("year") - 1, change).alias("median_change"),
+    )
+
+
+def regression_within(pairs: DataFrame, x: str = "salary_median", y: str = "approval_rate", by: tuple[str, ...] = ("year", "state")) -> DataFrame:
+    """Least squares of y on x with an intercept per group, as one row.
+
+    The slope with group intercepts needs only the second moments around the
+    group means, so it is a sum over one aggregated row per group.
+    """
+    xc, yc = F.col(x).cast("double"), F.col(y).cast("double")
+    moments = {"sxx": F.regr_sxx(yc, xc), "syy": F.regr_syy(yc, xc), "sxy": F.regr_sxy(yc, xc)}
+    # Equal values can leave a rounding error; they have no variance.
+    moments["sxx"] = F.when(F.min(xc) == F.max(xc), 0.0).otherwise(moments["sxx"])
+    moments["syy"] = F.when(F.min(yc) == F.max(yc), 0.0).otherwise(moments["syy"])
+    groups = pairs.groupBy(*by).agg(F.count(F.lit(1)).alias("n"), *[m.alias(k) for k, m in moments.items()])
+    row = groups.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n"), F.count(F.lit(1)).alias("groups"),
+        *[F.sum(k).alias(k) for k in moments],
+    )
+    sse = F.greatest(F.lit(0.0), F.col("syy") - F.col("sxy") * F.col("sxy") / F.nullif("sxx", F.lit(0.0)))
+    row = row.withColumns({"df": F.col("n") - F.col("groups") - 1, "sse": F.when(F.col("sxx") > 0, sse)})
+    row = row.withColumn("r2", F.when((F.col("sxx") > 0) & (F.col("syy") > 0), 1 - F.try_divide("sse", "syy")))
+    error = F.sqrt(F.try_divide(F.try_divide(F.col("sse"), F.col("df")), F.col("sxx")))
+    return row.select(
+        "n", "groups", F.when(F.col("sxx") > 0, F.try_divide("sxy", "sxx")).alias("slope"),
+        F.when((F.col("sxx") > 0) & (F.col("df") >= 1), error).alias("std_error"),
+        "r2", slope_p_value(F.col("df") + 2, F.col("r2")).alias("p_value"),
+    )
+
+
+STAGES = (
+    "raw_wage_lines", "clean_wages", "rejected_wage_lines", "raw_petitions", "clean_petitions",
+    "rates", "clean_rates", "medians", "joined", "zero_rate", "kept",
+)
+ZERO_RATE_STAGES = ("undefined_rate_groups", "zero_rate_groups", "zero_rate_pairs")
+
+
+def stage_counts(lines: DataFrame, petitions: DataFrame, by_year: bool = False) -> DataFrame:
+    """Rows at each stage of the study, of all years or per year.
+
+    Each input is read once.  Both are reduced to one row per year, state and
+    employer key that carries the counts of all its stages; a full join of
+    the two then tells which medians and rates meet.  ``by_year`` adds the
+    groups that leave for an undefined or zero rate.
+    """
+    parsed = parse_wage_lines(lines)
+    ok = F.col("accepted")
+    wages = parsed.select(
+        "accepted",
+        F.when(ok, F.col("raw_year").try_cast("int")).alias("year"),
+        F.when(ok, F.col("state")).alias("state"),
+        F.when(ok, wage_key(F.col("raw_employer"))).alias("employer"),
+        F.when(ok, all_digits_to_long(F.col("raw_salary"))).alias("base_salary"),
+    )
+    median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY base_salary)")
+    medians = wages.groupBy("accepted", "year", "state", "employer").agg(F.count(F.lit(1)).alias("lines"), median.alias("median"))
+    medians = medians.withColumn("employer", F.nullif("employer", F.lit("")))
+
+    groups = petition_groups(petitions)
+    clean = ~F.col("has_null") & F.col("state").isin(list(VALID_STATES))
+    recent = clean & (F.col("fiscal_year") > AFTER_YEAR)
+    rates = groups.groupBy("fiscal_year", "state", "employer").agg(
+        F.sum("copies").alias("raw"), F.count_if(clean).alias("clean"),
+        F.sum(F.when(recent, F.col("initial_approvals"))).alias("approvals"),
+        F.sum(F.when(recent, F.col("initial_denials"))).alias("denials"),
+    )
+    positive = F.col("approvals") > 0
+    undefined = F.col("approvals") + F.col("denials") == 0
+    zero = (F.col("approvals") == 0) & (F.col("denials") > 0)
+    # Rates of names with a comma do not reach the join.
+    whole = ~F.col("employer").contains(",")
+    keyed = rates.groupBy(
+        F.col("fiscal_year").alias("year"), "state", F.nullif(wage_key(F.col("employer")), F.lit("")).alias("employer")
+    ).agg(
+        F.sum("raw").alias("raw_petitions"), F.sum("clean").alias("clean_petitions"), F.count_if(positive).alias("rates"),
+        F.count_if(positive & whole).alias("clean_rates"), F.count_if(undefined).alias("undefined_rate_groups"),
+        F.count_if(zero).alias("zero_rate_groups"), F.count_if(zero & whole).alias("zero_pairs"),
+    )
+    both = medians.join(keyed, ["year", "state", "employer"], "full")
+    counts = {
+        "raw_wage_lines": F.col("lines"),
+        "clean_wages": F.when(ok, F.col("lines")),
+        "rejected_wage_lines": F.when(~ok, F.col("lines")),
+        **{c: F.col(c) for c in ("raw_petitions", "clean_petitions", "rates", "clean_rates")},
+        "medians": ok.cast("int"),
+        "joined": F.when(ok, F.col("clean_rates")),
+        # Only positive rates get as far as the join.
+        "zero_rate": F.lit(0),
+        "kept": F.when(ok & F.col("median").isNotNull(), F.col("clean_rates")),
+        "undefined_rate_groups": F.col("undefined_rate_groups"),
+        "zero_rate_groups": F.col("zero_rate_groups"),
+        "zero_rate_pairs": F.when(ok, F.col("zero_pairs")),
+    }
+    stages = STAGES + ZERO_RATE_STAGES if by_year else STAGES
+    keys = ["year"] if by_year else []
+    row = both.groupBy(*keys).agg(*[F.coalesce(F.sum(counts[s]), F.lit(0)).cast("bigint").alias(s) for s in stages])
+    cells = F.array(*[F.struct(F.lit(s).alias("stage"), F.col(s).alias("rows")) for s in stages])
+    return row.select(*keys, F.inline(cells))

@@ -12,7 +12,7 @@ counts, so no task ever gathers a heavy user's raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -101,3 +101,32 @@ def top_users(per_user: DataFrame, k: int = 10) -> DataFrame:
     return top.select(
         F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), "user_id", "requests"
     ).orderBy("rank")
+
+
+def request_time(line: Column) -> Column:
+    """The instant between the first ``[`` and the next ``]``; null when unreadable."""
+    return F.try_to_timestamp(F.regexp_extract(line, r"^[^\[]*\[([^\]]*)\]", 1), F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+
+
+def _merge_visits(parts: DataFrame, keys: list[str], gap: str) -> DataFrame:
+    """Merge (visit_start, visit_end, requests) rows of equal ``keys`` that are at most ``gap`` apart."""
+    order = Window.partitionBy(*keys).orderBy("visit_start", "visit_end")
+    new = F.col("visit_start") > F.lag("visit_end").over(order) + F.expr(f"INTERVAL {gap}")
+    numbered = parts.withColumn("_new", F.coalesce(new, F.lit(True)).cast("int")).withColumn("_visit", F.sum("_new").over(order))
+    return numbered.groupBy(*keys, "_visit").agg(
+        F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"), F.sum("requests").alias("requests")
+    ).drop("_visit")
+
+
+def user_visits(lines: DataFrame, gap: str = "30 MINUTES") -> DataFrame:
+    """Visits of each known user: requests no more than ``gap`` after the one before.
+
+    Visits are built per user and day first and then merged across days, so
+    the requests of one very busy user are spread over as many tasks as days.
+    """
+    known = parse_weblog(lines).where(F.col("ok") & (F.col("user_id") != "-"))
+    timed = known.select("user_id", request_time(F.col("line")).alias("visit_start")).where(F.col("visit_start").isNotNull())
+    instants = timed.groupBy("user_id", "visit_start").agg(F.count(F.lit(1)).alias("requests"))
+    parts = instants.select("user_id", F.to_date("visit_start").alias("day"), "visit_start", F.col("visit_start").alias("visit_end"), "requests")
+    daily = _merge_visits(parts, ["user_id", "day"], gap)
+    return _merge_visits(daily.drop("day"), ["user_id"], gap)

@@ -49,3 +49,7 @@ def device_status_clean(spark: SparkSession, root: str) -> DataFrame:
 
 def device_status_rejected(spark: SparkSession, root: str) -> DataFrame:
     return DV.rejected_device_lines(read_table(spark, root, DEVICE_STATUS))
+
+
+def user_visits(spark: SparkSession, root: str) -> DataFrame:
+    return WL.user_visits(read_table(spark, root, WEBLOG))

@@ -145,3 +145,15 @@ def employer_distinct_counts(spark: SparkSession, root: str) -> DataFrame:
         "accepted", "raw_employer", wage_key(F.col("raw_employer")).alias("employer")
     )
     return petition_part.unionByName(R.wage_employer_counts(parsed))
+
+
+def petition_name_variants_top(spark: SparkSession, root: str) -> DataFrame:
+    return P.name_variants_top(petitions_clean(spark, root))
+
+
+def petition_value_counts(spark: SparkSession, root: str) -> DataFrame:
+    return P.value_counts(raw_petitions(spark, root))
+
+
+def employer_near_matches(spark: SparkSession, root: str) -> DataFrame:
+    return P.near_matches(petitions_clean(spark, root))

@@ -96,3 +96,7 @@ def posting_role_counts(spark: SparkSession, root: str) -> DataFrame:
     return posting_profiles(spark, root).groupBy("role").agg(
         F.count(F.lit(1)).alias("profiles"), F.sum("n_postings").alias("postings")
     )
+
+
+def skill_pairs(spark: SparkSession, root: str) -> DataFrame:
+    return PO.label_pairs(decode_posting_cells(spark, root))

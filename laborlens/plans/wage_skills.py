@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from laborlens.functions.tags import LANGUAGES, SKILLS
 from laborlens.operators import models as M
 from laborlens.operators import wage_skills as WS
+from laborlens.plans.petitions import employer_petition_sums
 from laborlens.plans.postings import posting_profiles
 from laborlens.plans.wages import wage_filings_clean
 
@@ -74,3 +75,11 @@ def language_importance_holdout(spark: SparkSession, root: str) -> DataFrame:
     split, model = _fit(spark, root)
     weights, intercept = M.model_weights(model)
     return M.holdout_metrics(split, weights, intercept)
+
+
+def skill_wage_premium(spark: SparkSession, root: str) -> DataFrame:
+    return WS.skill_premiums(wage_skill_join(spark, root), wage_filings_clean(spark, root))
+
+
+def employer_overview(spark: SparkSession, root: str) -> DataFrame:
+    return WS.employer_overview(employer_petition_sums(spark, root), wage_filings_clean(spark, root), posting_profiles(spark, root))

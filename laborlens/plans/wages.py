@@ -69,38 +69,19 @@ def yearly_wage_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def wage_rate_stage_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Row counts through the study; each input is aggregated once and the
-    counts of a stage and its filtered variants come from the same pass."""
-    lines = W.parse_wage_lines(wage_lines(spark, root)).agg(
-        F.count(F.lit(1)).alias("raw_wage_lines"), F.count_if(F.col("accepted")).alias("clean_wages")
-    ).withColumn("rejected_wage_lines", F.col("raw_wage_lines") - F.col("clean_wages"))
-    groups = P.petition_groups(raw_petitions(spark, root))
-    pets = groups.agg(
-        F.coalesce(F.sum("copies"), F.lit(0)).alias("raw_petitions"),
-        F.count_if(~F.col("has_null") & F.col("state").isin(list(P.VALID_STATES))).alias("clean_petitions"),
-    )
-    rates = employer_state_year_rates(spark, root).agg(
-        F.count(F.lit(1)).alias("rates"), F.count_if(~F.col("employer").contains(",")).alias("clean_rates")
-    )
-    medians = wage_medians_exact(spark, root).agg(F.count(F.lit(1)).alias("medians"))
-    joined = _joined(spark, root)
-    kept = F.col("salary_median").isNotNull() & F.col("approval_rate").isNotNull() & (F.col("approval_rate") != 0)
-    join_counts = joined.agg(
-        F.count(F.lit(1)).alias("joined"),
-        F.count_if(F.col("approval_rate") == 0).alias("zero_rate"),
-        F.count_if(kept).alias("kept"),
-    )
-    parts = [
-        R.metrics_from_row(lines, ("raw_wage_lines", "clean_wages", "rejected_wage_lines"), "BIGINT", "stage", "rows"),
-        R.metrics_from_row(pets, ("raw_petitions", "clean_petitions"), "BIGINT", "stage", "rows"),
-        R.metrics_from_row(rates, ("rates", "clean_rates"), "BIGINT", "stage", "rows"),
-        R.metrics_from_row(medians, ("medians",), "BIGINT", "stage", "rows"),
-        R.metrics_from_row(join_counts, ("joined", "zero_rate", "kept"), "BIGINT", "stage", "rows"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return W.stage_counts(wage_lines(spark, root), raw_petitions(spark, root))
+
+
+def wage_rate_stage_counts_by_year(spark: SparkSession, root: str) -> DataFrame:
+    return W.stage_counts(wage_lines(spark, root), raw_petitions(spark, root), by_year=True)
+
+
+def wage_rate_within_regression(spark: SparkSession, root: str) -> DataFrame:
+    return W.regression_within(wage_rate_join(spark, root))
+
+
+def role_wage_trends(spark: SparkSession, root: str) -> DataFrame:
+    return W.role_wage_trends(wage_filings_clean(spark, root))
 
 
 def wage_employer_rate_attach(spark: SparkSession, root: str) -> DataFrame:
