@@ -34,8 +34,9 @@ from laborlens.operators import weblog as WL
 from laborlens.session import build_session
 from laborlens.sources.sinks import delimited_lines, sink_csv, sink_delimited, sink_text, write_table
 from laborlens.sources.html import wage_page_filings
+from laborlens.sources.raw_files import load_lines, load_petitions, load_postings
 from laborlens.sources.tables import (
-    ACCOUNTS, DEVICE_STATUS, PETITIONS, POSTINGS, WAGE_LINES, WAGE_PAGES, WEBLOG, read_table,
+    ACCOUNTS, DEVICE_STATUS, PETITIONS, POSTINGS, WAGE_LINES, WAGE_PAGES, WEBLOG, read_table, table_path,
 )
 
 
@@ -74,6 +75,8 @@ def petition_reports(spark: SparkSession, root: str, out: str) -> None:
              f"{out}/rate_by_year_industry_employer", single_file=True)
     for dim, name in (("employer", "employer"), ("state", "state"), ("naics", "industry")):
         sink_csv(P.total_rate_by(clean, dim), f"{out}/total_rate_by_{name}", single_file=True)
+    # The spellings behind every shared brand key, for review.
+    write_table(P.name_variants(clean), f"{out}/petition_name_variants", mode="errorifexists")
     pivots = {
         "pivot_employer_year": P.pivot_by_year(clean, "employer", brand_key(report_key(F.col("employer")))),
         "pivot_state_year": P.pivot_by_year(clean, "state"),
@@ -90,7 +93,7 @@ def wage_rate_study(spark: SparkSession, root: str, out: str) -> DataFrame:
     lines = read_table(spark, root, WAGE_LINES)
     wages = _stage(spark, W.clean_wages(lines), f"{out}/wage_filings_clean")
     write_table(W.rejected_wage_lines(lines), f"{out}/wage_lines_quarantine", mode="errorifexists")
-    clean = P.clean_petitions(read_table(spark, root, PETITIONS))
+    clean = _stage(spark, P.clean_petitions(read_table(spark, root, PETITIONS)), f"{out}/petitions_clean_table")
     rates = P.rate_by_year_state_employer(clean)
     sink_csv(rates.orderBy(F.col("approvals").desc()), f"{out}/employer_state_year_rates")
     rates_clean = _stage(spark, W.clean_rates(rates), f"{out}/rates_clean")
@@ -116,7 +119,7 @@ def posting_reports(spark: SparkSession, root: str, out: str) -> None:
               tuple_style=True)
     sink_text(profiles, f"{out}/posting_skill_profiles", cols=["company", "role", "skill_mask", "degree_mask"],
               tuple_style=True)
-    clean = P.clean_petitions(read_table(spark, root, PETITIONS))
+    clean = _stage(spark, P.clean_petitions(read_table(spark, root, PETITIONS)), f"{out}/petitions_clean_table")
     sums = P.employer_petition_sums(clean, join_key)
     brand_sums = P.employer_petition_sums(clean, P.brand_join_key)
     sink_csv(D.language_demand(sums, profiles), f"{out}/language_demand", single_file=True)
@@ -146,11 +149,12 @@ def language_model(spark: SparkSession, root: str, out: str) -> DataFrame:
     profiles = PO.posting_profiles(PO.decode_postings(read_table(spark, root, POSTINGS)))
     features = WS.language_features(WS.join_wage_skills(wages, profiles)).where(F.col("salary").isNotNull())
     split = _stage(spark, M.train_test_split(features, WS.PAIR_KEYS), f"{out}/wage_skill_split")
-    model = M.fit_lasso(split.where(F.col("side") == "train"))
+    counts = _stage(spark, M.salary_counts(split), f"{out}/salary_counts")
+    model = M.fit_lasso(counts.where(F.col("side") == "train"), weight="n")
     model.write().save(f"{out}/language_model")
     write_table(M.model_terms(spark, model), f"{out}/language_importance", mode="errorifexists")
     weights, intercept = M.model_weights(model)
-    write_table(M.holdout_metrics(split, weights, intercept), f"{out}/language_importance_holdout",
+    write_table(M.holdout_metrics(counts, weights, intercept), f"{out}/language_importance_holdout",
                 mode="errorifexists")
     return spark.read.parquet(f"{out}/language_importance_holdout")
 
@@ -175,7 +179,18 @@ def log_reports(spark: SparkSession, root: str, out: str) -> None:
                 mode="errorifexists")
 
 
+def load_raw_files(spark: SparkSession, root: str, out: str) -> None:
+    """Raw text and CSV files in ``<root>/<table>/`` as the input tables of the other jobs.
+
+    The run folder can be given to them as their input.
+    """
+    loaders = {PETITIONS: load_petitions, POSTINGS: load_postings}
+    for table in (PETITIONS, POSTINGS, WAGE_LINES, WEBLOG, ACCOUNTS, DEVICE_STATUS):
+        write_table(loaders.get(table, load_lines)(spark, f"{root}/{table}"), table_path(out, table), mode="errorifexists")
+
+
 JOBS = {
+    "load_raw_files": load_raw_files,
     "petition_reports": petition_reports,
     "wage_rate_study": wage_rate_study,
     "posting_reports": posting_reports,

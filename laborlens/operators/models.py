@@ -39,14 +39,28 @@ def train_test_split(
 
 def fit_lasso(
     train: DataFrame, features: str = "features", label: str = "salary", reg: float = 0.1,
-    max_iter: int = 1000, tol: float = 1e-10,
+    max_iter: int = 1000, tol: float = 1e-10, weight: str | None = None,
 ) -> LinearRegressionModel:
     """Fit the lasso on an ``ARRAY<DOUBLE>`` feature column (one pass for
-    the label's standard deviation, then Spark ML's OWL-QN solver)."""
-    data = train.select(array_to_vector(F.col(features)).alias("features"), F.col(label).cast("double").alias("label"))
-    label_std = data.agg(F.stddev_samp("label")).first()[0] or 0.0
+    the label's standard deviation, then Spark ML's OWL-QN solver).
+
+    With ``weight``, a row stands for that many equal rows.  Spark divides the
+    squares of weighted rows by W - (sum of squared weights) / W instead of
+    W - 1 for its deviations; the penalty is scaled back accordingly.
+    """
+    n = F.lit(1.0) if weight is None else F.col(weight).cast("double")
+    data = train.select(
+        array_to_vector(F.col(features)).alias("features"), F.col(label).cast("double").alias("label"), n.alias("weight")
+    )
+    y, w = F.col("label"), F.col("weight")
+    mean = F.sum(y * w) / F.sum(w)
+    total, squares, center = data.agg(F.sum("weight"), F.sum(w * w), mean).first()
+    spread = data.agg(F.sum(w * (y - F.lit(center)) * (y - F.lit(center)))).first()[0] or 0.0
+    total = total or 0.0
+    label_std = (spread / (total - 1)) ** 0.5 if total > 1 else 0.0
+    scale = ((total - squares / total) / (total - 1)) ** 0.5 if total > 1 else 1.0
     lr = LinearRegression(
-        featuresCol="features", labelCol="label", elasticNetParam=1.0, regParam=reg * label_std,
+        featuresCol="features", labelCol="label", weightCol="weight", elasticNetParam=1.0, regParam=reg * label_std * scale,
         maxIter=max_iter, tol=tol, standardization=True, fitIntercept=True,
         # The iterative solver over the distributed rows reaches the lasso
         # minimum; the normal-equation path stops measurably short of it.
@@ -55,6 +69,11 @@ def fit_lasso(
     return lr.fit(data)
 
 
+def salary_counts(split: DataFrame) -> DataFrame:
+    """Rows per side, features and salary: all that the model and its scores depend on."""
+    return split.groupBy("side", "features", "salary").agg(F.count(F.lit(1)).alias("n"))
+
+
 def model_terms(spark: SparkSession, model: LinearRegressionModel, labels: Sequence[str] | None = None) -> DataFrame:
     """One (term, weight) row per feature plus the intercept."""
     labels = list(labels or feature_labels(LANGUAGES))
@@ -67,9 +86,9 @@ def model_weights(model: LinearRegressionModel) -> tuple[list[float], float]:
     return [float(w) for w in model.coefficients.toArray()], float(model.intercept)
 
 
-def holdout_metrics(split: DataFrame, weights: Sequence[float], intercept: float) -> DataFrame:
+def holdout_metrics(counts: DataFrame, weights: Sequence[float], intercept: float) -> DataFrame:
     """Train and test sizes, test MSE and exact-match accuracy of a linear
-    model on the test side, in one aggregation over the split rows.
+    model on the test side, in one aggregation over ``salary_counts``.
 
     The model is a handful of numbers, so scoring is a dot product of
     literal weights with the feature array, kept inside whole-stage codegen.
@@ -77,14 +96,12 @@ def holdout_metrics(split: DataFrame, weights: Sequence[float], intercept: float
     pred = F.lit(float(intercept))
     for i, w in enumerate(weights):
         pred = pred + F.lit(float(w)) * F.get(F.col("features"), i)
-    is_test = F.col("side") == "test"
+    n, is_test = F.col("n"), F.col("side") == "test"
     err = F.col("salary").cast("double") - pred
-    out = split.agg(
-        F.count_if(F.col("side") == "train").alias("train_rows"),
-        F.count_if(is_test).alias("test_rows"),
-        F.avg(F.when(is_test, err * err)).alias("test_mse"),
-        F.avg(F.when(is_test, F.when(pred == F.col("salary").cast("double"), 1.0).otherwise(0.0))).alias("accuracy"),
-    )
-    return out.select(
-        F.col("train_rows").cast("bigint"), F.col("test_rows").cast("bigint"), "test_mse", "accuracy"
+    tested = F.sum(F.when(is_test, n))
+    return counts.agg(
+        F.coalesce(F.sum(F.when(~is_test, n)), F.lit(0)).cast("bigint").alias("train_rows"),
+        F.coalesce(tested, F.lit(0)).cast("bigint").alias("test_rows"),
+        (F.sum(F.when(is_test, err * err * n)) / tested).alias("test_mse"),
+        (F.sum(F.when(is_test, F.when(err == 0, n).otherwise(0))) / tested).alias("accuracy"),
     )

@@ -5,6 +5,8 @@ model.  Each takes ``(spark, root)`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,8 @@ from laborlens.operators import wage_skills as WS
 from laborlens.plans.petitions import employer_petition_sums
 from laborlens.plans.postings import posting_profiles
 from laborlens.plans.wages import wage_filings_clean
+from laborlens.session import checkpoint_root
+from laborlens.sources.sinks import write_table
 
 SPLIT_SEED = 11
 
@@ -60,9 +64,12 @@ def wage_skill_split(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _fit(spark: SparkSession, root: str):
-    split = _split_rows(spark, root)
-    model = M.fit_lasso(split.where(F.col("side") == "train"))
-    return split, model
+    """The counts that the model depends on, written once, and the fitted model."""
+    counts = M.salary_counts(_split_rows(spark, root))
+    path = f"{checkpoint_root(spark)}/salary-counts-{uuid.uuid4().hex}"
+    write_table(counts, path, mode="errorifexists")
+    counts = spark.read.schema(counts.schema).parquet(path)
+    return counts, M.fit_lasso(counts.where(F.col("side") == "train"), weight="n")
 
 
 def language_importance(spark: SparkSession, root: str) -> DataFrame:
@@ -72,9 +79,9 @@ def language_importance(spark: SparkSession, root: str) -> DataFrame:
 
 
 def language_importance_holdout(spark: SparkSession, root: str) -> DataFrame:
-    split, model = _fit(spark, root)
+    counts, model = _fit(spark, root)
     weights, intercept = M.model_weights(model)
-    return M.holdout_metrics(split, weights, intercept)
+    return M.holdout_metrics(counts, weights, intercept)
 
 
 def skill_wage_premium(spark: SparkSession, root: str) -> DataFrame:
