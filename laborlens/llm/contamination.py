@@ -6,10 +6,11 @@ decides whether to advance.  Walks over texts that differ by a few edits fall
 back into step, so edit distance becomes Hamming distance, and sampling some
 of the emitted characters is a locality-sensitive hash.
 
-Walks start at every word of the documents and of the items.  A document
-word whose sampled walk equals one of an item's places an item-sized window,
-in which the exact edit distance decides.  Several independent walks, each
-started at every word of an item, keep the chance to miss a passage small.
+Walks start at every word of the documents and of the items.  Two starts of an item whose
+sampled walks turn up in a document at about the same distance place an
+item-sized window, in which the exact edit distance decides.  Sampling is
+repeated, and walks are shortened, until enough of the items are found again
+after as many random edits as the search allows.
 """
 
 from __future__ import annotations
@@ -21,19 +22,25 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborlens.llm.arrow import text_bytes, text_slices
+from laborlens.llm.arrow import ranges, text_bytes, text_slices
 from laborlens.llm.hashing import BYTE_VALUE, mix
 from laborlens.llm.storage import documents
 from laborlens.sources.tables import table_path
 
 MIN_SIMILARITY = 0.8
-# A step advances every other time, so a walk covers about half its length.
-WALKS = 2
-SHORT_STEPS, STEPS = 24, 56
+# Share of items to find again at the lowest similarity that counts.
+TARGET_RECALL = 0.95
+TRIAL_ITEMS = 400
+# Steps and number of walks, from the cheapest to the most sensitive.  A step
+# advances every other time, so a walk covers about half its steps.
+SHAPES = ((32, 2), (32, 3), (32, 4), (28, 3), (28, 4), (24, 4), (20, 4), (20, 6), (16, 6))
+STEPS, WALKS = (max(x) for x in zip(*SHAPES))
 SAMPLED = 0.6
+# Items with fewer different walks than this are looked at after a single hit.
+FEW_WALKS = 8
 # Items are searched in blocks of about this many characters.
 BLOCK_CHARS = 8_000_000
-# Shorter items cannot be told from everyday phrases.
+# Shorter items are too short for walks.
 MIN_ITEM_BYTES = 40
 
 _rng = np.random.default_rng(11)
@@ -42,9 +49,11 @@ TAKEN = _rng.random((WALKS, STEPS)) < SAMPLED
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
 FILTER_BITS = 22
+# Walks are taken for as many starts at once as fit the processor's cache.
+STARTS_AT_ONCE = 1 << 14
 
 
-def word_starts(buf: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+def walk_starts(buf: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Positions of the first byte of every word."""
     inside = buf > 0x20
     first = inside.copy()
@@ -54,16 +63,21 @@ def word_starts(buf: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return np.flatnonzero(first)
 
 
-def walk(buf: np.ndarray, at: np.ndarray, state: np.ndarray, which: int, start: int, end: int) -> tuple[np.ndarray, np.ndarray]:
-    """Take steps ``start`` to ``end`` of a walk; ``state`` hashes the sampled characters."""
-    at = at.copy()
-    for step in range(start, end):
-        char = buf[at]
-        if TAKEN[which, step]:
-            state = (state ^ BYTE_VALUE[char]) * np.uint64(0x9E3779B97F4A7C15)
-            state ^= state >> np.uint64(29)
-        at += ADVANCE[which, step][char]
-    return at, state
+def walk(buf: np.ndarray, starts: np.ndarray, which: int, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """Ends of a walk from every start, and hashes of its sampled characters."""
+    ends, hashes = np.empty(len(starts), np.int64), np.empty(len(starts), np.uint64)
+    for k in range(0, len(starts), STARTS_AT_ONCE):
+        at = starts[k : k + STARTS_AT_ONCE].copy()
+        state = np.zeros(len(at), np.uint64)
+        for step in range(steps):
+            char = buf[at]
+            if TAKEN[which, step]:
+                state ^= BYTE_VALUE[char]
+                state *= np.uint64(0x9E3779B97F4A7C15)
+                state ^= state >> np.uint64(29)
+            at += ADVANCE[which, step][char]
+        ends[k : k + STARTS_AT_ONCE], hashes[k : k + STARTS_AT_ONCE] = at, mix(state)
+    return ends, hashes
 
 
 def edit_distance_within(item: str, text: str) -> int:
@@ -93,52 +107,72 @@ def edit_distance_within(item: str, text: str) -> int:
 class ItemSearch:
     """Finds items in texts; items are (id, text) pairs."""
 
-    def __init__(self, items: list[tuple[int, str]], min_similarity: float = MIN_SIMILARITY):
-        self.items = [(i, t) for i, t in items if t and len(t.encode()) >= MIN_ITEM_BYTES]
+    def __init__(self, items: list[tuple[int, str]], min_similarity: float = MIN_SIMILARITY, shape: tuple[int, int] = SHAPES[0]):
+        self.items = [(i, t) for i, t in items if t and len(t.strip().encode()) >= MIN_ITEM_BYTES]
         self.min_similarity = min_similarity
+        self.steps, n_walks = shape
         buf, offsets = text_bytes(pa.array([t for _, t in self.items], pa.string()))
-        starts = word_starts(buf, offsets)
+        self.sizes = np.diff(offsets)
+        starts = walk_starts(buf, offsets)
         item = np.searchsorted(offsets, starts, side="right") - 1
         padded = np.concatenate([_LOWER[buf], np.zeros(STEPS, np.uint8)])
-        self.tables = []
-        for which in range(WALKS if len(starts) else 0):
-            middle, early = walk(padded, starts, np.zeros(len(starts), np.uint64), which, 0, SHORT_STEPS)
-            ends, late = walk(padded, middle, early, which, SHORT_STEPS, STEPS)
-            whole = ends <= offsets[1:][item]
+        self.tables, fewest = [], np.full(len(self.items), len(buf))
+        for which in range(n_walks if len(starts) else 0):
+            ends, hashes = walk(padded, starts, which, self.steps)
+            whole = np.flatnonzero(ends <= offsets[1:][item])
+            # Text that an item repeats counts once, at its first place.
+            order = whole[np.lexsort((starts[whole], item[whole], hashes[whole]))]
+            new = np.ones(len(order), bool)
+            new[1:] = (hashes[order][1:] != hashes[order][:-1]) | (item[order][1:] != item[order][:-1])
+            order = order[new]
+            fewest = np.minimum(fewest, np.bincount(item[order], minlength=len(self.items)))
             present = np.zeros(1 << FILTER_BITS, bool)
-            present[(mix(early[whole]) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
-            order = np.argsort(late[whole], kind="stable")
-            self.tables.append((present, late[whole][order], item[whole][order], (starts - offsets[item])[whole][order]))
+            present[(hashes[order] >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
+            self.tables.append((present, hashes[order], item[order], (starts - offsets[item])[order]))
+        self.single = fewest < FEW_WALKS
 
     def find(self, texts: pa.Array) -> list[dict[int, float]]:
         """For every text, the similarity of each item that it holds."""
         buf, offsets = text_bytes(texts)
         found: list[dict[int, float]] = [{} for _ in range(len(texts))]
-        if not len(buf):
-            return found
-        starts = word_starts(buf, offsets)
+        if len(buf) and self.tables:
+            for row, item, begin in zip(*(x.tolist() for x in self._windows(buf, offsets))):
+                self._verify(buf, offsets, row, item, begin, found[row])
+        return found
+
+    def _windows(self, buf: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Row, item and begin of the places where an item may stand."""
+        starts = walk_starts(buf, offsets)
         padded = np.concatenate([_LOWER[buf], np.zeros(STEPS, np.uint8)])
-        tried: set[tuple[int, int, int]] = set()
+        hits = []
         for which, (present, hashes, items, places) in enumerate(self.tables):
-            at, state = walk(padded, starts, np.zeros(len(starts), np.uint64), which, 0, SHORT_STEPS)
-            some = np.flatnonzero(present[(mix(state) >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
-            _, state = walk(padded, at[some], state[some], which, SHORT_STEPS, STEPS)
-            low, high = np.searchsorted(hashes, state), np.searchsorted(hashes, state, side="right")
-            for k in np.flatnonzero(high > low):
-                position = int(starts[some[k]])
-                row = int(np.searchsorted(offsets, position, side="right")) - 1
-                for entry in range(low[k], high[k]):
-                    self._verify(buf, offsets, row, int(items[entry]), position - int(places[entry]), tried, found[row])
-        return found
+            _, state = walk(padded, starts, which, self.steps)
+            some = np.flatnonzero(present[(state >> np.uint64(64 - FILTER_BITS)).astype(np.int64)])
+            low, high = np.searchsorted(hashes, state[some]), np.searchsorted(hashes, state[some], side="right")
+            entry = ranges(low, high - low)
+            hits.append((np.repeat(starts[some], high - low) - places[entry], np.repeat(starts[some], high - low), items[entry], places[entry]))
+        begin, position, item, place = (np.concatenate(x) for x in zip(*hits))
+        row = np.searchsorted(offsets, position, side="right") - 1
+        order = np.lexsort((place, begin, item, row))
+        row, item, begin, place = row[order], item[order], begin[order], place[order]
+        # Another start of the item agrees on where it begins, up to the drift by edits.
+        near = (row[1:] == row[:-1]) & (item[1:] == item[:-1]) & (place[1:] != place[:-1])
+        near &= begin[1:] - begin[:-1] <= np.maximum(4, self.sizes[item[1:]] // 10)
+        agreed = self.single[item]
+        agreed[1:] |= near
+        agreed[:-1] |= near
+        row, item, begin = row[agreed], item[agreed], begin[agreed]
+        # Windows a quarter item apart or nearer are covered by each other's margin.
+        quarter = begin // np.maximum(1, self.sizes[item] // 4)
+        new = np.ones(len(row), bool)
+        new[1:] = (row[1:] != row[:-1]) | (item[1:] != item[:-1]) | (quarter[1:] != quarter[:-1])
+        return row[new], item[new], begin[new]
 
-    def _verify(self, buf, offsets, row: int, item: int, begin: int, tried: set, found: dict[int, float]) -> None:
+    def _verify(self, buf: np.ndarray, offsets: np.ndarray, row: int, item: int, begin: int, found: dict[int, float]) -> None:
         item_id, text = self.items[item]
-        size = len(text.encode())
-        # Windows a quarter item apart or nearer are covered by each other's margin.
-        window = (row, item, begin // max(1, size // 4))
-        if found.get(item_id) == 1.0 or window in tried:
+        if found.get(item_id) == 1.0:
             return
-        tried.add(window)
+        size = int(self.sizes[item])
         margin = int(size * (1 - self.min_similarity)) + size // 4 + 1
         low, high = max(int(offsets[row]), begin - margin), min(int(offsets[row + 1]), begin + size + margin)
         part = buf[low:high].tobytes().decode(errors="ignore").lower()
@@ -148,6 +182,28 @@ class ItemSearch:
             found[item_id] = max(similarity, found.get(item_id, 0.0))
 
 
+def with_edits(text: str, n: int, rng: np.random.Generator) -> str:
+    """The text after ``n`` random replacements, insertions and deletions of characters."""
+    chars = list(text)
+    for kind in rng.integers(0, 3, n):
+        at, char = int(rng.integers(0, len(chars))), text[rng.integers(0, len(text))]
+        chars[at : at + (kind != 1)] = [char] if kind < 2 or len(chars) == 1 else []
+    return "".join(chars)
+
+
+def walk_shape(items: list[tuple[int, str]], min_similarity: float = MIN_SIMILARITY) -> tuple[int, int]:
+    """Steps and number of walks that find TARGET_RECALL of the items after the most edits allowed."""
+    rng = np.random.default_rng(12)
+    texts = sorted({t for _, t in items if t and len(t.strip().encode()) >= MIN_ITEM_BYTES})
+    texts = [texts[i] for i in sorted(rng.permutation(len(texts))[:TRIAL_ITEMS])]
+    edited = pa.array([with_edits(t, int(len(t) * (1 - min_similarity)), rng) for t in texts], pa.string())
+    for shape in SHAPES:
+        found = ItemSearch(list(enumerate(texts)), min_similarity, shape).find(edited)
+        if sum(i in f for i, f in enumerate(found)) >= TARGET_RECALL * len(texts):
+            break
+    return shape
+
+
 def item_blocks(items: DataFrame) -> list[list[tuple[int, str]]]:
     """Items (``item_id``, ``text``) in blocks of bounded size; null ids and texts are left out."""
     items = items.select("item_id", "text").where("item_id is not null and text is not null").distinct()
@@ -173,8 +229,10 @@ def find_items(docs: DataFrame, items: DataFrame, min_similarity: float = MIN_SI
     names = docs.columns
 
     def searched(block: list[tuple[int, str]]):
+        shape = walk_shape(block, min_similarity)
+
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            finder = ItemSearch(block, min_similarity)
+            finder = ItemSearch(block, min_similarity, shape)
             for batch in batches:
                 for rows in text_slices(batch, "text"):
                     before = rows["found_items"].to_pylist()

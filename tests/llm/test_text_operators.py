@@ -297,3 +297,19 @@ def test_edit_distance_and_item_search(spark):
     hits = {r["doc_id"]: [x["item_id"] for x in r["found_items"]] for r in found.collect()}
     assert sum(hits[i] == [i] for i, _ in items) >= 48
     assert not any(hits[1000 + i] for i, _ in items)
+
+
+@pytest.mark.parametrize("percent", [15, 20])
+def test_items_are_found_under_many_edits(spark, percent):
+    rnd = random.Random(percent)
+    items = [(i, prose(rnd, rnd.randrange(18, 60))) for i in range(200)]
+    docs = []
+    for i, text in items:
+        # Deliberately corrupted copies, made up for the test.
+        chars = list(text)
+        for _ in range(len(text) * percent // 100):
+            at = rnd.randrange(len(chars))
+            chars[at : at + rnd.randrange(2)] = rnd.choice(["", "a", "e", "j", " "])
+        docs.append((i, f"{prose(rnd, 100)} {''.join(chars)} {prose(rnd, 20)}"))
+    found = find_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert sum(r["doc_id"] in [x["item_id"] for x in r["found_items"]] for r in found.collect()) >= 180
