@@ -6,7 +6,8 @@ decides whether to advance.  Walks over texts that differ by a few edits fall
 back into step, so edit distance becomes Hamming distance, and sampling some
 of the emitted characters is a locality-sensitive hash.
 
-Walks start at every word of the documents and of the items.  Two starts of an item whose
+Walks start at every word of the documents and of the items, and at every
+character of scripts written without spaces.  Two starts of an item whose
 sampled walks turn up in a document at about the same distance place an
 item-sized window, in which the exact edit distance decides.  Sampling is
 repeated, and walks are shortened, until enough of the items are found again
@@ -54,13 +55,17 @@ STARTS_AT_ONCE = 1 << 14
 
 
 def walk_starts(buf: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Positions of the first byte of every word."""
+    """Positions of the first byte of every word.
+
+    Characters of three and more bytes, which hold all scripts written
+    without spaces, are starts of their own.
+    """
     inside = buf > 0x20
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     begins = offsets[:-1][np.diff(offsets) > 0]
     first[begins] = inside[begins]
-    return np.flatnonzero(first)
+    return np.flatnonzero(first | (buf >= 0xE0))
 
 
 def walk(buf: np.ndarray, starts: np.ndarray, which: int, steps: int) -> tuple[np.ndarray, np.ndarray]:

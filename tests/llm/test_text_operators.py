@@ -313,3 +313,17 @@ def test_items_are_found_under_many_edits(spark, percent):
         docs.append((i, f"{prose(rnd, 100)} {''.join(chars)} {prose(rnd, 20)}"))
     found = find_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     assert sum(r["doc_id"] in [x["item_id"] for x in r["found_items"]] for r in found.collect()) >= 180
+
+
+def test_items_are_found_inside_text_without_spaces(spark):
+    rnd = random.Random(13)
+    # Made-up running text of Chinese, Japanese and Thai letters.
+    scripts = [range(0x4E00, 0x5200), range(0x3041, 0x3094), range(0x0E01, 0x0E2F)]
+
+    def running(letters, n):
+        return "".join(chr(rnd.choice(letters)) for _ in range(n))
+
+    items = [(i, running(letters, 40)) for i, letters in enumerate(scripts)]
+    docs = [(i, running(letters, 300) + items[i][1] + running(letters, 200)) for i, letters in enumerate(scripts)]
+    found = find_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {r["doc_id"]: [tuple(x) for x in r["found_items"]] for r in found.collect()} == {i: [(i, 1.0)] for i in range(3)}
