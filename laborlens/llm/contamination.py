@@ -12,6 +12,8 @@ sampled walks turn up in a document at about the same distance place an
 item-sized window, in which the exact edit distance decides.  Sampling is
 repeated, and walks are shortened, until enough of the items are found again
 after as many random edits as the search allows.
+
+Items too short for walks are found by exact copies of all their words.
 """
 
 from __future__ import annotations
@@ -20,11 +22,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborlens.llm.arrow import ranges, text_bytes, text_slices
-from laborlens.llm.hashing import BYTE_VALUE, mix
+from laborlens.llm.hashing import BYTE_VALUE, PrefixHash, mix
 from laborlens.llm.storage import documents
 from laborlens.sources.tables import table_path
 
@@ -41,7 +44,7 @@ SAMPLED = 0.6
 FEW_WALKS = 8
 # Items are searched in blocks of about this many characters.
 BLOCK_CHARS = 8_000_000
-# Shorter items are too short for walks.
+# Shorter items are too short for walks; only exact copies of them are found.
 MIN_ITEM_BYTES = 40
 
 _rng = np.random.default_rng(11)
@@ -49,6 +52,7 @@ ADVANCE = _rng.integers(0, 2, (WALKS, STEPS, 256), dtype=np.int64)
 TAKEN = _rng.random((WALKS, STEPS)) < SAMPLED
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[0x41:0x5B] += 0x20
+_IN_WORD = np.array([b >= 0x80 or chr(b).isalnum() for b in range(256)])
 FILTER_BITS = 22
 # Walks are taken for as many starts at once as fit the processor's cache.
 STARTS_AT_ONCE = 1 << 14
@@ -109,11 +113,82 @@ def edit_distance_within(item: str, text: str) -> int:
     return best
 
 
+class ShortItemSearch:
+    """Finds exact copies of items, without regard to case and the kind of white space.
+
+    A copy may touch punctuation and characters of scripts without spaces,
+    but does not begin or end inside a word.
+    """
+
+    def __init__(self, items: list[tuple[int, str]]):
+        self.items = [(i, t.strip()) for i, t in items if t and t.strip()]
+        buf, offsets = self._plain(pa.array([t for _, t in self.items], pa.string()))
+        self.texts = [buf[a:b].tobytes() for a, b in zip(offsets[:-1], offsets[1:])]
+        sizes, prefix = np.diff(offsets), PrefixHash(buf)
+        self.shortest = int(sizes.min()) if len(sizes) else 0
+        self.present = np.zeros(1 << FILTER_BITS, bool)
+        self.present[self._slot(prefix(offsets[:-1], offsets[:-1] + self.shortest))] = True
+        hashes = prefix(offsets[:-1], offsets[1:])
+        self.tables = []
+        for size in np.unique(sizes):
+            mine = np.flatnonzero(sizes == size)
+            mine = mine[np.argsort(hashes[mine], kind="stable")]
+            self.tables.append((int(size), hashes[mine], mine))
+
+    @staticmethod
+    def _slot(hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> np.uint64(64 - FILTER_BITS)).astype(np.int64)
+
+    @staticmethod
+    def _plain(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Lower-case bytes with one space for every run of white space."""
+        buf, offsets = text_bytes(pc.utf8_lower(texts))
+        white = buf <= 0x20
+        kept = ~white
+        kept[1:] |= ~white[:-1]
+        return np.where(white, np.uint8(0x20), buf)[kept], np.concatenate([[0], np.cumsum(kept)])[offsets]
+
+    @staticmethod
+    def _edges(buf: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+        """Whether each position, the end included, is outside of words."""
+        apart = (buf >= 0xE0) | (buf == 0xC2)
+        apart[1:] |= apart[:-1].copy()
+        apart[2:] |= buf[:-2] >= 0xE0
+        apart[3:] |= buf[:-3] >= 0xF0
+        letter = _IN_WORD[buf] & ~apart
+        edges = np.ones(len(buf) + 1, bool)
+        edges[1:-1] = ~(letter[1:] & letter[:-1])
+        edges[offsets] = True
+        return edges
+
+    def find(self, texts: pa.Array, found: list[dict[int, float]]) -> None:
+        """Add the items that each text holds."""
+        if not self.items:
+            return
+        buf, offsets = self._plain(texts)
+        edges, prefix = self._edges(buf, offsets), PrefixHash(buf)
+        starts = np.flatnonzero(edges[: max(0, len(buf) - self.shortest + 1)])
+        starts = starts[self.present[self._slot(prefix(starts, starts + self.shortest))]]
+        for size, hashes, items in self.tables:
+            at = starts[starts + size <= len(buf)]
+            at = at[edges[at + size]]
+            state = prefix(at, at + size)
+            low, high = np.searchsorted(hashes, state), np.searchsorted(hashes, state, side="right")
+            item, at = items[ranges(low, high - low)], np.repeat(at, high - low)
+            row = np.searchsorted(offsets, at, side="right") - 1
+            inside = at + size <= offsets[1:][row]
+            _, first = np.unique(np.stack([row[inside], item[inside]]), axis=1, return_index=True)
+            for k in np.flatnonzero(inside)[first]:
+                if buf[at[k] : at[k] + size].tobytes() == self.texts[item[k]]:
+                    found[row[k]][self.items[item[k]][0]] = 1.0
+
+
 class ItemSearch:
     """Finds items in texts; items are (id, text) pairs."""
 
     def __init__(self, items: list[tuple[int, str]], min_similarity: float = MIN_SIMILARITY, shape: tuple[int, int] = SHAPES[0]):
         self.items = [(i, t) for i, t in items if t and len(t.strip().encode()) >= MIN_ITEM_BYTES]
+        self.short = ShortItemSearch([(i, t) for i, t in items if t and len(t.strip().encode()) < MIN_ITEM_BYTES])
         self.min_similarity = min_similarity
         self.steps, n_walks = shape
         buf, offsets = text_bytes(pa.array([t for _, t in self.items], pa.string()))
@@ -143,6 +218,8 @@ class ItemSearch:
         if len(buf) and self.tables:
             for row, item, begin in zip(*(x.tolist() for x in self._windows(buf, offsets))):
                 self._verify(buf, offsets, row, item, begin, found[row])
+        if len(buf):
+            self.short.find(texts, found)
         return found
 
     def _windows(self, buf: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -223,9 +300,9 @@ def find_items(docs: DataFrame, items: DataFrame, min_similarity: float = MIN_SI
 
     An item is found where some part of the text has an edit distance of at
     most ``1 - min_similarity`` of the item's length, without regard to case.
-    Null and empty texts hold nothing, items under MIN_ITEM_BYTES are not
-    searched for, and an item with several texts counts once with the best
-    one.  An input column named ``found_items`` is replaced; every row and
+    Of items under MIN_ITEM_BYTES only exact copies count.  Null and empty
+    texts hold nothing, and an item with several texts counts once with the
+    best one.  An input column named ``found_items`` is replaced; every row and
     all other columns are kept.
     """
     kind = "array<struct<item_id:bigint,similarity:double>>"

@@ -327,3 +327,19 @@ def test_items_are_found_inside_text_without_spaces(spark):
     docs = [(i, running(letters, 300) + items[i][1] + running(letters, 200)) for i, letters in enumerate(scripts)]
     found = find_items(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
     assert {r["doc_id"]: [tuple(x) for x in r["found_items"]] for r in found.collect()} == {i: [(i, 1.0)] for i in range(3)}
+
+
+def test_short_items_are_found_by_exact_copies(spark):
+    # Made-up short questions.
+    items = [(1, "What is 7 x 8?"), (2, "Où est Éva ?"), (3, "水的沸点是多少？"), (4, "art"), (5, " \n")]
+    docs = [
+        (1, 'They asked: "what is\n7 x 8?" and left.', [1]),
+        (2, "où est éva ?", [2]),
+        (3, "请回答水的沸点是多少？谢谢", [3]),
+        (4, "start of a party", []),
+        (5, "Modern art, mostly. What is 7 x 9?", [4]),
+        (6, "What is 7", []),
+        (7, "x 8?", []),
+    ]
+    found = find_items(spark.createDataFrame([d[:2] for d in docs], "doc_id long, text string").coalesce(1), spark.createDataFrame(items, "item_id long, text string"))
+    assert {r["doc_id"]: [x["item_id"] for x in r["found_items"]] for r in found.collect()} == {d[0]: d[2] for d in docs}
