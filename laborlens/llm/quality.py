@@ -1,7 +1,7 @@
 """Line-first text cleaning with document-level quality rules.
 
 Every line is judged on its own: navigation and symbol litter, shouted
-punctuation, boilerplate phrases, repeated lines and unpunctuated fragments
+punctuation, lines of boilerplate phrases, repeated lines and unpunctuated fragments
 go.  A document that loses too much of its text that way is rejected as a
 whole, as is one that fails the base rules (too short, or mostly made of
 repeated three-word windows).  Everything is Spark SQL expressions over one
@@ -28,6 +28,9 @@ MAX_MARKS_PER_WORD = 0.3
 # Lines below this many words must end like a sentence.
 FRAGMENT_WORDS = 4
 SENTENCE_END = r"[.!?:;…。！？][\"'”’»)\]]*\s*$"
+# A line goes if boilerplate phrases make up this share of its words; an
+# article may mention one.
+MIN_BOILERPLATE_SHARE = 0.3
 BOILERPLATE = (
     r"(?i)\b(?:all rights reserved|privacy policy|terms of (?:use|service)|accept (?:all )?cookies|cookie policy"
     r"|enable javascript|skip to (?:main )?content|subscribe to our newsletter|click here to|sign in to continue)\b"
@@ -82,8 +85,10 @@ def line_passes(line: Column) -> Column:
     marks = F.length(line) - F.length(F.regexp_replace(line, r"[#*$%&|<>]+|!{2,}|\?{2,}|\.{4,}", ""))
     litter = marks > n_words * MAX_MARKS_PER_WORD
     fragment = (n_words < FRAGMENT_WORDS) & (n_words > 1) & ~line.rlike(SENTENCE_END)
+    phrases = F.array_join(F.regexp_extract_all(line, F.lit(BOILERPLATE), F.lit(0)), " ")
+    boilerplate = line.rlike(BOILERPLATE) & (F.size(F.split(phrases, " ")) >= n_words * MIN_BOILERPLATE_SHARE)
     blank = ~line.rlike(r"[^\x20\x09-\x0D]")
-    return blank | ~(litter | fragment | line.rlike(BOILERPLATE))
+    return blank | ~(litter | fragment | boilerplate)
 
 
 def assess_documents(

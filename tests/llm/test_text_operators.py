@@ -343,3 +343,11 @@ def test_short_items_are_found_by_exact_copies(spark):
     ]
     found = find_items(spark.createDataFrame([d[:2] for d in docs], "doc_id long, text string").coalesce(1), spark.createDataFrame(items, "item_id long, text string"))
     assert {r["doc_id"]: [x["item_id"] for x in r["found_items"]] for r in found.collect()} == {d[0]: d[2] for d in docs}
+
+
+def test_an_article_may_mention_a_boilerplate_phrase(spark):
+    rnd = random.Random(14)
+    article = f"{prose(rnd, 60)} the privacy policy of the firm {prose(rnd, 60)}."
+    footer = "Copyright 2020. All rights reserved. Read our privacy policy and terms of use."
+    row = assess_documents(spark.createDataFrame([(1, f"{article}\n{footer}")], "doc_id long, text string")).first()
+    assert row["kept"] and row["clean_text"] == article
