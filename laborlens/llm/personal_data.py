@@ -114,6 +114,22 @@ def features(text: str, span: Span) -> list[float]:
     ]
 
 
+def may_be_personal(text: str, span: Span) -> bool:
+    """Whether a candidate has a valid format or a cue of its kind nearby."""
+    kind, start, end = span
+    value = text[start:end]
+    groups = DIGITS.findall(value)
+    valid = {
+        # A domain ends in letters, unlike a price after an at sign.
+        "email": value[-2:].isalpha(),
+        # Eight pairs of digits are a hardware address.
+        "ip": any(len(g) != 2 for g in value.split(":")),
+        "card": passes_luhn("".join(groups)),
+        "phone": value.startswith("00") or [len(g) for g in groups] == [3, 3, 4],
+    }
+    return valid[kind] or bool(CUES[kind].search(text[max(0, start - CONTEXT) : start] + " " + text[end : end + CONTEXT]))
+
+
 def looser_forms(kind: str, value: str) -> list[str]:
     """Other ways to write a value that is known to be personal data."""
     groups = DIGITS.findall(value)
@@ -124,11 +140,23 @@ def looser_forms(kind: str, value: str) -> list[str]:
         digits = "".join(groups)
         fours = [digits[i : i + 4] for i in range(0, len(digits), 4)]
         return [".".join(fours), " - ".join(fours)]
+    if kind == "ip":
+        a, b, c, d = (int(g) % 256 for g in groups)
+        return [f"2001:db8:{a:x}:{b:x}:0:0:{c:x}:{d:x}", f"2001:0db8:{a:04x}:{b:04x}:{a:02x}{b:02x}:{c:02x}{d:02x}:{b:02x}{c:02x}:{d:02x}{a:02x}"]
     if kind == "phone" and len(groups) > 2:
         return ["-".join(groups[-3:]), f"({groups[-3]}) {groups[-2]}-{groups[-1]}", ".".join(groups[-3:])]
     return []
 
 
+def look_alike(kind: str, value: str, form: str) -> str:
+    """Something that is written like a looser form of a value but is not personal data."""
+    if kind == "email":
+        return f"{value.partition('@')[0]} @ {len(value)}.50"
+    if kind == "ip":
+        return ":".join(f"{int(g) % 256:02x}" for g in DIGITS.findall(value) * 2)
+    return form[:-1] + str((int(form[-1]) + 1) % 10)
+
+
 class SpanSelector:
     """Boosted trees over loose candidates, with a probability threshold per kind."""
 
@@ -142,11 +170,11 @@ class SpanSelector:
                     head, tail = text[:start], text[end:]
                     # With a cue word it is personal data; as a plain number among others it is not.
                     examples.append((features(f"{head}{cue} {form}{tail}", (kind, start + len(cue) + 1, start + len(cue) + 1 + len(form))), True, kind))
-                    if kind != "email":
-                        changed = form[:-1] + str((int(form[-1]) + 1) % 10)
-                        examples.append((features(f"{head}order {changed}{tail}", (kind, start + 6, start + 6 + len(changed))), False, kind))
+                    changed = look_alike(kind, text[start:end], form)
+                    examples.append((features(f"{head}order {changed}{tail}", (kind, start + 6, start + 6 + len(changed))), False, kind))
             for span in loose_spans(text):
-                if not any(s < span[2] and span[1] < e for _, s, e in known):
+                # What may well be personal data teaches nothing either way.
+                if not may_be_personal(text, span) and not any(s < span[2] and span[1] < e for _, s, e in known):
                     examples.append((features(text, span), False, span[0]))
         self.trees, self.thresholds = None, {}
         labels = np.array([e[1] for e in examples], bool)
@@ -170,7 +198,7 @@ class SpanSelector:
         if self.trees is None:
             return []
         taken = [(s, e) for _, s, e in known]
-        free = [c for c in loose_spans(text) if c[0] in self.thresholds]
+        free = [c for c in loose_spans(text) if c[0] in self.thresholds and not any(s < c[2] and c[1] < e for s, e in taken)]
         if not free:
             return []
         p = self.trees.probability(np.array([features(text, c) for c in free], float))

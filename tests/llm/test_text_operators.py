@@ -351,3 +351,26 @@ def test_an_article_may_mention_a_boilerplate_phrase(spark):
     footer = "Copyright 2020. All rights reserved. Read our privacy policy and terms of use."
     row = assess_documents(spark.createDataFrame([(1, f"{article}\n{footer}")], "doc_id long, text string")).first()
     assert row["kept"] and row["clean_text"] == article
+
+
+def test_selector_learns_from_texts_that_hold_loose_forms():
+    rnd = random.Random(15)
+    # Made-up contacts, in their usual form and in looser ones.
+    snippets = []
+    for _ in range(300):
+        a, b, c = rnd.randint(200, 999), rnd.randint(200, 999), rnd.randint(1000, 9999)
+        name, host = prose(rnd, 1), prose(rnd, 1)
+        snippets += [
+            f"{prose(rnd, 4)} +1 ({a}) {b}-{c} {prose(rnd, 3)} {name}@{host}.com {prose(rnd, 2)} 10.{a % 256}.{b % 256}.{c % 256} {prose(rnd, 2)}",
+            f"{prose(rnd, 4)} phone {b}-{a}-{c} {prose(rnd, 9)} contact {host} [at] {name} [dot] com {prose(rnd, 2)}",
+            f"{prose(rnd, 4)} {a}-{b}-{c} {prose(rnd, 9)} {name} [at] {host} [dot] org {prose(rnd, 2)}",
+        ]
+    selector = SpanSelector(snippets)
+    for kind, cue, value in [
+        ("phone", "call phone", "555-123-4567"),
+        ("email", "please contact", "name [at] host [dot] com"),
+        ("ip", "the host", "2001:db8:85a3:0:0:8a2e:370:7334"),
+    ]:
+        text = f"{cue} {value} now"
+        assert selector.select(text, []) == [(kind, len(cue) + 1, len(cue) + 1 + len(value))]
+    assert selector.select("serial 00:1b:44:11:3a:b7:0c:2d of the order", []) == []
