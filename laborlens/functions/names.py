@@ -29,8 +29,8 @@ from laborlens.functions.text import bind, java_trim
 # (apostrophes and quotes stay).
 PUNCTUATION = r"[.&,\-/*^@#$%!?]"
 
-# Everything from the first "(" to the last ")" on the line.
-PARENTHESES = r"\(.*\)"
+# Everything from the first "(" to the last ")", across line breaks too.
+PARENTHESES = r"(?s:\(.*\))"
 
 # Legal-form words of the join profile, in matching order.
 LEGAL_FORMS_JOIN = (

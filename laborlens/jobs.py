@@ -20,6 +20,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from laborlens.functions.names import brand_key, join_key, report_key
 from laborlens.operators import demand as D
@@ -32,13 +33,19 @@ from laborlens.operators import wage_skills as WS
 from laborlens.operators import wages as W
 from laborlens.operators import weblog as WL
 from laborlens.session import build_session
-from laborlens.sources.sinks import delimited_lines, sink_csv, sink_delimited, sink_text, write_table
+from laborlens.sources.files import scan_text, scan_tuple_text, split_cells, union_batches
+from laborlens.sources.sinks import delimited_lines, sink_cells, sink_csv, sink_text, write_table
 from laborlens.sources.html import wage_page_filings
 from laborlens.sources.raw_files import load_lines, load_petitions, load_postings
 from laborlens.sources.tables import (
     ACCOUNTS, DEVICE_STATUS, PETITIONS, POSTINGS, WAGE_LINES, WAGE_PAGES, WEBLOG, read_table, table_path,
 )
 
+# Posting text: cells of a line, and the header of every file.
+CELL_SEPARATOR = "-+*-"
+POSTING_HEADER = ("title", "company", "location", "job description")
+PROFILE_LINE = StructType().add("company", "string").add("role", "string").add("mask", "long").add("degree_mask", "long")
+
 
 def new_run_folder(output: str) -> str:
     stamp = datetime.datetime.now(datetime.UTC).strftime("%Y%m%dT%H%M%S")
@@ -112,8 +119,7 @@ def posting_reports(spark: SparkSession, root: str, out: str) -> None:
     """Decoded postings as ``-+*-`` text per source file, profiles as tuple
     lines, and the demand reports as CSV (one file per skill category)."""
     decoded = _stage(spark, PO.decode_postings(read_table(spark, root, POSTINGS)), f"{out}/postings_decoded")
-    # One task per source file, so every file has one header line.
-    sink_delimited(decoded.drop("posting_id").repartition("file_name"), f"{out}/postings_text", "-+*-", partition_by=["file_name"])
+    sink_cells(decoded.drop("posting_id"), f"{out}/postings_text", CELL_SEPARATOR, POSTING_HEADER, "file_name")
     profiles = _stage(spark, PO.posting_profiles(decoded), f"{out}/posting_profiles")
     sink_text(profiles, f"{out}/posting_language_profiles", cols=["company", "role", "language_mask", "degree_mask"],
               tuple_style=True)
@@ -129,6 +135,22 @@ def posting_reports(spark: SparkSession, root: str, out: str) -> None:
     sink_csv(skill.repartition("category"), f"{out}/skill_demand", partition_by=["category"])
 
 
+def profiles_from_text(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Start from the posting text that ``posting_reports`` writes: reject
+    lines with a wrong number of cells, write the profiles of each kind as
+    tuple lines, and return them as read back from those lines."""
+    lines = scan_text(spark, f"{root}/postings_text").select("value")
+    cells, rejected = split_cells(lines, POSTING_HEADER, CELL_SEPARATOR)
+    sink_text(rejected, f"{out}/postings_rejected")
+    profiles = _stage(spark, PO.posting_profiles(cells.toDF(*PO.POSTING_TEXT_COLUMNS)), f"{out}/posting_profiles")
+    read = []
+    for kind in ("language", "skill"):
+        sink_text(profiles, f"{out}/posting_{kind}_profiles", cols=["company", "role", f"{kind}_mask", "degree_mask"], tuple_style=True)
+        fields = scan_tuple_text(spark, f"{out}/posting_{kind}_profiles", PROFILE_LINE)
+        read.append(fields.select(F.lit(kind).alias("kind"), "*"))
+    return union_batches(read)
+
+
 def wage_skill_reports(spark: SparkSession, root: str, out: str) -> None:
     """Matched salary,mask text and the tag-salary pairs for visualization."""
     wages = W.clean_wages(read_table(spark, root, WAGE_LINES))
@@ -194,6 +216,7 @@ JOBS = {
     "petition_reports": petition_reports,
     "wage_rate_study": wage_rate_study,
     "posting_reports": posting_reports,
+    "profiles_from_text": profiles_from_text,
     "wage_skill_reports": wage_skill_reports,
     "language_model": language_model,
     "wage_page_ingest": wage_page_ingest,

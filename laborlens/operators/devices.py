@@ -10,10 +10,13 @@ serves batch and streaming input.
 
 from __future__ import annotations
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from laborlens.functions.text import field_count, literal_split_pattern
+from laborlens.session import stored
 
 DEVICE_FIELDS = 14
 DELIMITER_POSITION = 20
@@ -56,3 +59,35 @@ def device_text_lines(clean: DataFrame) -> DataFrame:
     return clean.select(
         F.concat_ws(",", *[F.coalesce(F.col(c), F.lit("")) for c in DEVICE_COLUMNS[1:]]).alias("value")
     )
+
+
+_DECIMAL = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
+
+
+def reported_points(clean: DataFrame) -> DataFrame:
+    """Distinct positions in degrees with their number of reports.
+
+    Both coordinates must be plain decimal numbers on the globe; 0, 0 means unknown."""
+    latitude, longitude = (F.when(F.col(c).rlike(_DECIMAL), F.col(c).try_cast("double")).alias(c) for c in ("latitude", "longitude"))
+    points = clean.select(latitude, longitude).where("abs(latitude) <= 90 and abs(longitude) <= 180 and not (latitude = 0 and longitude = 0)")
+    return points.groupBy("latitude", "longitude").agg(F.count("*").alias("points"))
+
+
+def location_clusters(clean: DataFrame, k: int = 5, starts: int = 10) -> DataFrame:
+    """Centres of the ``k`` groups that the reported positions fall into, with the points of each.
+
+    k-means over distinct positions, weighted by their reports.  It can settle
+    in a poor arrangement, so it starts ``starts`` times from other centres, and
+    the one with the smallest sum of squared distances counts.  With no more
+    than ``k`` distinct positions each is a centre of its own.
+    """
+    points = stored(reported_points(clean), "reported-points")
+    few = points.limit(k + 1).collect()
+    if len(few) <= k:
+        return clean.sparkSession.createDataFrame(few, points.schema)
+    placed = VectorAssembler(inputCols=["latitude", "longitude"], outputCol="features").transform(points)
+    models = [KMeans(k=k, seed=seed, weightCol="points", maxIter=300, tol=1e-4).fit(placed) for seed in range(starts)]
+    best = min(models, key=lambda m: m.summary.trainingCost)
+    sizes = best.transform(placed).groupBy("prediction").agg(F.sum("points").alias("points")).collect()
+    centres = best.clusterCenters()
+    return clean.sparkSession.createDataFrame([(*map(float, centres[r["prediction"]]), r["points"]) for r in sizes], points.schema)

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,11 +22,13 @@ from laborlens.functions.tags import (
     LANGUAGES,
     SKILLS,
     Tag,
+    bit_is_set,
     decode_categories,
     decode_labels,
     tag_mask,
 )
 from laborlens.functions.titles import align_title, classify_posting_title, clean_posting_company
+from laborlens.session import stored
 
 POSTING_TEXT_COLUMNS = ("title", "company", "location", "description")
 
@@ -124,3 +127,26 @@ def label_pairs(decoded: DataFrame, dictionaries: Sequence[tuple[Tag, ...]] = (L
     found = pairs.where("skill_a != ''").withColumn("all", F.lit(True)).join(a, "skill_a").join(b, "skill_b").join(total, "all")
     lift = F.col("postings").cast("double") * F.col("n_all") / (F.col("n_a").cast("double") * F.col("n_b"))
     return found.select("skill_a", "skill_b", "postings", lift.alias("lift"))
+
+
+def frequent_label_sets(decoded: DataFrame, dictionaries: Sequence[tuple[Tag, ...]] = (LANGUAGES, SKILLS), percent: int = 1) -> DataFrame:
+    """All sets of labels that at least ``percent`` of the distinct postings, and two of them, ask for.
+
+    Frequent-pattern growth over the set bits of each posting.  A label is its
+    place in the dictionaries, so equal names in two of them stay apart.
+    """
+    once = decoded.select(*POSTING_TEXT_COLUMNS).distinct()
+    masks = [f"mask_{i}" for i in range(len(dictionaries))]
+    tagged = stored(once.select(*[tag_mask(F.col("description"), d).alias(m) for m, d in zip(masks, dictionaries)]), "posting-masks")
+    labels = [(m, tag) for m, d in zip(masks, dictionaries) for tag in sorted(d, key=lambda t: t.bit)]
+    places = [F.when(bit_is_set(F.col(m), tag.bit), place) for place, (m, tag) in enumerate(labels)]
+    n = tagged.count()
+    least = max(2, -(-n * percent // 100))
+    # Half a posting below the least number, so that rounding cannot move it.
+    growth = FPGrowth(itemsCol="items", minSupport=min(1.0, (least - 0.5) / max(n, 1)))
+    sets = growth.fit(tagged.select(F.array_compact(F.array(*places)).alias("items"))).freqItemsets.where(F.col("freq") >= least)
+    names = F.array(*[F.lit(tag.label) for _, tag in labels])
+    return sets.select(
+        F.transform(F.array_sort("items"), lambda p: F.get(names, p)).alias("skills"), F.size("items").alias("size"),
+        F.col("freq").alias("postings"), (F.col("freq") / F.lit(float(max(n, 1)))).alias("share"),
+    )

@@ -198,6 +198,31 @@ def join_wage_employer_rate(wages: DataFrame, totals: DataFrame) -> DataFrame:
     )
 
 
+def latest_rate(wages: DataFrame, petitions: DataFrame) -> DataFrame:
+    """Each filing with its employer's approval rate of the latest year up to its own.
+
+    Decisions are summed per employer key and year, and an employer's years
+    become one row, so the join finds one partner at most and keeps the number
+    of filings.  Years without a decision do not count, later years never.
+    """
+    by_name = petitions.groupBy("employer", "fiscal_year").agg(F.sum("initial_approvals").alias("approvals"), F.sum("initial_denials").alias("denials"))
+    yearly = by_name.groupBy(join_key(F.col("employer")).alias("employer_key"), F.col("fiscal_year").alias("rate_year")).agg(
+        F.sum("approvals").alias("approvals"), F.sum("denials").alias("denials")
+    )
+    decided = yearly.where("employer_key != '' and approvals + denials > 0")
+    known = decided.groupBy("employer_key").agg(F.sort_array(F.collect_list(F.struct("rate_year", "approvals", "denials"))).alias("years"))
+    filings = wages.select("line_id", join_key(F.col("employer")).alias("employer_key"), "year")
+    filings = filings.withColumn("key", matchable_key(F.col("employer_key"), "w", F.col("line_id")))
+    joined = filings.join(known.withColumnRenamed("employer_key", "key"), "key", "left")
+    so_far = F.filter("years", lambda y: y["rate_year"] <= F.col("year"))
+    found = joined.withColumn("latest", F.try_element_at(so_far, F.lit(-1)))
+    approvals, denials = F.col("latest.approvals"), F.col("latest.denials")
+    return found.select(
+        "line_id", "employer_key", "year", F.col("latest.rate_year").alias("rate_year"), approvals.alias("approvals"), denials.alias("denials"),
+        (approvals.cast("double") / (approvals + denials)).alias("approval_rate"),
+    )
+
+
 def role_wage_trends(wages: DataFrame) -> DataFrame:
     """Filings and salary quartiles per role, state and year, and the change
     of the median from the calendar year before."""

@@ -108,25 +108,67 @@ def request_time(line: Column) -> Column:
     return F.try_to_timestamp(F.regexp_extract(line, r"^[^\[]*\[([^\]]*)\]", 1), F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
 
 
-def _merge_visits(parts: DataFrame, keys: list[str], gap: str) -> DataFrame:
-    """Merge (visit_start, visit_end, requests) rows of equal ``keys`` that are at most ``gap`` apart."""
+def request_day(line: Column) -> Column:
+    """The day written behind the first ``[``, whatever the time zone; null when unreadable."""
+    return F.try_to_date(F.regexp_extract(line, r"^[^\[]*\[(\d\d/[A-Z][a-z][a-z]/\d{4}):", 1), "dd/MMM/yyyy")
+
+
+def dated_requests(lines: DataFrame) -> DataFrame:
+    """``day`` and ``user_id`` of every request with a readable day."""
+    parsed = parse_weblog(lines).where(F.col("ok"))
+    return parsed.select(request_day(F.col("line")).alias("day"), "user_id").where(F.col("day").isNotNull())
+
+
+def merge_visits(parts: DataFrame, keys: list[str], gap: str) -> DataFrame:
+    """Merge (visit_start, visit_end, requests) rows of equal ``keys`` that are at most ``gap`` apart.
+
+    Rows may overlap, and rows that were merged before can be merged again
+    with others."""
     order = Window.partitionBy(*keys).orderBy("visit_start", "visit_end")
-    new = F.col("visit_start") > F.lag("visit_end").over(order) + F.expr(f"INTERVAL {gap}")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    new = F.col("visit_start") > F.max("visit_end").over(before) + F.expr(f"INTERVAL {gap}")
     numbered = parts.withColumn("_new", F.coalesce(new, F.lit(True)).cast("int")).withColumn("_visit", F.sum("_new").over(order))
     return numbered.groupBy(*keys, "_visit").agg(
         F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"), F.sum("requests").alias("requests")
     ).drop("_visit")
 
 
+def daily_visits(lines: DataFrame, gap: str = "30 MINUTES") -> DataFrame:
+    """Visits of each known user within each day, which parts what runs on across midnight."""
+    known = parse_weblog(lines).where(F.col("ok") & (F.col("user_id") != "-"))
+    timed = known.select("user_id", request_time(F.col("line")).alias("visit_start")).where(F.col("visit_start").isNotNull())
+    instants = timed.groupBy("user_id", "visit_start").agg(F.count(F.lit(1)).alias("requests"))
+    parts = instants.select("user_id", F.to_date("visit_start").alias("day"), "visit_start", F.col("visit_start").alias("visit_end"), "requests")
+    return merge_visits(parts, ["user_id", "day"], gap).drop("day")
+
+
 def user_visits(lines: DataFrame, gap: str = "30 MINUTES") -> DataFrame:
     """Visits of each known user: requests no more than ``gap`` after the one before.
 
     Visits are built per user and day first and then merged across days, so
     the requests of one very busy user are spread over as many tasks as days.
     """
-    known = parse_weblog(lines).where(F.col("ok") & (F.col("user_id") != "-"))
-    timed = known.select("user_id", request_time(F.col("line")).alias("visit_start")).where(F.col("visit_start").isNotNull())
-    instants = timed.groupBy("user_id", "visit_start").agg(F.count(F.lit(1)).alias("requests"))
-    parts = instants.select("user_id", F.to_date("visit_start").alias("day"), "visit_start", F.col("visit_start").alias("visit_end"), "requests")
-    daily = _merge_visits(parts, ["user_id", "day"], gap)
-    return _merge_visits(daily.drop("day"), ["user_id"], gap)
+    return merge_visits(daily_visits(lines, gap), ["user_id"], gap)
+
+
+# HyperLogLog sketches of at most 2**14 registers: about 0.8% standard error
+# for large numbers, next to none for small ones.
+SKETCH_BITS = 14
+
+
+def day_sketches(requests: DataFrame) -> DataFrame:
+    """One sketch per ``day`` of its known users, of bounded size however many there are."""
+    known = requests.where(F.col("user_id") != "-")
+    return known.groupBy("day").agg(F.hll_sketch_agg("user_id", F.lit(SKETCH_BITS)).alias("users"))
+
+
+def period_users(sketches: DataFrame, periods: tuple[int, ...] = (1, 7, 30)) -> DataFrame:
+    """Distinct users of the periods that end with each day, from day sketches alone.
+
+    A day may have several sketches, one per load that brought lines for it.
+    Every sketch serves the days whose longest period it falls into.
+    """
+    served = sketches.select("users", F.col("day").alias("of"), F.explode(F.sequence(F.lit(0), F.lit(max(periods) - 1))).alias("ago"))
+    served = served.withColumn("day", F.date_add("of", F.col("ago"))).join(sketches.select("day").distinct(), "day", "left_semi")
+    merged = {f"users_{n}": F.hll_union_agg(F.when(F.col("ago") < n, F.col("users"))) for n in periods}
+    return served.groupBy("day").agg(*[F.hll_sketch_estimate(sketch).cast("bigint").alias(name) for name, sketch in merged.items()])

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from laborlens.operators import devices as DV
 from laborlens.operators import weblog as WL
+from laborlens.session import stored
 from laborlens.sources.tables import ACCOUNTS, DEVICE_STATUS, WEBLOG, read_table
 
 
@@ -53,3 +54,14 @@ def device_status_rejected(spark: SparkSession, root: str) -> DataFrame:
 
 def user_visits(spark: SparkSession, root: str) -> DataFrame:
     return WL.user_visits(read_table(spark, root, WEBLOG))
+
+
+def device_location_clusters(spark: SparkSession, root: str) -> DataFrame:
+    return DV.location_clusters(device_status_clean(spark, root))
+
+
+def monthly_users_sketch(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct users per day, week and month, from day summaries that are stored first.
+
+    Lines that come later are summarized on their own and added to the same folder."""
+    return WL.period_users(stored(WL.day_sketches(WL.dated_requests(read_table(spark, root, WEBLOG))), "day-sketches"))

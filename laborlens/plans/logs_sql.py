@@ -48,3 +48,11 @@ SELECT line_id, f[1] AS date,
        f[3] AS device_id, f[13] AS latitude, f[14] AS longitude
 FROM s WHERE n = 14
 """
+
+DAILY_USERS_SQL = f"""
+SELECT day, CAST(count(*) AS BIGINT) AS requests, CAST(count(DISTINCT nullif(user_id, '-')) AS BIGINT) AS users
+FROM (SELECT p.user_id,
+             CAST(try_strptime(regexp_extract(w.line, '^[^\\[]*\\[(\\d\\d/[A-Z][a-z][a-z]/\\d{{4}}):', 1), '%d/%b/%Y') AS DATE) AS day
+      FROM ({WEBLOG_PARSE_SQL}) p JOIN weblog w USING (line_id))
+WHERE day IS NOT NULL GROUP BY day
+"""

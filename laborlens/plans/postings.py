@@ -100,3 +100,7 @@ def posting_role_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def skill_pairs(spark: SparkSession, root: str) -> DataFrame:
     return PO.label_pairs(decode_posting_cells(spark, root))
+
+
+def skill_sets_frequent(spark: SparkSession, root: str) -> DataFrame:
+    return PO.frequent_label_sets(decode_posting_cells(spark, root))

@@ -124,3 +124,7 @@ def wage_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def wage_pages_ingest(spark: SparkSession, root: str) -> DataFrame:
     return wage_page_filings(read_table(spark, root, WAGE_PAGES))
+
+
+def filing_latest_rate(spark: SparkSession, root: str) -> DataFrame:
+    return W.latest_rate(wage_filings_clean(spark, root), petitions_clean(spark, root))

@@ -133,3 +133,12 @@ WITH m AS (
 SELECT stage, CAST("rows" AS BIGINT) AS "rows" FROM (
   UNPIVOT (SELECT CAST(COLUMNS(*) AS BIGINT) FROM m) ON COLUMNS(*) INTO NAME stage VALUE "rows")
 """
+
+FILING_LATEST_RATE_SQL = f"""
+WITH w AS (SELECT line_id, {sql_join_key('employer')} AS employer_key, year FROM ({WAGE_FILINGS_CLEAN_SQL})),
+r AS (SELECT {sql_join_key('employer')} AS rate_key, fiscal_year AS rate_year,
+             CAST(sum(initial_approvals) AS BIGINT) AS approvals, CAST(sum(initial_denials) AS BIGINT) AS denials
+      FROM ({PETITIONS_CLEAN_SQL}) GROUP BY 1, 2 HAVING sum(initial_approvals) + sum(initial_denials) > 0)
+SELECT line_id, employer_key, year, rate_year, approvals, denials, approvals / (approvals + denials) AS approval_rate
+FROM w ASOF LEFT JOIN r ON nullif(w.employer_key, '') = r.rate_key AND w.year >= r.rate_year
+"""

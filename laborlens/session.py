@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import re
 import tempfile
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins from runtime
 # sizes, coalesces small shuffle partitions and splits skewed join keys.
@@ -53,3 +54,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not path:
         raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     return path.rstrip("/")
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder in the shared one and go on from the written table.
+
+    What is read several times is then computed once, and a lost executor
+    costs a reread."""
+    path = f"{checkpoint_root(df.sparkSession)}/{name}-{uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

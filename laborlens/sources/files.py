@@ -6,6 +6,7 @@ enters or leaves.  Readers are lazy and take a file or a directory.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 
@@ -57,6 +58,18 @@ def scan_delimited(
     )
 
 
+def split_cells(lines: DataFrame, header: Sequence[str], sep: str) -> tuple[DataFrame, DataFrame]:
+    """Cells of unquoted text lines in the column ``value``, and the lines rejected for their number of cells.
+
+    The header line that every file begins with is left out.  A separator is
+    literal, and an empty last cell is a cell.
+    """
+    cells = F.split(F.col("value"), re.escape(sep), -1)
+    body = lines.where(F.col("value") != sep.join(header))
+    fits = F.size(cells) == len(header)
+    return body.where(fits).select(*[F.get(cells, i).alias(name) for i, name in enumerate(header)]), body.where(~fits).select("value")
+
+
 def scan_tuple_text(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """``(a,b,c,d)`` lines: every parenthesis is deleted, then the line is
     split on commas and the fields are cast to the schema's types.  A

@@ -10,7 +10,7 @@ import pytest
 from laborlens import jobs
 
 
-@pytest.mark.parametrize("name", sorted(set(jobs.JOBS) - {"load_raw_files"}))
+@pytest.mark.parametrize("name", sorted(set(jobs.JOBS) - {"load_raw_files", "profiles_from_text"}))
 def test_job_writes_outputs(spark, sf_tiny, name):
     output = tempfile.mkdtemp(prefix="laborlens-test-job-")
     out = jobs.new_run_folder(output)
@@ -86,4 +86,18 @@ def test_posting_text_has_one_header_per_source_file(spark, sf_tiny):
     folders = [d for d in os.listdir(f"{out}/postings_text") if d.startswith("file_name=")]
     assert folders
     for folder in folders:
-        assert len([f for f in os.listdir(f"{out}/postings_text/{folder}") if f.endswith(".csv")]) == 1
+        assert len([f for f in os.listdir(f"{out}/postings_text/{folder}") if f.endswith(".txt")]) == 1
+
+
+def test_profiles_start_from_the_written_posting_text(spark, sf_small):
+    out = jobs.new_run_folder(tempfile.mkdtemp(prefix="laborlens-test-job-"))
+    jobs.posting_reports(spark, sf_small, out)
+    # A line made up for the test, with a cell too few.
+    os.makedirs(f"{out}/postings_text/file_name=x")
+    with open(f"{out}/postings_text/file_name=x/part-0.txt", "w") as f:
+        f.write("-+*-".join(jobs.POSTING_HEADER) + "\nSWE-+*-Alden-+*-Here\n")
+    found = jobs.profiles_from_text(spark, out, f"{out}/again")
+    want = spark.read.parquet(f"{out}/posting_profiles").selectExpr("company", "role", "language_mask", "skill_mask", "degree_mask").collect()
+    expected = [(k, r.company, r.role, r[f"{k}_mask"], r.degree_mask) for r in want for k in ("language", "skill")]
+    assert sorted(map(tuple, found.collect())) == sorted(expected)
+    assert [r.value for r in spark.read.text(f"{out}/again/postings_rejected").collect()] == ["SWE-+*-Alden-+*-Here"]

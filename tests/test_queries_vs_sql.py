@@ -3,6 +3,7 @@
 import pytest
 
 from laborlens.plans import logs, logs_sql, petitions, petitions_sql, wages, wages_sql
+from laborlens.streaming import daily_users
 
 from oracle import assert_same_rows, duckdb_with_tables
 
@@ -58,6 +59,8 @@ CASES = {
     "user_distinct_ips": (logs.user_distinct_ips, logs_sql.USER_DISTINCT_IPS_SQL),
     "account_ip_lists": (logs.account_ip_lists, logs_sql.ACCOUNT_IP_LISTS_SQL),
     "top_requesting_users": (logs.top_requesting_users, logs_sql.TOP_REQUESTING_USERS_SQL),
+    "daily_users": (daily_users.daily_users_stream, logs_sql.DAILY_USERS_SQL),
+    "filing_latest_rate": (wages.filing_latest_rate, wages_sql.FILING_LATEST_RATE_SQL),
     "device_status_clean": (logs.device_status_clean, logs_sql.DEVICE_STATUS_CLEAN_SQL),
 }
 

@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import os
+from collections import Counter
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
-from laborlens.functions.tags import LANGUAGES, SKILLS
+from laborlens.functions.tags import LANGUAGES, SKILLS, decode_labels, tag_mask
+from laborlens.operators import devices as DV
 from laborlens.operators import petitions as P
 from laborlens.operators import postings as PO
 from laborlens.operators import wages as W
 from laborlens.operators import weblog as WL
-from laborlens.plans import petitions, wage_skills, wages
+from laborlens.plans import logs, petitions, wage_skills, wages
 
 PETITION = "fiscal_year int, employer string, initial_approvals int, initial_denials int, continuing_approvals int, continuing_denials int, naics int, state string"
 
@@ -114,3 +117,72 @@ def test_employer_overview_keeps_every_source(spark, sf_tiny):
     approvals = petitions.employer_petition_sums(spark, sf_tiny).where("employer != ''").groupBy().sum("initial_approvals").first()[0]
     assert sum(r.initial_approvals or 0 for r in found) == approvals
     assert 0 < sum(r.filings or 0 for r in found) <= len(filings)
+
+
+def squared_distances(points, centres):
+    return sum(n * min((a - x) ** 2 + (b - y) ** 2 for x, y, _ in centres) for a, b, n in points)
+
+
+def test_location_clusters_are_near_the_best_arrangement(spark, sf_small):
+    import numpy as np
+
+    clean = logs.device_status_clean(spark, sf_small)
+    points = [tuple(r) for r in DV.reported_points(clean).collect()]
+    found = [tuple(r) for r in DV.location_clusters(clean).collect()]
+    assert len(found) == 5 and sum(n for *_, n in found) == sum(n for *_, n in points)
+    at, weight = np.array([p[:2] for p in points]), np.array([p[2] for p in points], float)
+    nearest = ((at[:, None] - np.array([c[:2] for c in found])) ** 2).sum(axis=2).argmin(axis=1)
+    for i, centre in enumerate(found):
+        assert np.allclose(np.average(at[nearest == i], axis=0, weights=weight[nearest == i]), centre[:2], atol=0.01)
+    rng, best = np.random.default_rng(1), np.inf
+    for _ in range(60):
+        centres = at[rng.choice(len(at), 5, replace=False)]
+        for _ in range(60):
+            own = ((at[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+            centres = np.array([np.average(at[own == i], axis=0, weights=weight[own == i]) if (own == i).any() else at[rng.integers(len(at))] for i in range(5)])
+        best = min(best, squared_distances(points, [(*c, 0) for c in centres]))
+    assert squared_distances(points, found) <= 1.05 * best
+
+
+def test_few_positions_are_their_own_centres(spark):
+    # Positions made up for the test: a repeat, unknown, out of range, not a plain decimal.
+    texts = [("1.5", "-2"), ("1.50", "-2.0"), ("0", "3"), ("0", "0.0"), ("91", "1"), ("1e1", "1"), ("", "1"), (None, "1")]
+    clean = spark.createDataFrame(texts, "latitude string, longitude string")
+    assert rows(DV.location_clusters(clean)) == {(1.5, -2.0, 2), (0.0, 3.0, 1)}
+    assert rows(DV.location_clusters(clean.limit(0))) == set()
+
+
+def test_latest_rate_never_looks_ahead(spark):
+    petitions = spark.createDataFrame(
+        [(2013, "ALDEN INC", 3, 1, 0, 0, 54, "CA"), (2013, "Alden", 0, 0, 0, 0, 54, "TX"), (2016, "ALDEN", 0, 5, 0, 0, 54, "CA"), (2015, "ALDEN", 0, 0, 9, 9, 54, "CA"), (2010, "INC", 1, 1, 0, 0, 54, "CA")], PETITION
+    )
+    filings = spark.createDataFrame([(1, "alden", 2012), (2, "alden", 2015), (3, "alden", 2016), (4, "alden", 2030), (5, "alden", None), (6, "", 2015)], "line_id long, employer string, year int")
+    found = {r.line_id: (r.rate_year, r.approvals, r.denials, r.approval_rate) for r in W.latest_rate(filings, petitions).collect()}
+    none = (None,) * 4
+    assert found == {1: none, 2: (2013, 3, 1, 0.75), 3: (2016, 0, 5, 0.0), 4: (2016, 0, 5, 0.0), 5: none, 6: none}
+
+
+def test_frequent_label_sets_equal_counting_all_subsets(spark):
+    # Postings made up for the test.
+    texts = ["Python and SQL", "Python, SQL, Java", "Java", "Python AWS SQL", "nothing", "AWS docker", "Python", "SQL"]
+    decoded = spark.createDataFrame([("t", "c", f"l{i}", t) for i, t in enumerate(texts)] + [("t", "c", "l0", texts[0])], "title string, company string, location string, description string")
+    labels = decoded.distinct().select(F.concat(decode_labels(tag_mask(F.col("description"), LANGUAGES), LANGUAGES), decode_labels(tag_mask(F.col("description"), SKILLS), SKILLS)))
+    counts = Counter(s for (found,) in labels.collect() for k in range(1, len(found) + 1) for s in combinations(found, k))
+    for percent, least in ((1, 2), (25, 2), (26, 3), (38, 4)):
+        sets = PO.frequent_label_sets(decoded, percent=percent).collect()
+        assert {(tuple(r.skills), r.size, r.postings, r.share) for r in sets} == {(s, len(s), n, n / 8) for s, n in counts.items() if n >= least}
+    assert PO.frequent_label_sets(decoded.limit(0)).count() == 0
+
+
+def test_period_users_from_day_sketches(spark):
+    # Users made up for the test: 40 new ones a day, every other one comes back after 8 days.
+    days = [(f"2014-03-{d:02d}", f"u{u}") for d in (1, 2, 9, 28) for u in range(40 * d, 40 * d + 40)] + [("2014-03-09", f"u{u}") for u in range(40, 80, 2)] + [("2014-03-05", "-")]
+    requests = spark.createDataFrame(days * 2, "day string, user_id string").withColumn("day", F.to_date("day"))
+    # Late lines have a sketch of their own.
+    late = requests.where("pmod(hash(user_id), 3) = 0")
+    stored = WL.day_sketches(requests.where("pmod(hash(user_id), 3) != 0")).union(WL.day_sketches(late))
+    found = {str(r.day): (r.users_1, r.users_7, r.users_30) for r in WL.period_users(stored).collect()}
+    exact = {"2014-03-01": (40, 40, 40), "2014-03-02": (40, 80, 80), "2014-03-09": (60, 60, 120), "2014-03-28": (40, 40, 160)}
+    assert found.keys() == exact.keys()
+    for day, numbers in exact.items():
+        assert all(abs(a - b) <= max(1, 0.05 * b) for a, b in zip(found[day], numbers)), (day, found[day])

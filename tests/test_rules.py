@@ -180,3 +180,9 @@ def test_field_count(spark):
 
 def test_java_trim(spark):
     assert column_values(spark, java_trim(F.col("s")), ["\t a b \n", "\x00x\x1f"]) == ["a b", "x"]
+
+
+def test_parentheses_are_deleted_across_line_breaks(spark):
+    name = "Alden (first\nsecond) Works (x)"
+    for key in (join_key, report_key, wage_key):
+        assert column_values(spark, key(F.col("s")), [name]) == ["alden"]

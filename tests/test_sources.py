@@ -17,7 +17,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from laborlens.functions.decode import decode_entities, html_text, unwrap_byte_literal
 from laborlens.plans import wages
 from laborlens.sources.files import scan_csv, scan_delimited, scan_tuple_text, union_batches
-from laborlens.sources.html import html_posting_fields
+from laborlens.sources.html import html_posting_fields, wage_page_filings
 from laborlens.sources.sinks import sink_csv, sink_delimited, sink_text
 
 from helpers import column_values
@@ -122,11 +122,27 @@ def test_posting_description_with_nested_elements(spark):
         '<div id="job-details"><h2>About</h2><span class="x">text</span></div>': "text",
         '<div id="job-details"><p>none</p></div><span>other</span>': None,
         '<p>no details</p>': None,
+        '<div id="job-details"><p><span>no</span></p><span>yes</span></div>': "yes",
+        '<div id="job-details"><div>x</div><br><img src="a"><span>a<br/>b<i>c</i>&amp;</span><span>d</span></div>': "abc&",
+        "<DIV CLASS='x' ID='job-details'><!-- <b> --><SPAN>Loud</SPAN></DIV>": "Loud",
+        '<div id="job-details"><span></span></div>': "",
+        '<div id="job-details"><span>cut off': "cut off",
     }
     df = spark.createDataFrame(list(enumerate(pages)), "page_id BIGINT, html STRING")
     assert [r.description for r in html_posting_fields(df).orderBy("page_id").collect()] == list(pages.values())
     other = '<a data-class="jobs-details-top-card__job-title-link">x</a><a class="jobs-details-top-card__job-title-link">y</a>'
     assert html_posting_fields(spark.createDataFrame([(1, other)], "page_id BIGINT, html STRING")).first().title == "y"
+    nested = '<SPAN class="job-card-search__location x">Oster<span>vale</span>, TX</SPAN> more'
+    assert html_posting_fields(spark.createDataFrame([(1, nested)], "page_id BIGINT, html STRING")).first().location == "Ostervale, TX"
+
+
+def test_wage_pages_in_upper_case_and_fetched_again(spark):
+    # Made-up salary tables for the test.
+    table = "<TABLE><TR><TH>Employer</TH><TH> Base Salary </TH></TR><TR CLASS='r'><TD>{}</TD><TD><A>105,000</A></TD></TR></TABLE>"
+    rows = [(1, "u", datetime.datetime(2020, 4, 1), table.format("Old")), (2, "u", datetime.datetime(2020, 4, 2), table.format("New"))]
+    pages = spark.createDataFrame(rows, "page_id BIGINT, url STRING, fetched_at TIMESTAMP_NTZ, html STRING")
+    found = wage_page_filings(pages).collect()
+    assert [(r.page_id, r.employer, r.base_salary, r.state) for r in found] == [(2, "New", 105000, None)]
 
 
 def test_character_references(spark):

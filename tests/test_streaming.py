@@ -10,7 +10,9 @@ import pyarrow.parquet as pq
 
 from laborlens.plans import logs
 from laborlens.streaming.batches import append_attempt, read_batches
+from laborlens.streaming.daily_users import current_days, run_daily_users_stream
 from laborlens.streaming.devices import read_stream_output, run_device_stream
+from laborlens.streaming.visits import compact_visits, current_visits, run_visit_stream
 from laborlens.streaming.weblog import compact_counts, current_counts, run_request_count_stream
 
 
@@ -88,3 +90,40 @@ def test_streams_without_an_accepted_line_are_empty(spark):
     run_device_stream(spark, f"{work}/in", f"{work}/out", f"{work}/ckpt")
     assert read_stream_output(spark, f"{work}/out").count() == 0
     assert read_stream_output(spark, f"{work}/out", "quarantine").count() == 1
+
+
+# Log lines made up for the test: a late line, one that joins two visits, repeats, an unreadable day.
+LOG_BATCHES = [
+    ["1 - a [01/Mar/2014:10:00:00 +0000] x", "1 - a [01/Mar/2014:11:00:00 +0000] x", "1 - - [01/Mar/2014:11:00:00 +0000] x"],
+    ["1 - b [02/Mar/2014:00:00:00 +0000] x", "1 - a [31/Feb/2014:10:00:00 +0000] x", "1 - - [03/Mar/2014:10:00:00 +0000] x", "short"],
+    ["1 - a [01/Mar/2014:10:30:00 +0000] x", "1 - a [01/Mar/2014:10:30:00 +0000] x", "1 - b [01/Mar/2014:23:45:00 +0000] x"],
+]
+
+
+def _arrive(spark, source, lines, first_id):
+    spark.createDataFrame([(first_id + i, "f", x) for i, x in enumerate(lines)], "line_id bigint, file_name string, line string").write.mode("append").parquet(source)
+
+
+def test_days_and_visits_follow_late_lines(spark):
+    work = tempfile.mkdtemp(prefix="laborlens-test-stream-")
+    days, visits = [], []
+    for i, lines in enumerate(LOG_BATCHES):
+        _arrive(spark, f"{work}/in", lines, 100 * i)
+        for _ in range(2):  # the second run finds nothing new
+            run_daily_users_stream(spark, f"{work}/in", f"{work}/days", f"{work}/days-ckpt", max_files_per_trigger=1)
+            run_visit_stream(spark, f"{work}/in", f"{work}/visits", f"{work}/visits-ckpt", max_files_per_trigger=1)
+        days.append([(str(r.day), r.requests, r.users) for r in current_days(spark, f"{work}/days").orderBy("day").collect()])
+        visits.append(sorted((r.user_id, f"{r.visit_start:%d %H:%M}", f"{r.visit_end:%d %H:%M}", r.requests) for r in current_visits(spark, f"{work}/visits").collect()))
+        compact_visits(spark, f"{work}/visits")
+    assert days[0] == [("2014-03-01", 3, 1)]
+    assert days[-1] == [("2014-03-01", 6, 2), ("2014-03-02", 1, 1), ("2014-03-03", 1, 0)]
+    assert visits[0] == [("a", "01 10:00", "01 10:00", 1), ("a", "01 11:00", "01 11:00", 1)]
+    assert visits[-1] == [("a", "01 10:00", "01 11:00", 4), ("b", "01 23:45", "02 00:00", 2)]
+
+
+def test_live_visits_end_as_the_batch_result(spark, data_root):
+    root = os.path.join(data_root, "sf0.01")
+    work = tempfile.mkdtemp(prefix="laborlens-test-stream-")
+    _split_into_files(os.path.join(root, "weblog.parquet"), f"{work}/in", 5, lambda i: f"{(3 * i) % 5}.parquet")
+    run_visit_stream(spark, f"{work}/in", f"{work}/out", f"{work}/ckpt", max_files_per_trigger=2)
+    assert _rows(current_visits(spark, f"{work}/out")) == _rows(logs.user_visits(spark, root))
