@@ -11,9 +11,11 @@ character of scripts written without spaces.  Two starts of an item whose
 sampled walks turn up in a document at about the same distance place an
 item-sized window, in which the exact edit distance decides.  Sampling is
 repeated, and walks are shortened, until enough of the items are found again
-after as many random edits as the search allows.
+after as many random edits as the search allows.  Short items have walks of
+their own, so that they don't make the search for long ones dearer.
 
-Items too short for walks are found by exact copies of all their words.
+Of the shortest items, where an edit makes another common phrase, only exact
+copies of all their words count.
 """
 
 from __future__ import annotations
@@ -35,17 +37,23 @@ MIN_SIMILARITY = 0.8
 # Share of items to find again at the lowest similarity that counts.
 TARGET_RECALL = 0.95
 TRIAL_ITEMS = 400
-# Steps and number of walks, from the cheapest to the most sensitive.  A step
+# Steps and number of walks, from the cheapest to the most sensitive, and
+# whether they start at every character instead of every word.  A step
 # advances every other time, so a walk covers about half its steps.
-SHAPES = ((32, 2), (32, 3), (32, 4), (28, 3), (28, 4), (24, 4), (20, 4), (20, 6), (16, 6))
-STEPS, WALKS = (max(x) for x in zip(*SHAPES))
+SHAPES = (
+    *((steps, walks, False) for steps, walks in ((32, 2), (32, 3), (32, 4), (28, 3), (28, 4), (24, 4), (20, 4), (20, 6), (16, 6), (12, 6), (8, 6))),
+    (16, 6, True), (8, 6, True),
+)
+STEPS, WALKS = (max(x) for x in list(zip(*SHAPES))[:2])
 SAMPLED = 0.6
 # Items with fewer different walks than this are looked at after a single hit.
 FEW_WALKS = 8
 # Items are searched in blocks of about this many characters.
 BLOCK_CHARS = 8_000_000
-# Shorter items are too short for walks; only exact copies of them are found.
-MIN_ITEM_BYTES = 40
+# Items up to this size are searched apart from longer ones.
+SHORT_ITEM_BYTES = 40
+# Only exact copies of shorter items are found.
+MIN_ITEM_BYTES = 20
 
 _rng = np.random.default_rng(11)
 ADVANCE = _rng.integers(0, 2, (WALKS, STEPS, 256), dtype=np.int64)
@@ -58,13 +66,15 @@ FILTER_BITS = 22
 STARTS_AT_ONCE = 1 << 14
 
 
-def walk_starts(buf: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """Positions of the first byte of every word.
+def walk_starts(buf: np.ndarray, offsets: np.ndarray, dense: bool = False) -> np.ndarray:
+    """Positions of the first byte of every word, or of every character if ``dense``.
 
     Characters of three and more bytes, which hold all scripts written
     without spaces, are starts of their own.
     """
     inside = buf > 0x20
+    if dense:
+        return np.flatnonzero(inside & (buf & 0xC0 != 0x80))
     first = inside.copy()
     first[1:] &= ~inside[:-1]
     begins = offsets[:-1][np.diff(offsets) > 0]
@@ -163,9 +173,9 @@ class ShortItemSearch:
 
     def find(self, texts: pa.Array, found: list[dict[int, float]]) -> None:
         """Add the items that each text holds."""
-        if not self.items:
-            return
         buf, offsets = self._plain(texts)
+        if not self.items or not len(buf):
+            return
         edges, prefix = self._edges(buf, offsets), PrefixHash(buf)
         starts = np.flatnonzero(edges[: max(0, len(buf) - self.shortest + 1)])
         starts = starts[self.present[self._slot(prefix(starts, starts + self.shortest))]]
@@ -184,16 +194,15 @@ class ShortItemSearch:
 
 
 class ItemSearch:
-    """Finds items in texts; items are (id, text) pairs."""
+    """Finds items in texts by walks; items are (id, text) pairs."""
 
-    def __init__(self, items: list[tuple[int, str]], min_similarity: float = MIN_SIMILARITY, shape: tuple[int, int] = SHAPES[0]):
-        self.items = [(i, t) for i, t in items if t and len(t.strip().encode()) >= MIN_ITEM_BYTES]
-        self.short = ShortItemSearch([(i, t) for i, t in items if t and len(t.strip().encode()) < MIN_ITEM_BYTES])
+    def __init__(self, items: list[tuple[int, str]], min_similarity: float, shape: tuple[int, int, bool]):
+        self.items = items
         self.min_similarity = min_similarity
-        self.steps, n_walks = shape
+        self.steps, n_walks, self.dense = shape
         buf, offsets = text_bytes(pa.array([t for _, t in self.items], pa.string()))
         self.sizes = np.diff(offsets)
-        starts = walk_starts(buf, offsets)
+        starts = walk_starts(buf, offsets, self.dense)
         item = np.searchsorted(offsets, starts, side="right") - 1
         padded = np.concatenate([_LOWER[buf], np.zeros(STEPS, np.uint8)])
         self.tables, fewest = [], np.full(len(self.items), len(buf))
@@ -211,20 +220,16 @@ class ItemSearch:
             self.tables.append((present, hashes[order], item[order], (starts - offsets[item])[order]))
         self.single = fewest < FEW_WALKS
 
-    def find(self, texts: pa.Array) -> list[dict[int, float]]:
-        """For every text, the similarity of each item that it holds."""
+    def find(self, texts: pa.Array, found: list[dict[int, float]]) -> None:
+        """Add the similarity of the items that each text holds."""
         buf, offsets = text_bytes(texts)
-        found: list[dict[int, float]] = [{} for _ in range(len(texts))]
         if len(buf) and self.tables:
             for row, item, begin in zip(*(x.tolist() for x in self._windows(buf, offsets))):
                 self._verify(buf, offsets, row, item, begin, found[row])
-        if len(buf):
-            self.short.find(texts, found)
-        return found
 
     def _windows(self, buf: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Row, item and begin of the places where an item may stand."""
-        starts = walk_starts(buf, offsets)
+        starts = walk_starts(buf, offsets, self.dense)
         padded = np.concatenate([_LOWER[buf], np.zeros(STEPS, np.uint8)])
         hits = []
         for which, (present, hashes, items, places) in enumerate(self.tables):
@@ -273,17 +278,35 @@ def with_edits(text: str, n: int, rng: np.random.Generator) -> str:
     return "".join(chars)
 
 
-def walk_shape(items: list[tuple[int, str]], min_similarity: float = MIN_SIMILARITY) -> tuple[int, int]:
-    """Steps and number of walks that find TARGET_RECALL of the items after the most edits allowed."""
+def walk_shape(items: list[tuple[int, str]], min_similarity: float = MIN_SIMILARITY) -> tuple[int, int, bool]:
+    """The cheapest shape that finds TARGET_RECALL of the items after the most edits allowed."""
     rng = np.random.default_rng(12)
-    texts = sorted({t for _, t in items if t and len(t.strip().encode()) >= MIN_ITEM_BYTES})
+    texts = sorted({t for _, t in items})
     texts = [texts[i] for i in sorted(rng.permutation(len(texts))[:TRIAL_ITEMS])]
-    edited = pa.array([with_edits(t, int(len(t) * (1 - min_similarity)), rng) for t in texts], pa.string())
+    # Few items are edited several times, so that one of them doesn't decide.
+    trials = [i for _ in range(1 + TRIAL_ITEMS // 4 // len(texts)) for i in range(len(texts))]
+    edited = pa.array([with_edits(texts[i], int(len(texts[i]) * (1 - min_similarity)), rng) for i in trials], pa.string())
+    recall = 0.0
     for shape in SHAPES:
-        found = ItemSearch(list(enumerate(texts)), min_similarity, shape).find(edited)
-        if sum(i in f for i, f in enumerate(found)) >= TARGET_RECALL * len(texts):
-            break
-    return shape
+        found: list[dict[int, float]] = [{} for _ in trials]
+        ItemSearch(list(enumerate(texts)), min_similarity, shape).find(edited, found)
+        recall = sum(i in f for i, f in zip(trials, found)) / len(trials)
+        if recall >= TARGET_RECALL:
+            return shape
+    raise ValueError(f"edited items are found with a recall of {recall:.2f}, {TARGET_RECALL} is needed; raise min_similarity")
+
+
+class BlockSearch:
+    """Finds items of all sizes; built once, and used by every task."""
+
+    def __init__(self, items: list[tuple[int, str]], min_similarity: float):
+        sizes = {i: len(t.strip().encode()) for i, (_, t) in enumerate(items)}
+        parts = [[items[i] for i, n in sizes.items() if low <= n < high] for low, high in ((MIN_ITEM_BYTES, SHORT_ITEM_BYTES), (SHORT_ITEM_BYTES, np.inf))]
+        self.exact = [items[i] for i, n in sizes.items() if n < MIN_ITEM_BYTES]
+        self.walked = [(part, min_similarity, walk_shape(part, min_similarity)) for part in parts if part]
+
+    def finders(self) -> list[ItemSearch | ShortItemSearch]:
+        return [ShortItemSearch(self.exact), *(ItemSearch(*x) for x in self.walked)]
 
 
 def item_blocks(items: DataFrame) -> list[list[tuple[int, str]]]:
@@ -300,7 +323,8 @@ def find_items(docs: DataFrame, items: DataFrame, min_similarity: float = MIN_SI
 
     An item is found where some part of the text has an edit distance of at
     most ``1 - min_similarity`` of the item's length, without regard to case.
-    Of items under MIN_ITEM_BYTES only exact copies count.  Null and empty
+    Of items under MIN_ITEM_BYTES only exact copies count.  A ValueError says
+    that no setting of the search finds enough of the edited items.  Null and empty
     texts hold nothing, and an item with several texts counts once with the
     best one.  An input column named ``found_items`` is replaced; every row and
     all other columns are kept.
@@ -311,14 +335,17 @@ def find_items(docs: DataFrame, items: DataFrame, min_similarity: float = MIN_SI
     names = docs.columns
 
     def searched(block: list[tuple[int, str]]):
-        shape = walk_shape(block, min_similarity)
+        plan = BlockSearch(block, min_similarity)
 
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            finder = ItemSearch(block, min_similarity, shape)
+            finders = plan.finders()
             for batch in batches:
                 for rows in text_slices(batch, "text"):
                     before = rows["found_items"].to_pylist()
-                    new = [[{"item_id": i, "similarity": s} for i, s in sorted(f.items())] for f in finder.find(rows["text"])]
+                    found: list[dict[int, float]] = [{} for _ in range(len(rows))]
+                    for finder in finders:
+                        finder.find(rows["text"], found)
+                    new = [[{"item_id": i, "similarity": s} for i, s in sorted(f.items())] for f in found]
                     merged = pa.array([a + b for a, b in zip(before, new)], arrow_kind)
                     yield pa.RecordBatch.from_arrays([merged if n == "found_items" else rows[n] for n in names], names)
 

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
+PRIME = 2**31 - 1
+PRIME_BASE = 1_284_865_837
 # A random value per byte keeps byte arithmetic out of the hashes.
 BYTE_VALUE = np.random.default_rng(20240607).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -28,14 +32,38 @@ def powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(out, dtype=np.uint64)
 
 
+@lru_cache(maxsize=4)
+def prime_powers(base: int, n: int) -> np.ndarray:
+    """base**0 ... base**(n-1), modulo PRIME."""
+    out = np.ones(n, np.uint64)
+    size = 1
+    while size < n:
+        end = min(2 * size, n)
+        out[size:end] = out[: end - size] * np.uint64(pow(base, size, PRIME)) % np.uint64(PRIME)
+        size = end
+    return out
+
+
 class PrefixHash:
-    """Polynomial hashes of any substrings of a byte buffer, from one pass over it."""
+    """Polynomial hashes of any substrings of a byte buffer, from one pass over it.
+
+    Modulo 2**64 alone, some strings collide under every base (those built by
+    repeated swapping of two parts), so a second polynomial modulo a prime is
+    mixed in.
+    """
 
     def __init__(self, buf: np.ndarray):
-        self.prefix = np.zeros(len(buf) + 1, np.uint64)
-        np.cumsum(BYTE_VALUE[buf] * powers(BASE, len(buf)), out=self.prefix[1:])
-        self.inverse = powers(BASE_INVERSE, len(buf) + 1)
+        n = len(buf)
+        size = 1 << n.bit_length()
+        self.prefix, self.second = np.zeros((2, n + 1), np.uint64)
+        np.cumsum(BYTE_VALUE[buf] * powers(BASE, n), out=self.prefix[1:])
+        self.inverse = powers(BASE_INVERSE, n + 1)
+        # Sums of products below the prime stay far from the end of the range.
+        np.cumsum((BYTE_VALUE % np.uint64(PRIME))[buf] * prime_powers(PRIME_BASE, size)[:n] % np.uint64(PRIME), out=self.second[1:])
+        self.second_inverse = prime_powers(pow(PRIME_BASE, -1, PRIME), size)
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of buf[start:end]; equal strings have equal hashes wherever they stand."""
-        return mix((self.prefix[ends] - self.prefix[starts]) * self.inverse[starts] + (ends - starts).astype(np.uint64))
+        second = (self.second[ends] - self.second[starts]) % np.uint64(PRIME) * self.second_inverse[starts] % np.uint64(PRIME)
+        second = (second << np.uint64(32)) + (ends - starts).astype(np.uint64)
+        return mix((self.prefix[ends] - self.prefix[starts]) * self.inverse[starts] + mix(second))

@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 from laborlens.llm.storage import documents, spread_sample
 
 UNDETERMINED = "und"
-LETTER = re.compile(r"[^\W\d_]")
 NO_LETTERS = re.compile(r"[\W\d_]+")
 
 # The dictionaries are fitted on at most this many documents per language,
@@ -49,6 +48,11 @@ def sample_texts(labelled: DataFrame) -> dict[str, str]:
     return {lang: "\n".join(texts) for lang, texts in found.items()}
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text has a letter; signs for numbers such as ½ are none."""
+    return any(m[0].isalpha() for m in re.finditer(r"[^\W\d_]", text))
+
+
 def letters(text: str) -> bytes:
     """Lower-case words with single spaces; digits and marks say nothing about the language."""
     return NO_LETTERS.sub(" ", text.lower()).encode()
@@ -68,7 +72,7 @@ class CompressionClassifier:
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The language and the share by which the runner-up is larger, from 0 to 1."""
-        if not text or not self.languages or not LETTER.search(text):
+        if not text or not self.languages or not has_letter(text):
             return UNDETERMINED, 0.0
         data = letters(text)
         blocks = [data[i : i + BLOCK_BYTES] for i in range(0, len(data), BLOCK_BYTES)]

@@ -25,6 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -102,10 +103,19 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             prefix = PrefixHash(buf)
             row, seed, first, last = seed_runs(buf, offsets, prefix)
             seeds = prefix(seed, seed + SEED)
-            columns = (seeds >> np.uint64(32)).astype(np.uint32), prefix(first, last + MATCH), ids[row], (first - offsets[row]).astype(np.uint32), (last - first + 1).astype(np.uint8)
-            yield from deal((seeds % buckets).astype(np.int64), *columns).to_batches()
+            content, doc, at, count = prefix(first, last + MATCH), ids[row], first - offsets[row], last - first + 1
+            # Of equal runs in a slice only the first is exchanged; the others repeat it.
+            order, repeated = not_first(content, doc, at)
+            again, new = order[repeated], order[~repeated]
+            marks = to_documents(doc[again], at[again], count[again], np.ones(len(again)))
+            yield from marks.set_column(0, "bucket", pc.add(marks["bucket"], n_buckets)).cast(marks.schema).to_batches()
+            columns = (seeds >> np.uint64(32)).astype(np.uint32), content, doc, at.astype(np.uint32), count.astype(np.uint8)
+            yield from deal((seeds[new] % buckets).astype(np.int64), *(c[new] for c in columns)).to_batches()
 
     def compare_runs(table: pa.Table) -> pa.Table:
+        bucket = table["bucket"][0].as_py()
+        if bucket >= n_buckets:  # marks on their way to the documents
+            return table.set_column(0, "bucket", pa.array([bucket - n_buckets] * len(table), pa.int32()))
         seed, content, doc, first, count = gathered(table, "u4", "u8", "i8", "u4", "u1")
         order, repeated = not_first(content, doc, first)
         seed, content, doc, first, count = (x[order] for x in (seed, content, doc, first, count))

@@ -374,3 +374,34 @@ def test_selector_learns_from_texts_that_hold_loose_forms():
         text = f"{cue} {value} now"
         assert selector.select(text, []) == [(kind, len(cue) + 1, len(cue) + 1 + len(value))]
     assert selector.select("serial 00:1b:44:11:3a:b7:0c:2d of the order", []) == []
+
+
+def test_texts_of_swapped_parts_keep_apart(spark):
+    # Made up: each step appends the text with its two letters swapped, on which polynomials modulo 2**64 collide.
+    a, b = "a", "b"
+    for _ in range(11):
+        a, b = a + b, b + a
+    docs = spark.createDataFrame([(1, a), (2, b), (3, a)], "doc_id long, text string")
+    assert {r["doc_id"]: r["component_id"] for r in similar_documents(docs).collect()} == {1: 1, 2: 2, 3: 1}
+
+
+def test_short_items_are_found_after_edits(spark):
+    rnd = random.Random(17)
+    # Made-up questions of 25 to 39 bytes; a fifth of the characters may change.
+    items = [(i, (prose(rnd, 9)[: rnd.randrange(25, 39)]).strip() + "?") for i in range(200)]
+    docs = []
+    for i, text in items:
+        chars = list(text)
+        for at in rnd.sample(range(len(chars)), len(chars) // 6):
+            chars[at] = rnd.choice("xyz")
+        docs.append((i, f"{prose(rnd, 30)} {''.join(chars)} {prose(rnd, 30)}"))
+    clean = [(1000 + i, prose(rnd, 60)) for i in range(100)]
+    found = find_items(spark.createDataFrame(docs + clean, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sum(r["doc_id"] in [x["item_id"] for x in r["found_items"]] for r in found) >= 180
+    assert not any(r["found_items"] for r in found if r["doc_id"] >= 1000)
+
+
+def test_number_signs_are_no_letters(spark):
+    docs = spark.createDataFrame([(1, "½ 12"), (2, "½ a")], "doc_id long, text string")
+    samples = {"en": "the house and the garden", "de": "das Haus und der Garten"}
+    assert {r["doc_id"]: r["lang_pred"] == "und" for r in identify_languages(docs, samples).collect()} == {1: True, 2: False}
