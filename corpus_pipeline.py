@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from laborlens.llm.contamination import find_items
+from laborlens.llm.contamination import MIN_ITEM_BYTES, find_items
 from laborlens.llm.packing import packed_documents
 from laborlens.llm.personal_data import find_personal_data, fit_selector
 from laborlens.llm.quality import assess_documents
@@ -50,8 +50,12 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a benchmark passage."""
-    items = spark.read.parquet(table_path(sf_dir, "benchmark"))
+    """Drop documents that hold a benchmark passage.
+
+    Items too short to be searched with edits, such as a single word, stand in
+    many texts by chance and drop none.
+    """
+    items = spark.read.parquet(table_path(sf_dir, "benchmark")).where(F.octet_length(F.trim("text")) >= MIN_ITEM_BYTES)
     return find_items(docs, items).where(F.size("found_items") == 0).select(docs.columns)
 
 
