@@ -1,8 +1,9 @@
 """Line-first text cleaning with document-level quality rules.
 
 Every line is judged on its own: navigation and symbol litter, shouted
-punctuation, lines of boilerplate phrases, repeated lines and unpunctuated fragments
-go.  A document that loses too much of its text that way is rejected as a
+punctuation and lines of boilerplate phrases go, and so do menus, which are
+runs of short lines without punctuation.  A short line apart from them may be a
+heading and stays, as do blank and repeated lines: verses and code need them.  A document that loses too much of its text that way is rejected as a
 whole, as is one that fails the base rules (too short, or mostly made of
 repeated three-word windows).  Everything is Spark SQL expressions over one
 row at a time, so the job is a single scan without a shuffle.
@@ -10,6 +11,9 @@ row at a time, so the job is a single scan without a shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_, or_
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,16 +29,29 @@ MIN_KEPT_SHARE = 0.5
 
 # A line with more symbols or doubled marks than this per word is litter.
 MAX_MARKS_PER_WORD = 0.3
-# Lines below this many words must end like a sentence.
+# Lines below this many words that don't end like a sentence are a menu if this
+# many follow each other.
 FRAGMENT_WORDS = 4
+MENU_LINES = 3
 SENTENCE_END = r"[.!?:;…。！？][\"'”’»)\]]*\s*$"
 # A line goes if boilerplate phrases make up this share of its words; an
 # article may mention one.
 MIN_BOILERPLATE_SHARE = 0.3
-BOILERPLATE = (
-    r"(?i)\b(?:all rights reserved|privacy policy|terms of (?:use|service)|accept (?:all )?cookies|cookie policy"
-    r"|enable javascript|skip to (?:main )?content|subscribe to our newsletter|click here to|sign in to continue)\b"
+BOILERPLATE_PHRASES = (
+    # English
+    "all rights reserved", "privacy policy", "terms of (?:use|service)", "accept (?:all )?cookies", "cookie policy", "enable javascript",
+    "skip to (?:main )?content", "subscribe to our newsletter", "click here to", "sign in to continue",
+    # German
+    "alle rechte vorbehalten", "datenschutzerklärung", "allgemeine geschäftsbedingungen", "(?:alle )?cookies akzeptieren", "cookie-richtlinie",
+    "javascript aktivieren", "zum inhalt springen", "newsletter abonnieren", "hier klicken", "nutzungsbedingungen",
+    # French
+    "tous droits réservés", "politique de confidentialité", "conditions (?:générales )?d'utilisation", "accepter (?:tous )?les cookies",
+    "politique (?:relative aux|de) cookies", "activer javascript", "aller au contenu", "abonnez-vous à notre newsletter", "cliquez ici", "mentions légales",
+    # Spanish
+    "todos los derechos reservados", "política de privacidad", "(?:términos y )?condiciones de uso", "aceptar (?:todas )?las cookies",
+    "política de cookies", "activar? javascript", "saltar al contenido", "suscríbete a nuestro boletín", "haga clic aquí", "aviso legal",
 )
+BOILERPLATE = rf"(?iu)(?<!\p{{L}})(?:{'|'.join(BOILERPLATE_PHRASES)})(?!\p{{L}})"
 
 
 def split_words(text: Column) -> Column:
@@ -79,16 +96,29 @@ def repeated_words(words: Column) -> Column:
     return F.coalesce(covered, F.lit(0)).cast("bigint")
 
 
-def line_passes(line: Column) -> Column:
-    """Whether a line is prose worth keeping; blank lines always are."""
+def _judged(line: Column) -> Column:
+    """A line with what it looks like: ``fails`` on its own, or ``short`` like an entry of a menu."""
     n_words = F.size(F.split(line, " "))
     marks = F.length(line) - F.length(F.regexp_replace(line, r"[#*$%&|<>]+|!{2,}|\?{2,}|\.{4,}", ""))
     litter = marks > n_words * MAX_MARKS_PER_WORD
-    fragment = (n_words < FRAGMENT_WORDS) & (n_words > 1) & ~line.rlike(SENTENCE_END)
+    short = (n_words < FRAGMENT_WORDS) & (n_words > 1) & ~line.rlike(SENTENCE_END)
     phrases = F.array_join(F.regexp_extract_all(line, F.lit(BOILERPLATE), F.lit(0)), " ")
     boilerplate = line.rlike(BOILERPLATE) & (F.size(F.split(phrases, " ")) >= n_words * MIN_BOILERPLATE_SHARE)
-    blank = ~line.rlike(r"[^\x20\x09-\x0D]")
-    return blank | ~(litter | fragment | boilerplate)
+    worded = line.rlike(r"[^\x20\x09-\x0D]")
+    return F.struct(line.alias("line"), (worded & (litter | boilerplate)).alias("fails"), (worded & short).alias("short"))
+
+
+def passing_lines(lines: Column) -> Column:
+    """The lines worth keeping, in order."""
+
+    def kept(judged: Column) -> Column:
+        def in_menu(i: Column) -> Column:
+            runs = [[F.coalesce(F.get(judged, i + k + first)["short"], F.lit(False)) for k in range(MENU_LINES)] for first in range(1 - MENU_LINES, 1)]
+            return reduce(or_, [reduce(and_, run) for run in runs])
+
+        return F.transform(F.filter(judged, lambda x, i: ~x["fails"] & ~(x["short"] & in_menu(i))), lambda x: x["line"])
+
+    return bind(F.transform(lines, _judged), kept)
 
 
 def assess_documents(
@@ -108,10 +138,7 @@ def assess_documents(
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.split(text, "\n", -1)
     worded = F.filter(lines, lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    passing = F.filter(F.array_distinct(lines), line_passes)
-    parts = docs.withColumns({"n_words": split_words(text), "n_dup_lines": worded, "clean_text": passing})
-    # A line that repeats an earlier one goes with the failures, so the first
-    # occurrences that pass are the cleaned text.
+    parts = docs.withColumns({"n_words": split_words(text), "n_dup_lines": worded, "clean_text": passing_lines(lines)})
     measured = parts.withColumns(
         {
             "n_words": F.size("n_words").cast("bigint"),

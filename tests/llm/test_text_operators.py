@@ -405,3 +405,20 @@ def test_number_signs_are_no_letters(spark):
     docs = spark.createDataFrame([(1, "½ 12"), (2, "½ a")], "doc_id long, text string")
     samples = {"en": "the house and the garden", "de": "das Haus und der Garten"}
     assert {r["doc_id"]: r["lang_pred"] == "und" for r in identify_languages(docs, samples).collect()} == {1: True, 2: False}
+
+
+def test_cleaning_keeps_the_shape_of_texts(spark):
+    rnd = random.Random(18)
+    verse = [prose(rnd, 9) + "." for _ in range(4)]
+    # Made up: paragraphs and a refrain, code with repeated brackets, a heading, and menus and notices in four languages.
+    poem = "\n\n".join([verse[0], verse[1], verse[2], verse[1], verse[3]] * 2)
+    code = "\n".join(f"def f{i}(a, b, c, d, e) {{\n    return {prose(rnd, 6)};\n}}" for i in range(9))
+    article = f"Early life\n{prose(rnd, 60)}.\n\nLater years\n\n{prose(rnd, 60)}."
+    notices = [
+        "All rights reserved. Privacy policy.", "Alle Rechte vorbehalten. Datenschutzerklärung", "Tous droits réservés. Mentions légales", "Todos los derechos reservados. Aviso legal"
+    ]
+    menu = "About us\nOur team\nContact us\nMy account"
+    texts = [poem, code, article, "\n".join([menu, "", article, *notices])]
+    rows = {r["doc_id"]: r for r in assess_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [rows[i]["clean_text"] for i in range(4)] == [poem, code, article, f"\n{article}"]
+    assert rows[2]["kept"] and rows[3]["kept"]
