@@ -5,6 +5,10 @@ cleaning, one document per group of near copies, removal of documents that
 hold benchmark passages, redaction of personal data, and packing into token
 sequences.  ``run`` writes every stage as Parquet in the shared folder and
 goes on from the written table.
+
+A null text fails the cleaning; the later stages keep it and find nothing in
+it.  Stages take an empty table, and all but the last return the columns they
+were given, whatever their names.
 """
 
 from __future__ import annotations
@@ -21,8 +25,14 @@ from laborlens.llm.storage import documents, written
 from laborlens.sources.tables import table_path
 
 
-def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """The given columns, with ``n_chars`` brought in line with a changed text."""
+def _packed(docs: DataFrame) -> DataFrame:
+    """The text beside all other columns in one, so that no result takes the name of a column."""
+    return docs.select("text", F.struct(*[c for c in docs.columns if c != "text"]).alias("others"))
+
+
+def _unpacked(found: DataFrame, columns: list[str]) -> DataFrame:
+    """The columns of documents again, with ``n_chars`` in line with a changed text."""
+    docs = found.select("text", "others.*")
     if "n_chars" in columns:
         docs = docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return docs.select(columns)
@@ -30,8 +40,8 @@ def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
 
 def clean_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop failing lines, and documents that fail the rules or lose too much text."""
-    kept = assess_documents(docs).where("kept")
-    return _with_text(kept.withColumn("text", F.col("clean_text")), docs.columns)
+    kept = assess_documents(_packed(docs)).where("kept")
+    return _unpacked(kept.select(F.col("clean_text").alias("text"), "others"), docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,12 +66,13 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     many texts by chance and drop none.
     """
     items = spark.read.parquet(table_path(sf_dir, "benchmark")).where(F.octet_length(F.trim("text")) >= MIN_ITEM_BYTES)
-    return find_items(docs, items).where(F.size("found_items") == 0).select(docs.columns)
+    clean = find_items(_packed(docs), items).where(F.size("found_items") == 0)
+    return clean.select("text", "others.*").select(docs.columns)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data in texts by its kind."""
-    return _with_text(find_personal_data(docs, fit_selector(docs), redact=True), docs.columns)
+    return _unpacked(find_personal_data(_packed(docs), fit_selector(docs), redact=True), docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
