@@ -351,3 +351,32 @@ def near_matches(clean: DataFrame, min_length: int = 8) -> DataFrame:
         F.when(first, F.col("m")).otherwise(F.col("n")).alias("approvals_a"),
         F.when(first, F.col("n")).otherwise(F.col("m")).alias("approvals_b"),
     )
+
+
+def rate_drivers(clean: DataFrame) -> DataFrame:
+    """What moved the overall approval rate from one year to the next.
+
+    For every industry, state and brand-merged employer, ``rate_effect`` is the
+    part due to its own approval rate and ``mix_effect`` the part due to its
+    share of all decisions.  Over the values of a dimension both add up to the
+    change of the overall rate.
+    """
+    yearly = clean.groupBy("naics", "state", "employer", "fiscal_year").agg(
+        F.sum("initial_approvals").alias("a"), F.sum(F.col("initial_approvals") + F.col("initial_denials")).alias("d")
+    )
+    values = {"naics": F.col("naics").cast("string"), "state": F.col("state"), "employer": brand_key(report_key(F.col("employer"))), "": F.lit("")}
+    dimensions = F.array(*[F.struct(F.lit(k).alias("dimension"), v.alias("value")) for k, v in values.items()])
+    sums = yearly.select(F.inline(dimensions), "fiscal_year", "a", "d").groupBy("dimension", "value", "fiscal_year").agg(F.sum("a").alias("a"), F.sum("d").alias("d"))
+    # Each year's sums are the later side of that year and the earlier side of the next.
+    sides = sums.select(
+        "dimension", "value", F.explode(F.array(F.struct("fiscal_year", F.lit(1).alias("side")), F.struct((F.col("fiscal_year") + 1).alias("fiscal_year"), F.lit(0).alias("side")))).alias("at"), "a", "d"
+    )
+    parts = {f"{c}{side}": F.coalesce(F.sum(F.when(F.col("at.side") == side, F.col(c))), F.lit(0)).cast("double") for c in "ad" for side in (0, 1)}
+    pairs = sides.groupBy("dimension", "value", F.col("at.fiscal_year").alias("fiscal_year")).agg(*[v.alias(k) for k, v in parts.items()])
+    overall = pairs.where("dimension = '' and d0 > 0 and d1 > 0").select("fiscal_year", *[F.col(k).alias(f"all_{k}") for k in parts])
+    compared = pairs.where("dimension != '' and d0 + d1 > 0").join(overall, "fiscal_year")
+    rates = compared.selectExpr(
+        "dimension", "value", "fiscal_year", "coalesce(try_divide(a0, d0), a1 / nullif(d1, 0)) as r0", "coalesce(try_divide(a1, d1), a0 / nullif(d0, 0)) as r1",
+        "d0 / all_d0 as s0", "d1 / all_d1 as s1", "all_a0 / all_d0 + all_a1 / all_d1 as both",
+    )
+    return rates.selectExpr("dimension", "value", "fiscal_year", "(r1 - r0) * (s0 + s1) / 2 as rate_effect", "(s1 - s0) * (r0 + r1 - both) / 2 as mix_effect")

@@ -150,3 +150,36 @@ def frequent_label_sets(decoded: DataFrame, dictionaries: Sequence[tuple[Tag, ..
         F.transform(F.array_sort("items"), lambda p: F.get(names, p)).alias("skills"), F.size("items").alias("size"),
         F.col("freq").alias("postings"), (F.col("freq") / F.lit(float(max(n, 1)))).alias("share"),
     )
+
+
+WORD = r"[\p{L}\p{Nd}+#]+"
+# Log-likelihood ratios from here on are unlikely by chance (5%, one degree of freedom).
+MIN_SCORE = 3.84
+
+
+def distinctive_words(decoded: DataFrame, min_score: float = MIN_SCORE) -> DataFrame:
+    """Words that a larger share of a role's postings has than of all others.
+
+    Each distinct posting counts a word once.  The score is the log-likelihood
+    ratio of the four counts of postings inside and outside the role, with and
+    without the word.  Counts per role and word are all that is compared.
+    """
+    once = decoded.select(*POSTING_TEXT_COLUMNS).distinct()
+    words = F.array_distinct(F.regexp_extract_all(F.lower("description"), F.lit(WORD), F.lit(0)))
+    # The empty word stands for all postings.
+    listed = once.select(classify_posting_title(F.col("title")).alias("role"), F.explode(F.concat(F.array(F.lit("")), F.coalesce(words, F.array().cast("array<string>")))).alias("word"))
+    counts = listed.groupBy("role", "word").agg(F.count("*").alias("postings"))
+    roles = counts.where("word = ''").select(F.coalesce("role", F.lit("\u0000")).alias("key"), F.col("postings").alias("role_size"))
+    totals = counts.groupBy("word").agg(F.sum("postings").alias("with"))
+    size = totals.where("word = ''").select(F.lit(True).alias("all"), F.col("with").alias("size"))
+    table = counts.where("word != ''").withColumns({"key": F.coalesce("role", F.lit("\u0000")), "all": F.lit(True)})
+    table = table.join(roles, "key").join(totals, "word").join(size, "all").withColumn("others", F.col("with") - F.col("postings"))
+    rest, without = F.col("size") - F.col("role_size"), F.col("size") - F.col("with")
+    cells = (
+        (F.col("postings"), F.col("role_size"), F.col("with")), (F.col("role_size") - F.col("postings"), F.col("role_size"), without),
+        (F.col("others"), rest, F.col("with")), (rest - F.col("others"), rest, without),
+    )
+    terms = [F.when(o > 0, o * F.ln(o.cast("double") * F.col("size") / (row.cast("double") * column))).otherwise(0.0) for o, row, column in cells]
+    more_often = F.col("postings") * rest > F.col("others") * F.col("role_size")
+    scored = table.where(more_often).select("role", "word", "postings", "others", (2 * (terms[0] + terms[1] + terms[2] + terms[3])).alias("score"))
+    return scored.where(F.col("score") >= min_score)

@@ -28,14 +28,15 @@ from laborlens.functions.titles import align_title
 PAIR_KEYS = ("line_id", "company", "role")
 
 
-def join_wage_skills(wages: DataFrame, profiles: DataFrame) -> DataFrame:
-    """One row per matching (filing, profile) pair with salary and both masks;
-    null or empty employer keys never match."""
+def join_wage_skills(wages: DataFrame, profiles: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per matching (filing, profile) pair with salary, both masks and
+    the filing's columns to ``keep``; null or empty employer keys never match."""
     w = wages.select(
         "line_id",
         matchable_key(join_key(F.col("employer")), "w", F.col("line_id")).alias("employer_key"),
         F.coalesce(align_title(F.col("job_title")), F.lit("\u0000")).alias("title_key"),
         F.col("base_salary").alias("salary"),
+        *keep,
     )
     p = profiles.select(
         "company",
@@ -46,7 +47,7 @@ def join_wage_skills(wages: DataFrame, profiles: DataFrame) -> DataFrame:
         "skill_mask",
     )
     return w.join(p, ["employer_key", "title_key"], "inner").select(
-        "line_id", "company", "role", "salary", "language_mask", "skill_mask"
+        "line_id", "company", "role", "salary", "language_mask", "skill_mask", *keep
     )
 
 
@@ -120,15 +121,18 @@ def language_features(joined: DataFrame, dictionary: tuple[Tag, ...] = LANGUAGES
     )
 
 
-def skill_premiums(joined: DataFrame, wages: DataFrame) -> DataFrame:
-    """How much more filings with a skill pay than others of the same role, state and year.
+# Filings are compared with others of the same role, state and year.
+CELL = ("job_title", "state", "year")
 
-    Salaries are summed per cell and mask first.  A cell counts for a skill if
+
+def skill_premiums(joined: DataFrame) -> DataFrame:
+    """How much more filings with a skill pay than others of the same cell.
+
+    ``joined`` has the columns of a cell beside salary and masks.  Salaries are summed per cell and mask first.  A cell counts for a skill if
     it has filings with and without it, with the weight of those with it.
     """
-    cell = ["job_title", "state", "year"]
-    filings = joined.where(F.col("salary").isNotNull()).join(wages.select("line_id", *cell), "line_id")
-    sums = filings.groupBy(*cell, "language_mask", "skill_mask").agg(
+    cell = list(CELL)
+    sums = joined.where(F.col("salary").isNotNull()).groupBy(*cell, "language_mask", "skill_mask").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("salary").cast("decimal(20,0)")).alias("s")
     )
     # The empty label stands for all filings of a cell.

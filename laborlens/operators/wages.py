@@ -9,6 +9,8 @@ lines can be quarantined and every input line is accounted for.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -268,6 +270,42 @@ def regression_within(pairs: DataFrame, x: str = "salary_median", y: str = "appr
     )
 
 
+# Cumulative probabilities of the Poisson distribution with mean 1.
+POISSON_STEPS = tuple(sum(math.exp(-1) / math.factorial(j) for j in range(k + 1)) for k in range(16))
+MIN_EMPLOYERS = 30
+
+
+def slope_intervals(pairs: DataFrame, draws: int = 1000, seed: int = 11) -> DataFrame:
+    """Per year, the slope of approval rate on median salary with its 95% bootstrap interval.
+
+    Rows of one employer are not independent, so each draw gives all of them one
+    Poisson weight.  Weights come from a hash of year, employer and draw, which
+    makes them the same on any partitioning.  Rows are first reduced to sums per
+    employer, and only those sums are weighted.
+    """
+    x, y = F.col("salary_median").cast("double"), F.col("approval_rate").cast("double")
+    by_employer = pairs.groupBy("year", "employer").agg(
+        F.count("*").alias("n"), F.sum(x).alias("x"), F.sum(y).alias("y"), F.sum(x * x).alias("xx"), F.sum(x * y).alias("xy"), F.min(x).alias("low"), F.max(x).alias("high")
+    )
+    # Draw 0 weighs every employer once: the slope itself.
+    drawn = by_employer.withColumn("draw", F.explode(F.sequence(F.lit(0), F.lit(draws))))
+    uniform = F.shiftrightunsigned(F.xxhash64("year", "employer", "draw", F.lit(seed)), 11) / F.lit(float(1 << 53))
+    weight = F.when(F.col("draw") == 0, 1).otherwise(sum((uniform >= step).cast("int") for step in POISSON_STEPS))
+    weighted = drawn.withColumn("w", weight).where("w > 0")
+    sums = weighted.groupBy("year", "draw").agg(
+        *[F.sum(F.col("w") * F.col(c)).alias(c) for c in ("n", "x", "y", "xx", "xy")], F.min("low").alias("low"), F.max("high").alias("high"), F.count("*").alias("employers")
+    )
+    slope = F.when(F.col("high") > F.col("low"), F.expr("(xy - x * y / n) / (xx - x * x / n)"))
+    slopes = sums.select("year", "draw", "n", "employers", slope.alias("slope"))
+    itself = {c: F.max(F.when(F.col("draw") == 0, F.col(c))) for c in ("n", "employers", "slope")}
+    bounds = F.percentile(F.when(F.col("draw") > 0, F.col("slope")), F.array(F.lit(0.025), F.lit(0.975)))
+    found = slopes.groupBy("year").agg(*[v.alias(k) for k, v in itself.items()], bounds.alias("bounds"))
+    known = F.col("slope").isNotNull() & (F.col("employers") >= MIN_EMPLOYERS)
+    return found.select(
+        "year", F.col("n").cast("bigint").alias("n"), "employers", "slope", *[F.when(known, F.get("bounds", i)).alias(name) for i, name in enumerate(("lower", "upper"))]
+    )
+
+
 STAGES = (
     "raw_wage_lines", "clean_wages", "rejected_wage_lines", "raw_petitions", "clean_petitions",
     "rates", "clean_rates", "medians", "joined", "zero_rate", "kept",

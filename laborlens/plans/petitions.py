@@ -157,3 +157,7 @@ def petition_value_counts(spark: SparkSession, root: str) -> DataFrame:
 
 def employer_near_matches(spark: SparkSession, root: str) -> DataFrame:
     return P.near_matches(petitions_clean(spark, root))
+
+
+def approval_rate_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return P.rate_drivers(petitions_clean(spark, root))

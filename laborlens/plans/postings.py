@@ -104,3 +104,7 @@ def skill_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 def skill_sets_frequent(spark: SparkSession, root: str) -> DataFrame:
     return PO.frequent_label_sets(decode_posting_cells(spark, root))
+
+
+def role_distinctive_terms(spark: SparkSession, root: str) -> DataFrame:
+    return PO.distinctive_words(decode_posting_cells(spark, root))

@@ -85,7 +85,7 @@ def language_importance_holdout(spark: SparkSession, root: str) -> DataFrame:
 
 
 def skill_wage_premium(spark: SparkSession, root: str) -> DataFrame:
-    return WS.skill_premiums(wage_skill_join(spark, root), wage_filings_clean(spark, root))
+    return WS.skill_premiums(WS.join_wage_skills(wage_filings_clean(spark, root), posting_profiles(spark, root), keep=WS.CELL))
 
 
 def employer_overview(spark: SparkSession, root: str) -> DataFrame:

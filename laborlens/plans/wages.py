@@ -128,3 +128,7 @@ def wage_pages_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 def filing_latest_rate(spark: SparkSession, root: str) -> DataFrame:
     return W.latest_rate(wage_filings_clean(spark, root), petitions_clean(spark, root))
+
+
+def wage_rate_slope_interval(spark: SparkSession, root: str) -> DataFrame:
+    return W.slope_intervals(wage_rate_join(spark, root))

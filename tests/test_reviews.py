@@ -107,7 +107,7 @@ def test_skill_premiums(spark):
     joined = spark.createDataFrame([(1, 110, bit, 0), (2, 130, bit, 0), (3, 100, 0, 0), (4, 500, bit, 0), (5, None, 0, 0)],
                                    "line_id long, salary long, language_mask long, skill_mask long")
     cells = spark.createDataFrame([(i, "SWE", None if i < 4 else "NY", 2015) for i in range(1, 6)], "line_id long, job_title string, state string, year int")
-    assert rows(WS.skill_premiums(joined, cells)) == {("Python", 1, 2, 20.0)}
+    assert rows(WS.skill_premiums(joined.join(cells, "line_id"))) == {("Python", 1, 2, 20.0)}
 
 
 def test_employer_overview_keeps_every_source(spark, sf_tiny):
@@ -186,3 +186,53 @@ def test_period_users_from_day_sketches(spark):
     assert found.keys() == exact.keys()
     for day, numbers in exact.items():
         assert all(abs(a - b) <= max(1, 0.05 * b) for a, b in zip(found[day], numbers)), (day, found[day])
+
+
+def test_rate_drivers_add_up_to_the_change(spark, sf_small):
+    clean = petitions.petitions_clean(spark, sf_small)
+    overall = {r.fiscal_year: r.rate for r in clean.groupBy("fiscal_year").agg((F.sum("initial_approvals") / F.sum(F.col("initial_approvals") + F.col("initial_denials"))).alias("rate")).collect()}
+    sums = P.rate_drivers(clean).groupBy("dimension", "fiscal_year").agg(F.sum(F.col("rate_effect") + F.col("mix_effect")).alias("change")).collect()
+    assert {(r.dimension, r.fiscal_year) for r in sums} == {(d, y) for d in ("naics", "state", "employer") for y in overall if y - 1 in overall}
+    for r in sums:
+        assert r.change == pytest.approx(overall[r.fiscal_year] - overall[r.fiscal_year - 1], abs=1e-9)
+
+
+def test_rate_drivers_of_two_states(spark):
+    # Made up: CA keeps its rate and loses share, TX is new; 2018 has no year before it.
+    data = [(2015, "A", 8, 2, 0, 0, 54, "CA"), (2016, "A", 8, 2, 0, 0, 54, "CA"), (2016, "B", 3, 7, 0, 0, 54, "TX"), (2018, "B", 3, 7, 0, 0, 54, "TX")]
+    found = {(r.value, r.fiscal_year): (r.rate_effect, r.mix_effect) for r in P.rate_drivers(spark.createDataFrame(data, PETITION)).where("dimension = 'state'").collect()}
+    assert found.keys() == {("CA", 2016), ("TX", 2016)}
+    assert found["CA", 2016] == pytest.approx((0, -0.5 * (1.6 - 1.35) / 2))
+    assert found["TX", 2016] == pytest.approx((0, 0.5 * (0.6 - 1.35) / 2))
+
+
+def test_distinctive_words(spark):
+    # Postings made up for the test: a word in 10 of 20 postings of one role and in 10 of 80 others.
+    texts = [("data scientist", f"C++ is n{i} {'Spark spark' if i < 10 else ''}") for i in range(20)] + [("web", f"c++ is n{i} {'SPARK' if i < 30 else ''}") for i in range(20, 100)]
+    decoded = spark.createDataFrame([(t, "c", "l", d) for t, d in texts] * 2, "title string, company string, location string, description string")
+    (found,) = PO.distinctive_words(decoded, 5).collect()
+    assert tuple(found)[1:4] == ("spark", 10, 10) and found.score == pytest.approx(12.0713717)
+    assert PO.distinctive_words(decoded.limit(0)).count() == 0
+
+
+def test_slope_intervals_cover_the_spread_between_employers(spark):
+    import numpy as np
+
+    # Made up: 60 employers with ten equal rows each, so the interval is that of 60 points.
+    rng = np.random.default_rng(8)
+    salary = rng.integers(50_000, 150_000, 60)
+    rate = 0.2 + 4e-6 * salary + 0.1 * rng.standard_normal(60)
+    data = [(2015, f"e{i}", int(s), float(r)) for i, (s, r) in enumerate(zip(salary, rate)) for _ in range(10)]
+    data += [(2016, f"e{i}", 70_000, 0.5 + i / 100) for i in range(40)] + [(2017, f"e{i}", 70_000 + i, 0.5) for i in range(29)]
+    pairs = spark.createDataFrame(data, "year int, employer string, salary_median long, approval_rate double")
+    found = {r.year: r for r in W.slope_intervals(pairs).collect()}
+    weights = rng.poisson(1, (20_000, 60)).astype(float)
+    total = weights.sum(axis=1)
+    slopes = (weights @ (salary * rate) - (weights @ salary) * (weights @ rate) / total) / (weights @ (salary.astype(float) ** 2) - (weights @ salary) ** 2 / total)
+    low, high = np.quantile(slopes, (0.025, 0.975))
+    r = found[2015]
+    assert (r.n, r.employers) == (600, 60) and r.slope == pytest.approx(np.polyfit(salary, rate, 1)[0])
+    assert abs(r.lower - low) < 0.15 * (high - low) and abs(r.upper - high) < 0.15 * (high - low)
+    assert (found[2016].slope, found[2016].lower, found[2017].upper) == (None, None, None) and found[2017].slope == pytest.approx(0)
+    again = {r.year: r for r in W.slope_intervals(pairs.repartition(7)).collect()}
+    assert again[2015].lower == pytest.approx(r.lower)
