@@ -43,8 +43,8 @@ CASES = {
     "Qy US": ("qy", "qy", "qy us"),
     "Qyusa": ("qyusa", "qyusa", "qy"),
     "Qy (Zed) Fed (Ged)": ("qy", "qy", "qy"),
-    # Parentheses go only where both stand on one line.
-    "Qy (Zed\nFed)": ("qy (zed\nfed)", "qy (zed\nfed)", "qy (zed\nfed)"),
+    # Everything between goes, line breaks too.
+    "Qy (Zed\nFed)": ("qy", "qy", "qy"),
 }
 
 
