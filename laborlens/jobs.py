@@ -29,6 +29,7 @@ from laborlens.operators import models as M
 from laborlens.operators import petitions as P
 from laborlens.operators import postings as PO
 from laborlens.operators import profiling as R
+from laborlens.operators import salary_model as S
 from laborlens.operators import wage_skills as WS
 from laborlens.operators import wages as W
 from laborlens.operators import weblog as WL
@@ -211,6 +212,19 @@ def load_raw_files(spark: SparkSession, root: str, out: str) -> None:
         write_table(loaders.get(table, load_lines)(spark, f"{root}/{table}"), table_path(out, table), mode="errorifexists")
 
 
+def salary_forecast(spark: SparkSession, root: str, out: str) -> None:
+    """Expected salaries of the latest year's filings, the model behind them and its mean error.
+
+    The model can be read again and applied to later filings with ``estimate_salaries``.
+    """
+    filings = W.titled_salaries(read_table(spark, root, WAGE_LINES))
+    counts = _stage(spark, S.salary_counts(filings), f"{out}/salary_counts")
+    latest = filings.agg(F.max("year")).first()[0]
+    model = _stage(spark, S.fit_salaries(counts, latest or 0), f"{out}/model")
+    estimated = _stage(spark, S.estimate_salaries(filings.where(F.col("year") == latest), model), f"{out}/estimates")
+    sink_csv(S.salary_errors(estimated), f"{out}/errors", single_file=True)
+
+
 JOBS = {
     "load_raw_files": load_raw_files,
     "petition_reports": petition_reports,
@@ -221,6 +235,7 @@ JOBS = {
     "language_model": language_model,
     "wage_page_ingest": wage_page_ingest,
     "log_reports": log_reports,
+    "salary_forecast": salary_forecast,
 }
 
 

@@ -66,6 +66,13 @@ def clean_wages(lines: DataFrame) -> DataFrame:
     )
 
 
+def titled_salaries(lines: DataFrame) -> DataFrame:
+    """Raw title, year and salary of every accepted line."""
+    return parse_wage_lines(lines).where(F.col("accepted")).select(
+        "line_id", F.col("raw_title").alias("title"), F.col("raw_year").try_cast("int").alias("year"), all_digits_to_long(F.col("raw_salary")).alias("salary")
+    )
+
+
 def rejected_wage_lines(lines: DataFrame) -> DataFrame:
     """Lines that cleaning rejects, with reason (header or field_count) and
     their field count."""

@@ -12,6 +12,7 @@ counts, so no task ever gathers a heavy user's raw rows.
 
 from __future__ import annotations
 
+from pyspark.ml.fpm import PrefixSpan
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -119,16 +120,20 @@ def dated_requests(lines: DataFrame) -> DataFrame:
     return parsed.select(request_day(F.col("line")).alias("day"), "user_id").where(F.col("day").isNotNull())
 
 
+def number_visits(parts: DataFrame, keys: list[str], gap: str) -> DataFrame:
+    """Number the visits that the rows (visit_start, visit_end) of equal ``keys`` form, as ``_visit``."""
+    order = Window.partitionBy(*keys).orderBy("visit_start", "visit_end")
+    before = order.rowsBetween(Window.unboundedPreceding, -1)
+    new = F.col("visit_start") > F.max("visit_end").over(before) + F.expr(f"INTERVAL {gap}")
+    return parts.withColumn("_new", F.coalesce(new, F.lit(True)).cast("int")).withColumn("_visit", F.sum("_new").over(order))
+
+
 def merge_visits(parts: DataFrame, keys: list[str], gap: str) -> DataFrame:
     """Merge (visit_start, visit_end, requests) rows of equal ``keys`` that are at most ``gap`` apart.
 
     Rows may overlap, and rows that were merged before can be merged again
     with others."""
-    order = Window.partitionBy(*keys).orderBy("visit_start", "visit_end")
-    before = order.rowsBetween(Window.unboundedPreceding, -1)
-    new = F.col("visit_start") > F.max("visit_end").over(before) + F.expr(f"INTERVAL {gap}")
-    numbered = parts.withColumn("_new", F.coalesce(new, F.lit(True)).cast("int")).withColumn("_visit", F.sum("_new").over(order))
-    return numbered.groupBy(*keys, "_visit").agg(
+    return number_visits(parts, keys, gap).groupBy(*keys, "_visit").agg(
         F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"), F.sum("requests").alias("requests")
     ).drop("_visit")
 
@@ -151,6 +156,47 @@ def user_visits(lines: DataFrame, gap: str = "30 MINUTES") -> DataFrame:
     return merge_visits(daily_visits(lines, gap), ["user_id"], gap)
 
 
+def requested_page(line: Column) -> Column:
+    """The second part of the quoted request; null without one."""
+    request = F.regexp_extract(line, r'^[^"]*"([^"]*)"', 1)
+    return F.nullif(F.get(F.split(request, " ", -1), 1), F.lit(""))
+
+
+def visit_pages(lines: DataFrame, gap: str = "30 MINUTES") -> DataFrame:
+    """The ``pages`` of every visit with two or more, by time and line; repeated lines count once.
+
+    As in ``user_visits``, the requests of a day are put together first and
+    those parts are then merged across days.
+    """
+    known = parse_weblog(lines).where(F.col("ok") & (F.col("user_id") != "-"))
+    once = known.groupBy("line", "user_id").agg(F.min("line_id").alias("line_id"))
+    timed = once.select("user_id", "line_id", request_time(F.col("line")).alias("visit_start"), requested_page(F.col("line")).alias("page"))
+    timed = timed.where(F.col("visit_start").isNotNull()).withColumns({"visit_end": F.col("visit_start"), "day": F.to_date("visit_start")})
+    step = F.when(F.col("page").isNotNull(), F.struct("visit_start", "line_id", "page"))
+    daily = number_visits(timed, ["user_id", "day"], gap).groupBy("user_id", "day", "_visit").agg(
+        F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"), F.collect_list(step).alias("steps")
+    )
+    visits = number_visits(daily.drop("_visit"), ["user_id"], gap).groupBy("user_id", "_visit").agg(F.flatten(F.collect_list("steps")).alias("steps"))
+    return visits.where(F.size("steps") > 1).select(F.sort_array("steps")["page"].alias("pages"))
+
+
+def frequent_paths(visits: DataFrame, one_in: int = 1000) -> DataFrame:
+    """Page sequences of any length that at least one in ``one_in`` visits, and two at least, contain in order.
+
+    ``visits`` has an array ``pages`` per visit and is read several times.
+    Other pages may lie between those of a path.
+    """
+    n, longest = visits.agg(F.count(F.lit(1)), F.max(F.size("pages"))).first()
+    if n < 2:
+        return visits.where(F.lit(False)).select(F.col("pages").alias("path"), F.size("pages").alias("length"), F.lit(0).cast("bigint").alias("visits"))
+    least = max(2, -(-n // one_in))
+    # Half a visit below the least number keeps rounding from changing it.
+    miner = PrefixSpan(minSupport=(least - 0.5) / n, maxPatternLength=longest, sequenceCol="steps")
+    found = miner.findFrequentSequentialPatterns(visits.select(F.transform("pages", lambda page: F.array(page)).alias("steps")))
+    paths = found.select(F.flatten("sequence").alias("path"), F.col("freq").alias("visits"))
+    return paths.select("path", F.size("path").alias("length"), "visits").where("length > 1")
+
+
 # HyperLogLog sketches of at most 2**14 registers: about 0.8% standard error
 # for large numbers, next to none for small ones.
 SKETCH_BITS = 14

@@ -56,6 +56,11 @@ def user_visits(spark: SparkSession, root: str) -> DataFrame:
     return WL.user_visits(read_table(spark, root, WEBLOG))
 
 
+def visit_page_paths(spark: SparkSession, root: str) -> DataFrame:
+    """Pages that users often request one after another within a visit."""
+    return WL.frequent_paths(stored(WL.visit_pages(read_table(spark, root, WEBLOG)), "visit-pages"))
+
+
 def device_location_clusters(spark: SparkSession, root: str) -> DataFrame:
     return DV.location_clusters(device_status_clean(spark, root))
 

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborlens.functions.tags import LANGUAGES, SKILLS
+from laborlens.operators import employer_groups as G
 from laborlens.operators import models as M
 from laborlens.operators import wage_skills as WS
 from laborlens.plans.petitions import employer_petition_sums
 from laborlens.plans.postings import posting_profiles
 from laborlens.plans.wages import wage_filings_clean
-from laborlens.session import checkpoint_root
+from laborlens.session import checkpoint_root, stored
 from laborlens.sources.sinks import write_table
 
 SPLIT_SEED = 11
@@ -90,3 +91,8 @@ def skill_wage_premium(spark: SparkSession, root: str) -> DataFrame:
 
 def employer_overview(spark: SparkSession, root: str) -> DataFrame:
     return WS.employer_overview(employer_petition_sums(spark, root), wage_filings_clean(spark, root), posting_profiles(spark, root))
+
+
+def employer_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Employer keys of all sources, grouped where spelling slips keep them apart."""
+    return G.employer_groups(stored(employer_overview(spark, root).select("employer"), "employer-keys"))

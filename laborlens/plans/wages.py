@@ -12,8 +12,10 @@ from laborlens.functions.text import all_digits_to_long
 from laborlens.functions.titles import classify_wage_title
 from laborlens.operators import petitions as P
 from laborlens.operators import profiling as R
+from laborlens.operators import salary_model as S
 from laborlens.operators import wages as W
 from laborlens.plans.petitions import employer_state_year_rates, petitions_clean, raw_petitions
+from laborlens.session import stored
 from laborlens.sources.html import wage_page_filings
 from laborlens.sources.tables import WAGE_LINES, WAGE_PAGES, read_table
 
@@ -132,3 +134,20 @@ def filing_latest_rate(spark: SparkSession, root: str) -> DataFrame:
 
 def wage_rate_slope_interval(spark: SparkSession, root: str) -> DataFrame:
     return W.slope_intervals(wage_rate_join(spark, root))
+
+
+def estimated_salaries(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Filings of the latest year with their expected salary, and the stored model behind it."""
+    filings = W.titled_salaries(wage_lines(spark, root))
+    latest = filings.agg(F.max("year")).first()[0]
+    model = stored(S.fit_salaries(stored(S.salary_counts(filings), "salary-counts"), latest or 0), "salary-model")
+    return S.estimate_salaries(filings.where(F.col("year") == latest), model), model
+
+
+def salary_estimates(spark: SparkSession, root: str) -> DataFrame:
+    return estimated_salaries(spark, root)[0].select("line_id", "salary", "estimate")
+
+
+def salary_estimate_errors(spark: SparkSession, root: str) -> DataFrame:
+    """Mean error of the salary estimates beside that of the median per title."""
+    return S.salary_errors(estimated_salaries(spark, root)[0])

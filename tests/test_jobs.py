@@ -101,3 +101,16 @@ def test_profiles_start_from_the_written_posting_text(spark, sf_small):
     expected = [(k, r.company, r.role, r[f"{k}_mask"], r.degree_mask) for r in want for k in ("language", "skill")]
     assert sorted(map(tuple, found.collect())) == sorted(expected)
     assert [r.value for r in spark.read.text(f"{out}/again/postings_rejected").collect()] == ["SWE-+*-Alden-+*-Here"]
+
+
+def test_salary_model_serves_later_filings(spark, sf_small):
+    from laborlens.operators.salary_model import estimate_salaries
+
+    out = jobs.new_run_folder(tempfile.mkdtemp(prefix="laborlens-test-job-"))
+    jobs.salary_forecast(spark, sf_small, out)
+    model, estimates = spark.read.parquet(f"{out}/model"), spark.read.parquet(f"{out}/estimates")
+    later = spark.createDataFrame([(1, "A TITLE MADE UP FOR THE TEST"), (2, estimates.first().title)], "line_id long, title string")
+    found = {r.line_id: r.estimate for r in estimate_salaries(later, model).collect()}
+    assert found == {1: model.where("any_title").first().estimate, 2: estimates.first().estimate}
+    errors = spark.read.option("header", True).csv(f"{out}/errors").first()
+    assert float(errors.mean_error) <= float(errors.plain_error)
