@@ -64,6 +64,10 @@ class PrefixHash:
 
     def __call__(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Hashes of buf[start:end]; equal strings have equal hashes wherever they stand."""
-        second = (self.second[ends] - self.second[starts]) % np.uint64(PRIME) * self.second_inverse[starts] % np.uint64(PRIME)
-        second = (second << np.uint64(32)) + (ends - starts).astype(np.uint64)
-        return mix((self.prefix[ends] - self.prefix[starts]) * self.inverse[starts] + mix(second))
+        return self.checked(starts, ends)[0]
+
+    def checked(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hashes, and the 31 bits of the second polynomial to tell apart strings whose hashes collide."""
+        check = (self.second[ends] - self.second[starts]) % np.uint64(PRIME) * self.second_inverse[starts] % np.uint64(PRIME)
+        second = (check << np.uint64(32)) + (ends - starts).astype(np.uint64)
+        return mix((self.prefix[ends] - self.prefix[starts]) * self.inverse[starts] + mix(second)), check.astype(np.uint32)

@@ -2,7 +2,8 @@
 
 A byte goes if a string of ``MATCH`` bytes around it also starts earlier: in
 a document of smaller id, or earlier in the same one.  All comparisons are
-between substrings by hashes taken from one prefix hash per text.
+between substrings by two hashes, 95 bits together, taken from prefix hashes of
+each text.
 
 1. Every window of MATCH bytes has a seed, its SEED-byte substring of
    smallest hash, so equal windows meet under equal seeds.  The windows of
@@ -31,7 +32,7 @@ from pyspark.sql import functions as F
 
 from laborlens.llm.arrow import DEALT, deal, gathered, ranges, text_bytes, text_slices
 from laborlens.llm.hashing import PrefixHash
-from laborlens.llm.storage import documents, written
+from laborlens.llm.storage import bucket_count, documents, written
 
 MATCH = 100
 SEED = 32
@@ -61,17 +62,22 @@ def seed_runs(buf: np.ndarray, offsets: np.ndarray, prefix: PrefixHash) -> tuple
     return row[bounds][kept], seed[bounds][kept], bounds[kept], last[kept]
 
 
-def not_first(content: np.ndarray, doc: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Sort order of entries by content and place, and which of them repeat an earlier one.
+def not_first(content: np.ndarray, check: np.ndarray, doc: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Sort order of entries by content and place, which of them repeat an earlier one, and where contents begin.
 
+    Contents are equal if their hashes and the second hashes in ``check`` are.
     An entry at the same place as the first is the first: the row was given twice.
     """
     order = np.lexsort((at, doc, content))
-    content, doc, at = content[order], doc[order], at[order]
+    same = content[order][1:] == content[order][:-1]
+    if (same & (check[order][1:] != check[order][:-1])).any():  # a collision, which the second hash parts
+        order = np.lexsort((at, doc, check, content))
+        same = (content[order][1:] == content[order][:-1]) & (check[order][1:] == check[order][:-1])
+    doc, at = doc[order], at[order]
     first = np.ones(len(order), bool)
-    first[1:] = content[1:] != content[:-1]
+    first[1:] = ~same
     head = np.maximum.accumulate(np.where(first, np.arange(len(order)), 0))
-    return order, (doc != doc[head]) | (at != at[head])
+    return order, (doc != doc[head]) | (at != at[head]), first
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
@@ -84,9 +90,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     id stands for one text: a row given twice is the same document, with the
     same result twice.  Rows with a null id are kept whole and match nothing.
     """
-    # Each bucket of hashes sends a row to each bucket of documents, so few are better.
-    n_buckets = 1 + int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select("doc_id", "text")
+    n_buckets = bucket_count(docs)
     buckets = np.uint64(n_buckets)
 
     def slices(batches) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -103,25 +108,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             prefix = PrefixHash(buf)
             row, seed, first, last = seed_runs(buf, offsets, prefix)
             seeds = prefix(seed, seed + SEED)
-            content, doc, at, count = prefix(first, last + MATCH), ids[row], first - offsets[row], last - first + 1
+            content, check = prefix.checked(first, last + MATCH)
+            doc, at, count = ids[row], first - offsets[row], last - first + 1
             # Of equal runs in a slice only the first is exchanged; the others repeat it.
-            order, repeated = not_first(content, doc, at)
+            order, repeated, _ = not_first(content, check, doc, at)
             again, new = order[repeated], order[~repeated]
             marks = to_documents(doc[again], at[again], count[again], np.ones(len(again)))
             yield from marks.set_column(0, "bucket", pc.add(marks["bucket"], n_buckets)).cast(marks.schema).to_batches()
-            columns = (seeds >> np.uint64(32)).astype(np.uint32), content, doc, at.astype(np.uint32), count.astype(np.uint8)
+            columns = (seeds >> np.uint64(32)).astype(np.uint32), content, check, doc, at.astype(np.uint32), count.astype(np.uint8)
             yield from deal((seeds[new] % buckets).astype(np.int64), *(c[new] for c in columns)).to_batches()
 
     def compare_runs(table: pa.Table) -> pa.Table:
         bucket = table["bucket"][0].as_py()
         if bucket >= n_buckets:  # marks on their way to the documents
             return table.set_column(0, "bucket", pa.array([bucket - n_buckets] * len(table), pa.int32()))
-        seed, content, doc, first, count = gathered(table, "u4", "u8", "i8", "u4", "u1")
-        order, repeated = not_first(content, doc, first)
-        seed, content, doc, first, count = (x[order] for x in (seed, content, doc, first, count))
+        seed, content, check, doc, first, count = gathered(table, "u4", "u8", "u4", "i8", "u4", "u1")
+        order, repeated, heads = not_first(content, check, doc, first)
+        seed, doc, first, count = (x[order] for x in (seed, doc, first, count))
         # A seed whose runs differ may still share single windows.
-        heads = np.ones(len(content), bool)
-        heads[1:] = content[1:] != content[:-1]
         different, n_contents = np.unique(seed[heads], return_counts=True)
         mixed = n_contents[np.searchsorted(different, seed)] > 1
         marked = repeated | (mixed & ~repeated)
@@ -139,13 +143,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
             at = ranges(first[mine], count[mine])
             row = np.repeat(row, count[mine])
             begin = offsets[row] + at
-            hashes = PrefixHash(buf)(begin, begin + MATCH)
-            found.append(deal((hashes % buckets).astype(np.int64), hashes, ids[row], at.astype(np.uint32)))
+            hashes, check = PrefixHash(buf).checked(begin, begin + MATCH)
+            found.append(deal((hashes % buckets).astype(np.int64), hashes, check, ids[row], at.astype(np.uint32)))
         return pa.concat_tables(found) if found else deal(np.empty(0, np.int64))
 
     def compare_windows(table: pa.Table) -> pa.Table:
-        content, doc, at = gathered(table, "u8", "i8", "u4")
-        order, repeated = not_first(content, doc, at)
+        content, check, doc, at = gathered(table, "u8", "u4", "i8", "u4")
+        order, repeated, _ = not_first(content, check, doc, at)
         doc, at = doc[order][repeated], at[order][repeated]
         return to_documents(doc, at, np.ones(len(doc)), np.ones(len(doc)))
 

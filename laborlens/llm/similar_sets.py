@@ -26,10 +26,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from laborlens.llm.arrow import DEALT, deal, gathered, text_slices
-from laborlens.llm.components import connected_components
 from laborlens.llm.hashing import mix
 from laborlens.llm.shingles import shingle_sets
-from laborlens.llm.storage import documents, written
+from laborlens.llm.storage import bucket_count, documents, written
+from laborlens.operators.components import connected_components
 
 # Larger groups are compared in blocks of about this many shingles.
 GROUP_SHINGLES = 4_000_000
@@ -140,7 +140,7 @@ def similar_documents(docs: DataFrame, percent: int = 90, words: int = 3) -> Dat
     """
     docs = docs.select("doc_id", "text")
 
-    n_buckets = 1 + int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_buckets = bucket_count(docs)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

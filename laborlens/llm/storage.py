@@ -32,6 +32,19 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+# Text of one bucket, which a task holds at a time.
+BUCKET_BYTES = 64_000_000
+
+
+def bucket_count(docs: DataFrame) -> int:
+    """Buckets for ``docs`` of about BUCKET_BYTES of text each, and more than there are shuffle partitions.
+
+    A task's memory then stays the same when the corpus grows.
+    """
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return 1 + max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
+
+
 def spread_sample(df: DataFrame, key: str, n: int, value: Column, by: str | None = None) -> list[tuple]:
     """(group, value) of up to ``n`` rows for each value of ``by``, the same in every run.
 

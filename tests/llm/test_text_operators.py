@@ -12,17 +12,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from laborlens.llm.chat import format_conversations, formatted_digests
-from laborlens.llm.components import connected_components
 from laborlens.llm.contamination import edit_distance_within, find_items
 from laborlens.llm.language import identify_languages, sample_texts
 from laborlens.llm.packing import pack_pieces, plan_places, sequences, token_pieces
 from laborlens.llm.personal_data import SpanSelector, find_personal_data, redacted, strict_spans
 from laborlens.llm.quality import assess_documents
-from laborlens.llm.repeats import remove_repeats
+from laborlens.llm.repeats import not_first, remove_repeats
 from laborlens.llm.sharding import shard_by_size
 from laborlens.llm.similar_sets import link_sets, similar_documents
+from laborlens.llm.storage import bucket_count
 from laborlens.llm.token_files import pack, read_token_files, unpack, write_token_files
 from laborlens.llm.tokens import encoder, vocabulary_path
+from laborlens.operators.components import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCUMENT = "doc_id long, text string, kind string"
@@ -167,6 +168,29 @@ def test_repeats_match_all_windows(spark):
         assert got[i]["n_removed"] == gone.sum()
 
 
+def test_colliding_hashes_are_told_apart():
+    content, check = np.array([7, 7, 7, 7, 9], np.uint64), np.array([1, 2, 1, 2, 1], np.uint32)
+    order, repeated, first = not_first(content, check, np.array([5, 4, 6, 4, 8]), np.array([0, 3, 0, 1, 0]))
+    assert order.tolist() == [0, 2, 3, 1, 4]
+    assert repeated.tolist() == [False, True, False, True, False]
+    assert first.tolist() == [True, False, True, False, True]
+
+
+def test_bucket_size_changes_no_result(spark, monkeypatch):
+    rnd = random.Random(8)
+    parts = [" ".join(rnd.choices(["alpha", "beta", "gamma", "delta", "omega"], k=40)) for _ in range(6)]
+    texts = [" ".join(rnd.choices(parts, k=rnd.randrange(1, 5))) for _ in range(80)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+
+    def results():
+        return [sorted(map(tuple, operator(docs).collect())) for operator in (remove_repeats, similar_documents)]
+
+    usual = results()
+    monkeypatch.setattr("laborlens.llm.storage.BUCKET_BYTES", 1500)
+    assert bucket_count(docs) > 20
+    assert results() == usual
+
+
 def test_tokens_match_the_tokenizer(spark, odd, tmp_path):
     rnd = random.Random(5)
     texts = ODD[1:] + ["".join(rnd.choice("ab. ,\n'séà×÷1½  \t!?;:_-語") for _ in range(rnd.randrange(30))) for _ in range(3000)]
