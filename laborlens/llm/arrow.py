@@ -63,5 +63,9 @@ def deal(buckets: np.ndarray, *columns: np.ndarray, origin: int | None = None) -
 
 def gathered(table: pa.Table, *types: str) -> list[np.ndarray]:
     """The columns of all rows of a bucket."""
-    rows = table["columns"].to_pylist()
-    return [np.frombuffer(b"".join(r[i] for r in rows), t) for i, t in enumerate(types)]
+    chunks = table["columns"].chunks
+
+    def column(i: int) -> np.ndarray:
+        return np.concatenate([np.empty(0, np.uint8), *(text_bytes(pc.list_element(c, i))[0] for c in chunks if len(c))])
+
+    return [column(i).view(t) for i, t in enumerate(types)]

@@ -10,6 +10,8 @@ BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 PRIME = 2**31 - 1
 PRIME_BASE = 1_284_865_837
+# Substrings hashed at a time, which bounds the intermediate arrays.
+CHUNK = 1 << 17
 # A random value per byte keeps byte arithmetic out of the hashes.
 BYTE_VALUE = np.random.default_rng(20240607).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -68,6 +70,12 @@ class PrefixHash:
 
     def checked(self, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The hashes, and the 31 bits of the second polynomial to tell apart strings whose hashes collide."""
-        check = (self.second[ends] - self.second[starts]) % np.uint64(PRIME) * self.second_inverse[starts] % np.uint64(PRIME)
-        second = (check << np.uint64(32)) + (ends - starts).astype(np.uint64)
-        return mix((self.prefix[ends] - self.prefix[starts]) * self.inverse[starts] + mix(second)), check.astype(np.uint32)
+        hashes, checks = np.empty(len(starts), np.uint64), np.empty(len(starts), np.uint32)
+        for at in range(0, len(starts), CHUNK):
+            part = slice(at, at + CHUNK)
+            low, high = starts[part], ends[part]
+            check = (self.second[high] - self.second[low]) % np.uint64(PRIME) * self.second_inverse[low] % np.uint64(PRIME)
+            second = (check << np.uint64(32)) + (high - low).astype(np.uint64)
+            hashes[part] = mix((self.prefix[high] - self.prefix[low]) * self.inverse[low] + mix(second))
+            checks[part] = check
+        return hashes, checks

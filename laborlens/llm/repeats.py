@@ -36,6 +36,8 @@ from laborlens.llm.storage import bucket_count, documents, written
 
 MATCH = 100
 SEED = 32
+# Text that is hashed at a time; the arrays for it take many times as much memory.
+SLICE_BYTES = 2_000_000
 
 
 def seed_runs(buf: np.ndarray, offsets: np.ndarray, prefix: PrefixHash) -> tuple[np.ndarray, ...]:
@@ -97,7 +99,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def slices(batches) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for batch in batches:
             batch = batch.filter(batch["doc_id"].is_valid())
-            for rows in text_slices(batch, "text"):
+            for rows in text_slices(batch, "text", SLICE_BYTES):
                 yield rows["doc_id"].to_numpy().astype(np.int64), *text_bytes(rows["text"])
 
     def to_documents(doc: np.ndarray, first: np.ndarray, count: np.ndarray, repeated: np.ndarray) -> pa.Table:

@@ -33,7 +33,7 @@ def written(df: DataFrame, name: str) -> DataFrame:
 
 
 # Text of one bucket, which a task holds at a time.
-BUCKET_BYTES = 64_000_000
+BUCKET_BYTES = 8_000_000
 
 
 def bucket_count(docs: DataFrame) -> int:
