@@ -166,14 +166,18 @@ def visit_pages(lines: DataFrame, gap: str = "30 MINUTES") -> DataFrame:
     """The ``pages`` of every visit with two or more, by time and line; repeated lines count once.
 
     As in ``user_visits``, the requests of a day are put together first and
-    those parts are then merged across days.
+    those parts are then merged across days.  Lines are told apart by user,
+    time, page and a 64-bit hash of their text, so the text itself stays where
+    it is read.
     """
     known = parse_weblog(lines).where(F.col("ok") & (F.col("user_id") != "-"))
-    once = known.groupBy("line", "user_id").agg(F.min("line_id").alias("line_id"))
-    timed = once.select("user_id", "line_id", request_time(F.col("line")).alias("visit_start"), requested_page(F.col("line")).alias("page"))
-    timed = timed.where(F.col("visit_start").isNotNull()).withColumns({"visit_end": F.col("visit_start"), "day": F.to_date("visit_start")})
+    timed = known.select(
+        "user_id", "line_id", request_time(F.col("line")).alias("visit_start"), requested_page(F.col("line")).alias("page"), F.xxhash64("line").alias("text")
+    ).where(F.col("visit_start").isNotNull())
+    once = timed.groupBy("user_id", "visit_start", "page", "text").agg(F.min("line_id").alias("line_id")).drop("text")
+    once = once.withColumns({"visit_end": F.col("visit_start"), "day": F.to_date("visit_start")})
     step = F.when(F.col("page").isNotNull(), F.struct("visit_start", "line_id", "page"))
-    daily = number_visits(timed, ["user_id", "day"], gap).groupBy("user_id", "day", "_visit").agg(
+    daily = number_visits(once, ["user_id", "day"], gap).groupBy("user_id", "day", "_visit").agg(
         F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"), F.collect_list(step).alias("steps")
     )
     visits = number_visits(daily.drop("_visit"), ["user_id"], gap).groupBy("user_id", "_visit").agg(F.flatten(F.collect_list("steps")).alias("steps"))

@@ -112,6 +112,13 @@ def test_visit_pages(spark):
     assert [r.pages for r in WL.visit_pages(df.union(again)).collect()] == [["/a", "/b", "/a", "/c"]]
 
 
+def test_lines_of_one_user_time_and_page_count_each_unless_equal(spark):
+    page = '"GET /a HTTP/1.0"'
+    df = log_lines(spark, [("7", "10:00:00", page), ("7", "10:00:00", f"{page} 1"), ("8", "10:00:00", page)])
+    again = df.selectExpr("cast(null as long) as line_id", "file_name", "line")
+    assert [r.pages for r in WL.visit_pages(df.union(df).union(again)).collect()] == [["/a", "/a"]]
+
+
 def test_visit_pages_run_across_midnight(spark):
     lines = [(i, "f", f'10.0.0.1 - 7 [{t} +0000] "GET /{i} HTTP/1.0" 200 1') for i, t in enumerate(["16/Mar/2014:00:10:00", "15/Mar/2014:23:50:00", "16/Mar/2014:00:40:01"])]
     df = spark.createDataFrame(lines, "line_id long, file_name string, line string")

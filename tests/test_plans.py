@@ -6,9 +6,11 @@ from __future__ import annotations
 import contextlib
 import io
 import os
+import re
 
 import pytest
 
+from laborlens.operators.weblog import visit_pages
 from laborlens.plans import logs, petitions, postings, wage_skills, wages
 
 
@@ -62,3 +64,9 @@ def test_demand_join_is_not_many_to_many(spark, root):
     # The profile side is reduced to (employer, label) counts before the join.
     text = plan_text(postings.language_demand(spark, root))
     assert text.count("HashAggregate") >= 4
+
+
+def test_visit_pages_leave_the_lines_where_they_are_read(spark):
+    lines = spark.createDataFrame([], "line_id long, file_name string, line string")
+    exchanged = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan_text(visit_pages(lines)))
+    assert exchanged and not any(re.search(r"\bline#", columns) for columns in exchanged)
