@@ -162,6 +162,11 @@ def requested_page(line: Column) -> Column:
     return F.nullif(F.get(F.split(request, " ", -1), 1), F.lit(""))
 
 
+def _utc_day(instant: Column) -> Column:
+    """Days since 1970 in UTC, which never go back as local dates can when clocks change."""
+    return F.floor(F.unix_seconds(instant) / 86400)
+
+
 def visit_pages(lines: DataFrame, gap: str = "30 MINUTES") -> DataFrame:
     """The ``pages`` of every visit with two or more, by time and line; repeated lines count once.
 
@@ -175,12 +180,15 @@ def visit_pages(lines: DataFrame, gap: str = "30 MINUTES") -> DataFrame:
         "user_id", "line_id", request_time(F.col("line")).alias("visit_start"), requested_page(F.col("line")).alias("page"), F.xxhash64("line").alias("text")
     ).where(F.col("visit_start").isNotNull())
     once = timed.groupBy("user_id", "visit_start", "page", "text").agg(F.min("line_id").alias("line_id")).drop("text")
-    once = once.withColumns({"visit_end": F.col("visit_start"), "day": F.to_date("visit_start")})
+    once = once.withColumns({"visit_end": F.col("visit_start"), "day": _utc_day(F.col("visit_start"))})
     step = F.when(F.col("page").isNotNull(), F.struct("visit_start", "line_id", "page"))
     daily = number_visits(once, ["user_id", "day"], gap).groupBy("user_id", "day", "_visit").agg(
         F.min("visit_start").alias("visit_start"), F.max("visit_end").alias("visit_end"), F.collect_list(step).alias("steps")
     )
-    visits = number_visits(daily.drop("_visit"), ["user_id"], gap).groupBy("user_id", "_visit").agg(F.flatten(F.collect_list("steps")).alias("steps"))
+    # A part further than the gap from midnight is a whole visit, and one page makes no path.
+    goes_on = (_utc_day(F.col("visit_start") - F.expr(f"INTERVAL {gap}")) < F.col("day")) | (_utc_day(F.col("visit_end") + F.expr(f"INTERVAL {gap}")) > F.col("day"))
+    daily = daily.where(goes_on | (F.size("steps") > 1)).drop("day", "_visit")
+    visits = number_visits(daily, ["user_id"], gap).groupBy("user_id", "_visit").agg(F.flatten(F.collect_list("steps")).alias("steps"))
     return visits.where(F.size("steps") > 1).select(F.sort_array("steps")["page"].alias("pages"))
 
 

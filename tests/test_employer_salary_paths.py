@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import random
+import re
 from collections import Counter
+from datetime import datetime, timedelta, timezone
 from itertools import combinations
 from statistics import median
 
@@ -125,6 +127,31 @@ def test_visit_pages_run_across_midnight(spark):
     assert [r.pages for r in WL.visit_pages(df).collect()] == [["/1", "/0"]]
 
 
+def plain_visit_pages(requests):
+    visits, last = [], {}
+    for user, at, page in sorted(requests):
+        if user not in last or at > last[user] + timedelta(minutes=30):
+            visits.append([])
+        last[user] = at
+        visits[-1].append(page)
+    return sorted(v for v in visits if len(v) > 1)
+
+
+def test_only_parts_that_can_make_a_path_are_merged_across_days(spark):
+    rng = random.Random(11)
+    start = datetime(2014, 3, 15, tzinfo=timezone.utc)
+    times = [(user, start + timedelta(minutes=5 * rng.randrange(3 * 288))) for user in "123456" for _ in range(60)]
+    # A visit of single pages goes on across two midnights; another ends a gap before one.
+    times += [("7", start + timedelta(minutes=30 * n)) for n in range(40, 100)] + [("8", start + timedelta(hours=h)) for h in (23.5, 24, 36, 47.49, 48)]
+    requests = [(user, at, f"/{i}") for i, (user, at) in enumerate(sorted(set(times)))]
+    lines = [(i, "f", f'10.0.0.1 - {user} [{at:%d/%b/%Y:%H:%M:%S} +0000] "GET {page} HTTP/1.0" 200 1') for i, (user, at, page) in enumerate(requests)]
+    found = WL.visit_pages(spark.createDataFrame(lines, "line_id long, file_name string, line string"))
+    # Parts are left out below the exchange that brings the days of a user together.
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert re.search(r"hashpartitioning\(user_id#\d+, \d+\).*\n.*Project.*\n.*Filter", plan)
+    assert sorted(r.pages for r in found.collect()) == plain_visit_pages(requests)
+
+
 @pytest.mark.parametrize("one_in", [1000, 5])
 def test_frequent_paths(spark, one_in):
     rng = random.Random(3)
