op13_presence_masks: cut each document into terms once

Symptom: ranked search spent most of its CPU time on cutting texts into terms.
Evidence: the plan did it four times per text: for a filter and its result, once for the postings and once for the total length.
Fix: take the lengths from the pass that makes the postings, and drop the filter on texts without terms, which have no postings anyway.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 570 -> 332 s, shuffle 0.40 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 0.72 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 152 -> 152 MB; at 6 GB of input CPU 3762 -> 1653 s, shuffle 4.39 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 12.97 -> 7.21 GB, longest task 43 -> 26 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 0.6 GB of input CPU 403 -> 256 s, shuffle 0.83 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.40 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -34,6 +34,8 @@ SLICE_DOCUMENTS = 4096
 BLOCK_ITEMS = 1024
 # Bits of a bitmap that are grouped at a time.
 BITS = 32
+# Stands in for a term's number where a posting tells the length of a document.
+WHOLE_DOCUMENT = -1
 
 
 def terms(text: Column) -> Column:
@@ -115,17 +117,19 @@ def ranked_search(docs: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
     empty result.
     """
     spark = docs.sparkSession
-    worded = docs.where("doc_id is not null").select("doc_id", terms(F.col("text")).alias("terms"))
-    worded = worded.withColumn("n", F.size("terms").cast("long")).where("n > 0")
     wanted = items.select("item_id", F.explode(F.array_distinct(terms(F.col("text")))).alias("term")).distinct()
     # Numbers are written once, so every later reader sees the same ones.
-    vocabulary = written(wanted.select("term").distinct().withColumn("number", F.monotonically_increasing_id()), "search-terms")
+    numbered = wanted.select("term").distinct().withColumn("number", F.monotonically_increasing_id())
+    vocabulary = written(numbered.union(spark.range(1).select(F.lit(""), F.lit(WHOLE_DOCUMENT))), "search-terms")
 
     # Rows are told apart by a number that a repeated task gives again.
-    rows = worded.withColumn("row", F.monotonically_increasing_id())
-    tokens = rows.select("row", "doc_id", "n", F.explode("terms").alias("term")).join(vocabulary, "term")
-    counts = written(tokens.groupBy("row", "doc_id", "n", "number").agg(F.count("*").alias("tf")), "search-postings")
-    totals = worded.agg(F.count("*").alias("N"), F.coalesce(F.sum("n"), F.lit(0)).alias("L")).first()
+    rows = docs.where("doc_id is not null").select(F.monotonically_increasing_id().alias("row"), "doc_id", terms(F.col("text")).alias("terms"))
+    rows = rows.withColumn("n", F.size("terms").cast("long"))
+    # The empty text, which is no term, stands for the document: so one pass over the texts gives postings and lengths.
+    tokens = rows.select("row", "doc_id", "n", F.explode(F.array_append("terms", F.lit(""))).alias("term"))
+    found = written(tokens.join(vocabulary, "term").groupBy("row", "doc_id", "n", "number").agg(F.count("*").alias("tf")), "search-postings")
+    lengths, counts = found.where((F.col("number") == WHOLE_DOCUMENT) & (F.col("n") > 0)), found.where(F.col("number") != WHOLE_DOCUMENT)
+    totals = lengths.agg(F.count("*").alias("N"), F.coalesce(F.sum("n"), F.lit(0)).alias("L")).first()
     n_docs, n_terms = F.lit(totals["N"]), F.lit(totals["L"])
 
     weights = counts.groupBy("number").agg(F.count("*").alias("df")).select(

@@ -52,6 +52,22 @@ def test_ranks_equal_scoring_everything(spark, monkeypatch, size):
     assert sorted(map(tuple, found.collect())) == plain_ranks(docs, items, 10)
 
 
+def test_texts_are_cut_into_terms_once(spark, monkeypatch, tmp_path):
+    plans, written = {}, search.written
+
+    def noted(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return written(df, name)
+
+    monkeypatch.setattr(search, "written", noted)
+    spark.createDataFrame([(1, "apple pie", None), (2, "?", None)], DOCUMENT).write.parquet(f"{tmp_path}/documents")
+    docs, items = spark.read.parquet(f"{tmp_path}/documents"), spark.createDataFrame([(7, "apple", None)], ITEM)
+    found = search.ranked_search(docs, items)
+    assert [r["doc_id"] for r in found.collect()] == [1]
+    assert plans["search-postings"].count("split(translate(") == 1
+    assert f"{tmp_path}/documents" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "apple pie", None), (1, "apple pie", None), (None, "apple", None), (2, "plum", None), (3, "pear", None)], DOCUMENT)
     items = spark.createDataFrame([(7, "apple", None), (7, "apple", None), (7, "plum", None), (None, "pear", None)], ITEM)
