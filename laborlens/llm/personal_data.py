op1_candidate_boosting, pipeline: look for loosely written personal data only near its signs

Symptom: finding personal data spent four fifths of its CPU time in Python patterns, also on texts without any.
Evidence: the patterns can start at any character; the one for spelled-out e-mail addresses alone took half of the time.
Fix: find what each match must have first (an at sign by a space, two groups of digits) and start the pattern just before it; the pattern for IP addresses skips to digits.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 784 -> 288 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 50 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5387 -> 1220 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 114 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 289 -> 214 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -24,7 +24,8 @@ Span = tuple[str, int, int]
 
 LOCAL_PART = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
 DOMAIN = re.compile(r"[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
+# It starts with the digit and not with the look behind it, so the search skips from digit to digit.
+IP = re.compile(r"[0-9](?<![0-9]{2})[0-9]*(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGITS = re.compile(r"[0-9]+")
@@ -37,6 +38,13 @@ LOOSE = {
     "card": re.compile(r"(?<![0-9])[0-9]{4}(?:[./_\x20-]{1,3}[0-9]{4}){2}[./_\x20-]{1,3}[0-9]{1,7}(?![0-9])"),
     "phone": re.compile(r"(?<![0-9])(?:00[0-9]{1,3}[\x20.-])?\(?[0-9]{3,4}\)?[\x20./-]{1,2}[0-9]{3}[\x20.-][0-9]{3,4}(?![0-9])"),
 }
+# What every match of a generator has, quick to find, and how far behind its start at most.
+SIGNS = {
+    "email": (re.compile(r"[\[({@](?:(?<=\s@)|(?<=@)(?=\s)|(?<!@)\s?[Aa][Tt]\s?[\])}])"), 65),
+    "ip": (re.compile(r":[0-9A-Fa-f]{1,4}:[0-9A-Fa-f]{1,4}:"), 4),
+    "card": (re.compile(r"[0-9]{4}[./_\x20-]{1,3}[0-9]{4}"), 0),
+    "phone": (re.compile(r"[0-9]{3}[\x20.-][0-9]{3}"), 14),
+}
 CUES = {
     "email": re.compile(r"\b(?:e-?mail|contact|write|reach)", re.I),
     "ip": re.compile(r"\b(?:ip|host|server|address|client)\b", re.I),
@@ -84,9 +92,17 @@ def strict_spans(text: str) -> list[Span]:
     return spans
 
 
+def _candidates(kind: str, text: str) -> Iterator[Span]:
+    """All matches of a generator, which only runs from shortly before its next sign."""
+    (sign, behind), end = SIGNS[kind], 0
+    while (at := sign.search(text, end)) and (m := LOOSE[kind].search(text, max(end, at.start() - behind))):
+        end = m.end()
+        yield kind, m.start(), end
+
+
 def loose_spans(text: str) -> list[Span]:
     """Candidates of all generators; they may overlap."""
-    return [(kind, *m.span()) for kind in KINDS for m in LOOSE[kind].finditer(text)]
+    return [span for kind in KINDS for span in _candidates(kind, text)]
 
 
 def features(text: str, span: Span) -> list[float]:

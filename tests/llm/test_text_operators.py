@@ -11,11 +11,12 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from laborlens.llm import personal_data
 from laborlens.llm.chat import format_conversations, formatted_digests
 from laborlens.llm.contamination import edit_distance_within, find_items
 from laborlens.llm.language import identify_languages, sample_texts
 from laborlens.llm.packing import pack_pieces, plan_places, sequences, token_pieces
-from laborlens.llm.personal_data import SpanSelector, find_personal_data, redacted, strict_spans
+from laborlens.llm.personal_data import SpanSelector, find_personal_data, loose_spans, redacted, strict_spans
 from laborlens.llm.quality import assess_documents
 from laborlens.llm.repeats import not_first, remove_repeats
 from laborlens.llm.sharding import shard_by_size
@@ -289,6 +290,25 @@ def test_strict_spans_match_the_patterns():
     assert strict_spans("4111 1111 1111 1112") == []
 
 
+def test_candidates_are_those_of_a_search_of_the_whole_text():
+    # Made-up pieces that form, touch and break candidates of every kind.
+    pieces = ["a", "B7", "@", " ", "[at]", "(At)", "{ at )", "[dot]", ".", "com", "\u212a", "12", "123", "4567", "00", "0049", "-", "/", "_", "(", ")", ":", "x" * 70]
+    pieces += ["fe80", "1:2:3:4:5:6:7:8", "10.0.0.1", "\n", "555 123 4567", "4111.1111.1111.1111"]
+    rng, seen = random.Random(1), set()
+    for _ in range(20000):
+        text = "".join(rng.choices(pieces, k=rng.randint(1, 16)))
+        found = loose_spans(text)
+        assert found == [(kind, *m.span()) for kind in personal_data.KINDS for m in personal_data.LOOSE[kind].finditer(text)]
+        seen |= {kind for kind, _, _ in found}
+        assert [m.span() for m in personal_data.IP.finditer(text)] == [m.span() for m in re.finditer(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}", text)]
+    assert seen == set(personal_data.KINDS)
+
+
+def test_generators_run_only_where_their_signs_are(monkeypatch):
+    monkeypatch.setattr(personal_data, "LOOSE", {})
+    assert loose_spans("Mail ann@example.org or call 12:30, room 4567 (at noon). " * 3) == []
+
+
 def test_selector_adds_other_forms_and_redaction_replaces_them():
     rnd = random.Random(9)
     # Made-up contacts in their usual form to learn from.
