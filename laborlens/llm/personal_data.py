op1_candidate_boosting, pipeline: choose sample documents by hash before their texts are searched

Symptom: picking 2048 documents to learn from took most of the JVM time of finding personal data.
Evidence: both passes searched every text for digits and at signs, the second one before it dropped all but the chosen ids.
Fix: the second pass compares ids first, and the at sign is looked up as plain text and not as part of a pattern.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 784 -> 288 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 50 -> 12 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 5387 -> 1220 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 18.13 -> 18.13 GB, longest task 114 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 289 -> 214 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 17 -> 8 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -242,8 +242,8 @@ def fit_selector(docs: DataFrame) -> SpanSelector:
     snippets = F.slice(
         F.regexp_extract_all("text", F.lit(r"(?s).{0,60}(?:@|[0-9]{3}).{0,80}"), F.lit(0)), 1, SNIPPETS_PER_DOCUMENT
     )
-    with_numbers = docs.select("doc_id", "text").where(F.col("text").rlike("@|[0-9]{3}"))
-    sample = spread_sample(with_numbers, "doc_id", SAMPLE_DOCUMENTS, snippets)
+    with_numbers = F.contains("text", F.lit("@")) | F.col("text").rlike("[0-9]{3}")
+    sample = spread_sample(docs.select("doc_id", "text"), "doc_id", SAMPLE_DOCUMENTS, snippets, among=with_numbers)
     return SpanSelector([s for _, found in sample for s in found])
 
 

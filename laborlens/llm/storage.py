@@ -45,19 +45,21 @@ def bucket_count(docs: DataFrame) -> int:
     return 1 + max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), size // BUCKET_BYTES)
 
 
-def spread_sample(df: DataFrame, key: str, n: int, value: Column, by: str | None = None) -> list[tuple]:
+def spread_sample(df: DataFrame, key: str, n: int, value: Column, by: str | None = None, among: Column | None = None) -> list[tuple]:
     """(group, value) of up to ``n`` rows for each value of ``by``, the same in every run.
 
     Keys are hashed into ``n`` buckets and the lowest hash of each bucket is
     taken, so the sample is spread over the table and bounded whatever its
-    size; only hashes are compared to choose it.
+    size; only hashes are compared to choose it.  Only rows that fulfil
+    ``among`` count, which is checked after the hashes where these leave few.
     """
+    among = F.lit(True) if among is None else among
     keyed = df.withColumn("_hash", F.xxhash64(key)).withColumn("_bucket", F.pmod("_hash", F.lit(n)))
     groups = ["_bucket"] if by is None else [by, "_bucket"]
-    lowest = keyed.groupBy(*groups).agg(F.min("_hash").alias("h")).select("h").distinct()
+    lowest = keyed.where(among).groupBy(*groups).agg(F.min("_hash").alias("h")).select("h").distinct()
     chosen = [row["h"] for row in lowest.collect()]
     group = F.lit(None).cast("string") if by is None else F.col(by)
     # Repeated keys leave one value each.
-    values = keyed.where(F.col("_hash").isin(chosen)).select(group.alias("g"), "_bucket", F.struct("_hash", value.alias("v")).alias("s"))
+    values = keyed.where(F.col("_hash").isin(chosen)).where(among).select(group.alias("g"), "_bucket", F.struct("_hash", value.alias("v")).alias("s"))
     rows = values.groupBy("g", "_bucket").agg(F.min("s").alias("s")).select("g", "_bucket", "s.v").collect()
     return [(r["g"], r["v"]) for r in sorted(rows, key=lambda r: (r["g"] or "", r["_bucket"]))]

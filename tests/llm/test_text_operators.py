@@ -21,7 +21,7 @@ from laborlens.llm.quality import assess_documents
 from laborlens.llm.repeats import not_first, remove_repeats
 from laborlens.llm.sharding import shard_by_size
 from laborlens.llm.similar_sets import link_sets, similar_documents
-from laborlens.llm.storage import bucket_count
+from laborlens.llm.storage import bucket_count, spread_sample
 from laborlens.llm.token_files import pack, read_token_files, unpack, write_token_files
 from laborlens.llm.tokens import encoder, vocabulary_path
 from laborlens.operators.components import connected_components
@@ -309,6 +309,14 @@ def test_generators_run_only_where_their_signs_are(monkeypatch):
     assert loose_spans("Mail ann@example.org or call 12:30, room 4567 (at noon). " * 3) == []
 
 
+def test_sample_among_some_rows_is_that_of_a_filtered_table(spark):
+    # Ids repeat, and only one text of some ids has a number.
+    df = spark.createDataFrame([(i % 70, t, None) for i, t in enumerate(["no", "7", None, "8 of 9", ""] * 50)] + [(None, "5", None)], DOCUMENT)
+    numbered = F.col("text").rlike("[0-9]")
+    found = spread_sample(df, "doc_id", 16, F.col("text"), among=numbered)
+    assert len(found) > 8 and found == spread_sample(df.where(numbered), "doc_id", 16, F.col("text"))
+
+
 def test_selector_adds_other_forms_and_redaction_replaces_them():
     rnd = random.Random(9)
     # Made-up contacts in their usual form to learn from.
