op13_presence_masks: bring the weights of terms with the items, not with the postings

Symptom: ranked search shuffled all postings once more than it needed to.
Evidence: they were joined with the weights of terms, a shuffle as large as the search's own, where a very common word is one hot key.
Fix: join the weights with the terms of the items, which are few, and multiply when a slice of the corpus is searched.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 570 -> 332 s, shuffle 0.40 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 0.72 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 152 -> 152 MB; at 6 GB of input CPU 3762 -> 1653 s, shuffle 4.39 -> 2.99 GB, spill 0.00 -> 0.00 GB, read 12.97 -> 7.21 GB, longest task 43 -> 26 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 0.6 GB of input CPU 403 -> 256 s, shuffle 0.83 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.40 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 202 -> 202 MB.

@@ -1,9 +1,10 @@
 """Ranked lexical search of a whole query set over a whole corpus.
 
-A document's score for an item is a sum over the terms they share, and what a
-term adds depends on the document alone.  So every posting (document, term)
-gets its share of the score first.  The corpus is then dealt to slices, and
-each slice finds the best documents of every item:
+A document's score for an item is a sum over the terms they share.  What a
+term adds, its share, is the term's weight times a factor of the document.
+Postings (document, term) carry the factor and items bring the weights of their
+terms, so postings need no join.  The corpus is dealt to slices, and each slice
+finds the best documents of every item:
 
 1. A bitmap over the item's terms marks for every document which of them it
    has.  Documents with the same bitmap form a group.
@@ -136,13 +137,14 @@ def ranked_search(docs: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
         "number", F.floor(1000 * F.log((2.0 * n_docs + 2) / (2 * F.col("df") + 1))).alias("w")
     )
     length = 10 + F.call_function("div", 90 * F.col("n") * n_docs, n_terms)
-    share = F.col("w") * F.call_function("div", 1_000_000_000 * F.col("tf"), 1000 * F.col("tf") + 8 * length)
+    factor = F.call_function("div", 1_000_000_000 * F.col("tf"), 1000 * F.col("tf") + 8 * length)
     n_slices = 1 + totals["N"] // SLICE_DOCUMENTS
     n_blocks = 1 + items.count() // BLOCK_ITEMS
-    postings = counts.join(weights, "number").select(
-        F.pmod(F.xxhash64("row"), F.lit(n_slices)).cast("int").alias("slice"), "row", "doc_id", "number", share.alias("share")
+    postings = counts.select(
+        F.pmod(F.xxhash64("row"), F.lit(n_slices)).cast("int").alias("slice"), "row", "doc_id", "number", factor.alias("factor")
     )
-    queries = wanted.join(vocabulary, "term").groupBy("item_id").agg(F.collect_list("number").alias("numbers"))
+    weighted = wanted.join(vocabulary, "term").join(weights, "number").groupBy("item_id").agg(F.collect_list(F.struct("number", "w")).alias("terms"))
+    queries = weighted.select("item_id", F.col("terms.number").alias("numbers"), F.col("terms.w").alias("weights"))
     queries = queries.withColumn("block", F.pmod(F.xxhash64("item_id"), F.lit(n_blocks)).cast("int"))
 
     def search(found: pa.Table, asked: pa.Table) -> pa.Table:
@@ -154,12 +156,12 @@ def ranked_search(docs: DataFrame, items: DataFrame, k: int = 10) -> DataFrame:
             row, ids = row[order], ids[order]
             new = np.append(True, row[1:] != row[:-1])
             doc, doc_ids = np.cumsum(new) - 1, ids[new]
-            number, shares = found["number"].to_numpy()[order], found["share"].to_numpy()[order]
+            number, factors = found["number"].to_numpy()[order], found["factor"].to_numpy()[order]
             by_term = np.argsort(number, kind="stable")
-            number, doc, shares = number[by_term], doc[by_term], shares[by_term]
-            for item, numbers in zip(asked["item_id"].to_pylist(), asked["numbers"].to_pylist()):
+            number, doc, factors = number[by_term], doc[by_term], factors[by_term]
+            for item, numbers, ws in zip(*(asked[name].to_pylist() for name in ("item_id", "numbers", "weights"))):
                 start, end = np.searchsorted(number, numbers), np.searchsorted(number, numbers, side="right")
-                lists = [(doc[a:b], shares[a:b]) for a, b in zip(start, end) if b > a]
+                lists = [(doc[a:b], w * factors[a:b]) for a, b, w in zip(start, end, ws) if b > a]
                 if lists:
                     best, scores = best_documents(lists, len(doc_ids), k)
                     out += [(item, int(d), int(s)) for d, s in zip(doc_ids[best], scores)]

@@ -68,6 +68,16 @@ def test_texts_are_cut_into_terms_once(spark, monkeypatch, tmp_path):
     assert f"{tmp_path}/documents" not in found._jdf.queryExecution().executedPlan().toString()
 
 
+def test_postings_are_dealt_to_slices_without_a_join(spark):
+    docs, items = spark.createDataFrame([(1, "apple pie", None)], DOCUMENT), spark.createDataFrame([(7, "apple", None)], ITEM)
+    plan = search.ranked_search(docs, items)._jdf.queryExecution().optimizedPlan()
+    while "FlatMapCoGroupsInArrow" not in plan.nodeName():
+        plan = plan.children().head()
+    postings = plan.children().head().toString()
+    assert "tf#" in postings
+    assert "Join" not in postings
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark):
     docs = spark.createDataFrame([(1, "apple pie", None), (1, "apple pie", None), (None, "apple", None), (2, "plum", None), (3, "pear", None)], DOCUMENT)
     items = spark.createDataFrame([(7, "apple", None), (7, "apple", None), (7, "plum", None), (None, "pear", None)], ITEM)
